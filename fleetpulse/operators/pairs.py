@@ -59,3 +59,15 @@ def dedup_for_pairing(df: DataFrame, keys: list[str]) -> DataFrame:
     later pairing window, so Spark adds no second exchange.
     """
     return df.repartition("server_name", *keys).dropDuplicates(["server_name", "check_date", *keys])
+
+
+def latest_capture(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Rows of each server's latest capture in `df`.
+
+    The latest check_date per server is a one-row-per-server aggregate (partially aggregated
+    before its shuffle); joining it back lets adaptive execution broadcast it, so a server that
+    holds a large share of rows is never gathered into one task.
+    """
+    latest = df.groupBy("server_name").agg(F.max("check_date").alias("check_date"))
+    rows = df.join(latest, ["server_name", "check_date"], "left_semi")
+    return rows.dropDuplicates(["server_name", "check_date", *keys]) if keys else rows

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import counters as C
+from ..operators import files as FL
 from ..operators import waits as W
+from ..operators import workload as Q
 from ..sources.telemetry import Telemetry
 
 
@@ -77,3 +80,132 @@ def wait_findings(spark: SparkSession, base_dir: str) -> DataFrame:
 def wait_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return W.wait_snapshot(t.wait_samples, t.active_requests)
+
+
+# ------------------------------------------------------------------ counters
+def select_counters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.select_counters(_t(spark, base_dir).counter_samples)
+
+
+def counter_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.counter_deltas(_t(spark, base_dir).counter_samples).drop("secs")
+
+
+def counter_actuals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.counter_actuals(C.counter_deltas(_t(spark, base_dir).counter_samples))
+
+
+def counter_sample_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.counter_sample_report(_t(spark, base_dir).counter_samples)
+
+
+def counter_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.counter_findings(_t(spark, base_dir).counter_samples)
+
+
+def memory_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return C.memory_report(t.counter_samples, t.server_snapshots, t.config_values)
+
+
+def log_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return C.log_usage(t.counter_samples, FL.vlf_counts(t.log_segments))
+
+
+# ------------------------------------------------------------------ files
+def file_space(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FL.file_space(_t(spark, base_dir).file_samples)
+
+
+def database_space(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FL.database_space(_t(spark, base_dir).file_samples)
+
+
+def database_growth_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FL.database_growth_trend(_t(spark, base_dir).file_samples)
+
+
+def file_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FL.file_latency(_t(spark, base_dir).file_samples)
+
+
+def file_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FL.file_deltas(_t(spark, base_dir).file_samples)
+
+
+def file_stall_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FL.file_stall_ranking(_t(spark, base_dir).file_samples)
+
+
+def file_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FL.file_latency_percentiles(_t(spark, base_dir).file_samples)
+
+
+def vlf_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FL.vlf_counts(_t(spark, base_dir).log_segments)
+
+
+def slow_file_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return FL.slow_file_findings(t.file_samples, W.wait_findings(t.wait_samples))
+
+
+def storage_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FL.storage_health(_t(spark, base_dir).file_samples)
+
+
+def tempdb_layout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FL.tempdb_layout(_t(spark, base_dir).file_samples)
+
+
+# ------------------------------------------------------------------ query workload
+def filter_workload(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.filter_workload(_t(spark, base_dir).query_stat_samples)
+
+
+def score_queries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.score_queries(_t(spark, base_dir).query_stat_samples)
+
+
+def query_sample_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.query_sample_shares(_t(spark, base_dir).query_stat_samples)
+
+
+def top_queries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.top_queries(_t(spark, base_dir).query_stat_samples)
+
+
+def statement_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.statement_text(_t(spark, base_dir).query_stat_samples)
+
+
+def query_cost_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.query_cost_report(_t(spark, base_dir).query_stat_samples)
+
+
+def plan_variety(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.plan_variety(_t(spark, base_dir).query_stat_samples)
+
+
+def distinct_query_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.distinct_query_shapes(_t(spark, base_dir).query_stat_samples)
+
+
+def workload_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.workload_hourly(_t(spark, base_dir).query_stat_samples)
+
+
+def query_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return Q.query_findings(t.query_stat_samples, t.database_states)
+
+
+def plan_pattern_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return Q.plan_pattern_findings(t.query_stat_samples, t.database_states)
+
+
+def plan_cache_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return Q.plan_cache_audit(t.query_stat_samples, t.config_values)
