@@ -9,11 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import audit as A
 from ..operators import counters as C
+from ..operators import cpu as CPU
+from ..operators import reporting as R
+from ..operators import sampled as SM
+from ..operators import servers as SV
+from ..operators import sessions as SS
 from ..operators import files as FL
 from ..operators import waits as W
 from ..operators import workload as Q
 from ..sources.telemetry import Telemetry
+from . import health as H
 
 
 def _t(spark: SparkSession, base_dir: str) -> Telemetry:
@@ -209,3 +216,219 @@ def plan_pattern_findings(spark: SparkSession, base_dir: str) -> DataFrame:
 def plan_cache_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return Q.plan_cache_audit(t.query_stat_samples, t.config_values)
+
+
+# ------------------------------------------------------------------ cpu
+def cpu_utilization_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return CPU.cpu_records(t.cpu_ring_records, t.server_snapshots)
+
+
+def cpu_hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return CPU.cpu_hourly_profile(t.cpu_ring_records, t.server_snapshots)
+
+
+def cpu_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return CPU.cpu_findings(t.cpu_ring_records, t.server_snapshots, t.wait_samples)
+
+
+# ------------------------------------------------------------------ sessions and servers
+def connection_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return SS.connection_counts(t.active_requests, t.database_states)
+
+
+def head_blocker_chains(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SS.head_blocker_chains(_t(spark, base_dir).active_requests)
+
+
+def session_problems(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return SS.session_problems(t.active_requests, t.server_snapshots, t.database_states)
+
+
+def maintenance_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return SS.maintenance_activity(t.active_requests, t.file_samples, t.backup_history, t.database_states)
+
+
+def memory_pressure(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return SM.memory_pressure(t.counter_samples, t.config_values, t.server_snapshots, t.active_requests)
+
+
+def server_vitals(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return SM.server_vitals(t.counter_samples, t.wait_samples, t.server_snapshots, t.file_samples)
+
+
+def server_restarts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SV.server_restarts(_t(spark, base_dir).server_snapshots)
+
+
+def config_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SV.config_change_history(_t(spark, base_dir).config_values)
+
+
+def backup_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return SV.backup_coverage(t.database_states, t.backup_history)
+
+
+def failed_login_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SV.failed_login_summary(_t(spark, base_dir).trace_events)
+
+
+def fleet_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return SV.fleet_inventory(t.server_snapshots, t.config_values, t.file_samples)
+
+
+# ------------------------------------------------------------------ audit families
+def backup_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return A.backup_freshness(t.database_states, t.backup_history, t.file_samples)
+
+
+def backup_practices(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return A.backup_practices(t.backup_history, t.file_samples, t.config_values, t.database_states)
+
+
+def security_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.security_audit(_t(spark, base_dir).database_states)
+
+
+def database_settings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.database_settings(_t(spark, base_dir).database_states)
+
+
+def server_config_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return A.server_config_drift(t.config_values, t.server_snapshots)
+
+
+def database_config_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.database_config_drift(_t(spark, base_dir).database_states)
+
+
+def file_layout(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return A.file_layout(t.file_samples, t.log_segments, t.database_states, t.server_snapshots)
+
+
+def memory_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return A.memory_audit(t.server_snapshots, t.config_values)
+
+
+def topology_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.topology_audit(_t(spark, base_dir).server_snapshots)
+
+
+def wait_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return A.wait_audit(t.wait_samples, t.server_snapshots)
+
+
+def build_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return A.build_audit(t.server_snapshots, t.database_states)
+
+
+def service_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.service_audit(_t(spark, base_dir).server_snapshots)
+
+
+def trace_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.trace_findings(_t(spark, base_dir).trace_events)
+
+
+def admin_command_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.admin_command_findings(_t(spark, base_dir).trace_events)
+
+
+def job_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.job_audit(_t(spark, base_dir).trace_events)
+
+
+def transaction_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return A.transaction_audit(t.counter_samples, t.server_snapshots, t.active_requests)
+
+
+def alert_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.alert_coverage(_t(spark, base_dir).server_snapshots)
+
+
+def index_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.index_audit(_t(spark, base_dir).database_states)
+
+
+def object_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.object_audit(_t(spark, base_dir).database_states)
+
+
+def maintenance_plan_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.maintenance_plan_audit(_t(spark, base_dir).server_snapshots)
+
+
+# ------------------------------------------------------------------ findings
+def core_audit_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return H.core_audit_findings(_t(spark, base_dir))
+
+
+def suppress_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return R.suppress_findings(H.core_audit_findings(t), R.skips_df(spark), t.server_snapshots)
+
+
+def filter_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.filter_findings(H.core_audit_findings(_t(spark, base_dir)))
+
+
+def summarize_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.summarize_findings(H.core_audit_findings(_t(spark, base_dir)))
+
+
+def rank_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.rank_findings(H.core_audit_findings(_t(spark, base_dir)))
+
+
+def count_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return R.count_findings(H.core_audit_findings(t), t.server_snapshots)
+
+
+def format_delimited(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.format_delimited(H.core_audit_findings(_t(spark, base_dir)))
+
+
+def format_markdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.format_markdown(H.core_audit_findings(_t(spark, base_dir)))
+
+
+def recommend_query_metric(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    sampled = H.sampled_findings(t)
+    return R.recommend_query_metric(sampled)
+
+
+def findings_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return R.findings_as_of(H.core_audit_findings(t), H.latest_snapshot_probes(t))
+
+
+def log_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return R.log_messages(t.server_snapshots, H.restart_messages(t))
+
+
+def audit_health_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return H.audit_health_check(_t(spark, base_dir))
+
+
+def sampled_triage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return H.sampled_triage(_t(spark, base_dir))
