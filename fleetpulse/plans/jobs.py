@@ -8,6 +8,7 @@ named by `spark.checkpoint.dir` (see `fleetpulse.session.shared_dir`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import audit as A
 from ..operators import counters as C
@@ -19,7 +20,11 @@ from ..operators import sessions as SS
 from ..operators import files as FL
 from ..operators import waits as W
 from ..operators import workload as Q
+from ..sources import history as HI
+from ..sources.reports import run_folder, write_report
 from ..sources.telemetry import Telemetry
+from ..streaming import deltas as SD
+from ..streaming import findings as SF
 from . import health as H
 
 
@@ -432,3 +437,79 @@ def audit_health_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sampled_triage(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.sampled_triage(_t(spark, base_dir))
+
+
+# ------------------------------------------------------------------ reports, histories and streams
+def cpu_utilization_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The CPU report job: per-minute CPU split per server, one CSV file per server."""
+    t = _t(spark, base_dir)
+    records = CPU.cpu_records(t.cpu_ring_records, t.server_snapshots)
+    root = HI.table_root(spark, "cpu_utilization_report", base_dir)
+    write_report(records, run_folder(root), order_by=[F.desc("record_id")])
+    return records
+
+
+def wait_history_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return HI.wait_history_load(spark, _t(spark, base_dir).wait_samples,
+                                HI.table_root(spark, "wait_history", base_dir))
+
+
+def file_history_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return HI.file_history_load(spark, _t(spark, base_dir).file_samples,
+                                HI.table_root(spark, "file_history", base_dir))
+
+
+def counter_history_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return HI.counter_history_load(spark, _t(spark, base_dir).counter_samples,
+                                   HI.table_root(spark, "counter_history", base_dir))
+
+
+def history_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    history = HI.wait_history_load(spark, _t(spark, base_dir).wait_samples,
+                                   HI.table_root(spark, "wait_history", base_dir))
+    out = HI.history_retention(spark, HI.table_root(spark, "wait_history_retained", base_dir), history)
+    return out.select("server_name", "check_date", "wait_type", "waiting_tasks_count", "wait_time_ms",
+                      "signal_wait_time_ms")
+
+
+def findings_history_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return HI.findings_history_append(spark, HI.table_root(spark, "findings_history", base_dir),
+                                      H.core_audit_findings(t))
+
+
+def database_state_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    return HI.database_state_upsert(spark, HI.table_root(spark, "database_state", base_dir),
+                                    _t(spark, base_dir).database_states)
+
+
+def trace_history_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return HI.trace_history_merge(spark, HI.table_root(spark, "trace_history", base_dir),
+                                  _t(spark, base_dir).trace_events)
+
+
+def wait_capture_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return HI.wait_capture_ingest(spark, _t(spark, base_dir).wait_samples,
+                                  HI.table_root(spark, "wait_clean", base_dir),
+                                  HI.table_root(spark, "wait_quarantine", base_dir))
+
+
+def stream_wait_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SD.run_delta_stream(spark, base_dir, "wait", HI.table_root(spark, "stream_wait_deltas", base_dir))
+
+
+def stream_file_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SD.run_delta_stream(spark, base_dir, "file", HI.table_root(spark, "stream_file_deltas", base_dir))
+
+
+def stream_counter_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SD.run_delta_stream(spark, base_dir, "counter", HI.table_root(spark, "stream_counter_deltas", base_dir))
+
+
+def stream_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    outputs = {}
+    for kind in ("wait", "counter"):
+        root = HI.table_root(spark, f"stream_{kind}_deltas", base_dir)
+        SD.run_delta_stream(spark, base_dir, kind, root)
+        outputs[kind] = f"{root}/out"
+    return SF.stream_findings(spark, outputs, HI.table_root(spark, "stream_findings", base_dir))

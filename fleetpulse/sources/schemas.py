@@ -86,3 +86,4 @@ FINDING_FIELDS = [
 FINDING_SCHEMA = _schema(*FINDING_FIELDS)
 FINDING_COLUMNS = [name for name, _ in FINDING_FIELDS]
 SUITED_FINDING_COLUMNS = FINDING_COLUMNS + ["suite"]
+SUITED_FINDING_SCHEMA = _schema(*FINDING_FIELDS, ("suite", S))
