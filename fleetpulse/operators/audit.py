@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import lookups
 from ..functions.core import drive_of, idiv, minutes_crossed
 from ..functions.findings import text, to_findings, union_findings
-from .pairs import latest_capture
+from .pairs import earliest_extract, latest_capture
 from .waits import significant_waits, wait_observation_period
 
 SYSTEM_DATABASE_IDS = (1, 2, 3, 4)
@@ -39,7 +39,7 @@ def _is_tempdb(name: str = "name") -> Column:
 
 def _backup_stats(dbs: DataFrame, backups: DataFrame) -> DataFrame:
     """Latest full and log backup per database, pre-aggregated before joining the databases."""
-    b = (backups.dropDuplicates(["server_name", "backup_set_id"])
+    b = (earliest_extract(backups, ["server_name", "backup_set_id"])
          .groupBy("server_name", F.lower("database_name").alias("_db")).agg(
              F.max(F.when(F.col("type") == "D", F.col("backup_finish_date"))).alias("_last_full"),
              F.max(F.when(F.col("type") == "L", F.col("backup_finish_date"))).alias("_last_log")))
@@ -97,7 +97,7 @@ def backup_practices(backups: DataFrame, file_samples: DataFrame | None = None,
                      database_states: DataFrame | None = None) -> DataFrame:
     """Backups on the same drive as database files (93), history kept too long (3) or too short
     (186), suspiciously fast huge backups (178), and uncompressed backups with compression off (116)."""
-    b = backups.dropDuplicates(["server_name", "backup_set_id"])
+    b = earliest_extract(backups, ["server_name", "backup_set_id"])
     now = b.groupBy("server_name").agg(F.max("check_date").alias("check_date"))
     b = b.drop("check_date").join(now, "server_name")
     recent = b.where(F.col("backup_finish_date") >= F.col("check_date") - F.expr("INTERVAL 14 DAYS"))
@@ -539,7 +539,7 @@ def security_audit(database_states: DataFrame) -> DataFrame:
 
 def _trace_events(trace: DataFrame) -> DataFrame:
     """Each event once per (server, event_sequence), with `now` = the server's latest extract."""
-    ev = trace.dropDuplicates(["server_name", "event_sequence"]).drop("check_date")
+    ev = earliest_extract(trace, ["server_name", "event_sequence"]).drop("check_date")
     now = trace.groupBy("server_name").agg(F.max("check_date").alias("check_date"))
     return ev.join(now, "server_name")
 

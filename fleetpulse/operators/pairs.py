@@ -71,3 +71,13 @@ def latest_capture(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     latest = df.groupBy("server_name").agg(F.max("check_date").alias("check_date"))
     rows = df.join(latest, ["server_name", "check_date"], "left_semi")
     return rows.dropDuplicates(["server_name", "check_date", *keys]) if keys else rows
+
+
+def earliest_extract(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key from its earliest extract (smallest check_date).
+
+    Extracts overlap, so one event or backup can land several times; rows of the same extract are
+    copies, so taking the earliest extract makes the choice deterministic.
+    """
+    w = Window.partitionBy(*keys).orderBy("check_date")
+    return df.withColumn("_x", F.row_number().over(w)).where(F.col("_x") == 1).drop("_x")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.findings import text, to_findings, union_findings
-from .pairs import adjacent_captures
+from .pairs import adjacent_captures, earliest_extract
 from .workload import database_names
 
 
@@ -112,15 +112,15 @@ def maintenance_activity(requests: DataFrame, file_samples: DataFrame, backups:
     size_gb = (file_samples.dropDuplicates(["server_name", "check_date", "database_id", "file_id"])
                .groupBy("server_name", "check_date", "database_id")
                .agg((F.sum("size") / 131072.0).alias("_db_gb")))
-    full = (backups.dropDuplicates(["server_name", "backup_set_id"]).where(F.col("type") == "D")
+    full = (earliest_extract(backups, ["server_name", "backup_set_id"]).where(F.col("type") == "D")
             .withColumn("_min", (F.unix_seconds("backup_finish_date") - F.unix_seconds("backup_start_date")) / 60.0))
     running_backups = rows.where(cmd.startswith("BACKUP") & F.col("holds_workspace_lock")
                                  & (F.col("start_time") <= F.col("check_date") - F.expr("INTERVAL 5 MINUTES")))
     hist = (running_backups.select("server_name", "check_date", "database_name").distinct()
-            .join(full.select("server_name", F.col("database_name").alias("_bdb"), "backup_finish_date", "_min"),
-                  "server_name")
-            .where((F.lower("_bdb") == F.lower("database_name"))
-                   & (F.col("backup_finish_date") >= F.col("check_date") - F.expr("INTERVAL 60 DAYS"))
+            .withColumn("_db", F.lower("database_name"))
+            .join(full.select("server_name", F.lower("database_name").alias("_db"), "backup_finish_date", "_min"),
+                  ["server_name", "_db"])
+            .where((F.col("backup_finish_date") >= F.col("check_date") - F.expr("INTERVAL 60 DAYS"))
                    & (F.col("backup_finish_date") <= F.col("check_date")) & (F.col("_min") > 1))
             .groupBy("server_name", "check_date", "database_name").agg(F.avg("_min").alias("_avg_min")))
     b = (running_backups.join(size_gb, ["server_name", "check_date", "database_id"], "left")

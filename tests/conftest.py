@@ -87,10 +87,10 @@ def assert_same_rows(actual, expected, tol=1e-6):
 
 
 def compare_with_sql(spark_df, con, sql, tol=1e-6):
-    cols = spark_df.columns
-    actual = rows_of([r.asDict() for r in spark_df.collect()], cols)
+    """Compare the Spark rows with the SQL rows on the columns the SQL returns."""
     res = con.execute(sql)
-    names = [d[0] for d in res.description]
-    expected = rows_of([dict(zip(names, r)) for r in res.fetchall()], cols)
+    cols = [d[0] for d in res.description]
+    expected = rows_of([dict(zip(cols, r)) for r in res.fetchall()], cols)
+    actual = rows_of([r.asDict() for r in spark_df.select(*cols).collect()], cols)
     assert_same_rows(actual, expected, tol)
     return len(actual)
