@@ -128,6 +128,10 @@ def _make_step(kind: DeltaKind, max_minutes: int):
 
     def step(key, batches, state):
         server = key[0]
+        if server is None:
+            for _ in batches:
+                pass
+            return
         if state.exists:
             pending, baseline, base_time = pickle.loads(state.get[0])
         else:
@@ -183,12 +187,16 @@ def delta_stream(spark: SparkSession, base_dir: str, kind: str, heartbeat_dir: s
     schema = SCHEMAS[k.table]
     rows = (spark.readStream.schema(schema).option("pathGlobFilter", f"{k.table}.parquet").parquet(base_dir)
             .where(F.col("landed_at") <= F.col("check_date") + F.make_interval(hours=F.lit(delay_hours))))
-    beats = spark.readStream.schema(schema).parquet(heartbeat_dir)
+    # Each heartbeat is its own folder; the glob is listed again at every trigger.
+    beats = spark.readStream.schema(schema).parquet(f"{heartbeat_dir}/*")
     events = rows.unionByName(beats).withWatermark("check_date", f"{delay_hours} hours")
     cols = ["server_name", "check_date", *k.series, *k.values]
-    data = events.where(F.col("server_name").isNotNull())
+    # Catalyst pushes filters below the watermark into the scans, so a filter that dropped the
+    # heartbeats (null server) would stop them from moving event time. They are kept, and their
+    # group (the null server) emits nothing.
+    data = events
     if k.row_filter is not None:
-        data = data.where(F.expr(k.row_filter))
+        data = data.where(F.col("server_name").isNull() | F.expr(k.row_filter))
     data = data.select(*cols)
     return data.groupBy("server_name").applyInPandasWithState(
         _make_step(k, max_minutes), k.output_schema, "state binary", "append", GroupStateTimeout.EventTimeTimeout)
