@@ -54,16 +54,17 @@ def append_new(spark: SparkSession, rows: DataFrame, target: str, keys: list[str
     """
     rows = rows.dropDuplicates(keys)
     if path_exists(spark, target) and _committed(spark, target):
-        existing = spark.read.parquet(target).select(*keys)
+        existing = spark.read.schema(rows.schema).parquet(target).select(*keys)
         new = rows.join(existing, keys, "left_anti")
         new.write.mode("append").partitionBy(partition_by).parquet(target)
     elif path_exists(spark, target):
         # A first load that stopped before committing: its committed task files may exist.
-        existing = spark.read.parquet(target).select(*keys)
+        existing = spark.read.schema(rows.schema).parquet(target).select(*keys)
         rows.join(existing, keys, "left_anti").write.mode("append").partitionBy(partition_by).parquet(target)
     else:
         rows.write.mode("errorifexists").partitionBy(partition_by).parquet(target)
-    return spark.read.parquet(target).select(*rows.columns)
+    # Read with the rows' schema: a load with no rows leaves a committed table without data files.
+    return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
 
 
 WAIT_HISTORY_COLUMNS = ["server_name", "check_date", "check_day", "wait_type", "waiting_tasks_count", "wait_time_ms",
