@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.schemas import SUITED_FINDING_COLUMNS
@@ -133,20 +133,21 @@ def format_markdown(findings: DataFrame) -> DataFrame:
 def recommend_query_metric(findings: DataFrame) -> DataFrame:
     """Which query metric to inspect next, per capture with findings: the metric of the largest
     poison wait, memory grants when memory is idle, compilations when they dominate, else the
-    metric of the top wait."""
-    w = Window.partitionBy("server_name", "check_date", "check_id").orderBy(F.desc_nulls_last("details_int"), "subject")
-    ranked = findings.withColumn("_r", F.row_number().over(w))
-    top = ranked.where(F.col("_r") == 1)
-    per = findings.select("server_name", "check_date").distinct()
-    agg = top.groupBy("server_name", "check_date").agg(
-        F.max(F.when(F.col("check_id") == 30, poison_metric_of_wait(F.col("subject")))).alias("_poison"),
-        F.max(F.when(F.col("check_id") == 6, top_metric_of_wait(F.col("subject")))).alias("_top"))
-    flags = findings.groupBy("server_name", "check_date").agg(
+    metric of the top wait.
+
+    One aggregation per capture: the largest wait of a check is the `min_by` over the key
+    (no seconds last, most seconds first, then wait name), so the findings are read once.
+    """
+    def top_subject(check_id: int) -> Column:
+        key = F.struct(F.col("details_int").isNull(), -F.col("details_int"), F.col("subject"))
+        return F.min_by("subject", F.when(F.col("check_id") == check_id, key))
+
+    j = findings.groupBy("server_name", "check_date").agg(
+        top_subject(30).alias("_poison_wait"), top_subject(6).alias("_top_wait"),
         F.max((F.col("check_id") == 34).cast("int")).alias("_mem"),
         F.max(F.col("check_id").isin(15, 16).cast("int")).alias("_comp"))
-    j = per.join(agg, ["server_name", "check_date"], "left").join(flags, ["server_name", "check_date"], "left")
-    metric = F.coalesce(F.col("_poison"), F.when(F.col("_mem") == 1, F.lit("memory grant")),
-                        F.when(F.col("_comp") == 1, F.lit("compilations")), F.col("_top"))
+    metric = F.coalesce(poison_metric_of_wait(F.col("_poison_wait")), F.when(F.col("_mem") == 1, F.lit("memory grant")),
+                        F.when(F.col("_comp") == 1, F.lit("compilations")), top_metric_of_wait(F.col("_top_wait")))
     return j.select("server_name", "check_date", metric.alias("metric"))
 
 
