@@ -273,6 +273,22 @@ def capture_gaps(waits: DataFrame, max_minutes: int = 60) -> DataFrame:
         gap.alias("gap_minutes"))
 
 
+def wait_category_trend(waits: DataFrame, categories: DataFrame | None = None) -> DataFrame:
+    """Hourly waiting time per server and wait category, from adjacent-capture deltas.
+
+    A delta counts in the hour of its later capture; ignorable waits are left out. Deltas are summed
+    per (server, hour, category) with partial aggregation before the shuffle, so the share window
+    only sees one row per category and hour.
+    """
+    d = wait_deltas(waits, categories).where(~F.col("is_ignorable"))
+    g = d.groupBy("server_name", F.date_trunc("hour", "check_date").alias("hour"), "wait_category").agg(
+        F.sum("delta_wait_ms").alias("wait_ms"), F.sum("delta_signal_ms").alias("signal_ms"),
+        F.sum("delta_tasks").alias("tasks"))
+    total = F.sum("wait_ms").over(Window.partitionBy("server_name", "hour"))
+    return g.select("server_name", "hour", "wait_category", "wait_ms", "signal_ms", "tasks",
+                    F.try_divide(F.col("wait_ms") * 100.0, total).alias("pct_of_hour"))
+
+
 def fleet_bottleneck_ranking(waits: DataFrame, snapshots: DataFrame, categories: DataFrame | None = None) -> DataFrame:
     """Rank servers by waiting time per core per second, naming each one's dominant wait category."""
     deltas = wait_deltas(waits, categories).where(~F.col("is_ignorable"))

@@ -85,6 +85,10 @@ def fleet_bottleneck_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.fleet_bottleneck_ranking(t.wait_samples, t.server_snapshots)
 
 
+def wait_category_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return W.wait_category_trend(_t(spark, base_dir).wait_samples)
+
+
 def wait_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.wait_findings(_t(spark, base_dir).wait_samples)
 
@@ -282,6 +286,10 @@ def backup_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return SV.backup_coverage(t.database_states, t.backup_history)
 
 
+def backup_volume_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SV.backup_volume_trend(_t(spark, base_dir).backup_history)
+
+
 def failed_login_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return SV.failed_login_summary(_t(spark, base_dir).trace_events)
 
