@@ -7,8 +7,9 @@ Two kinds of table:
   (Spark commits each task's files atomically; the anti-join skips whatever was committed).
 * Versioned tables (retention rewrites, upserts, findings history): each rewrite goes to a new
   `v=<n>` folder, and a version counts only once Spark has committed it (its `_SUCCESS` marker),
-  so readers never see a partial table. Earlier versions are left in place for the operator to
-  expire; nothing here deletes data.
+  so readers never see a partial table. The findings history's versions hold only the days a run
+  touched, and each day is read from the newest committed version holding it. Earlier versions
+  are left in place for the operator to expire; nothing here deletes data.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import shared_dir
+from .schemas import SUITED_FINDING_SCHEMA
 
 
 def table_root(spark: SparkSession, name: str, source: str) -> str:
@@ -224,18 +227,56 @@ def trace_history_merge(spark: SparkSession, root: str, trace: DataFrame) -> Dat
                       "database_name", "login_name", "application_name", "duration")
 
 
-def findings_history_append(spark: SparkSession, root: str, findings: DataFrame) -> DataFrame:
-    """Add a run's findings; a (server, capture, suite) already held is replaced, not repeated."""
-    incoming = findings.dropDuplicates().withColumn("check_day", F.to_date("check_date"))
-    schema = incoming.schema
-    group = ["server_name", "check_date", "suite"]
+def _newest_days(spark: SparkSession, root: str) -> dict[str, int]:
+    """For each `check_day=` folder, the newest committed version that holds it."""
+    newest: dict[str, int] = {}
+    for v in _versions(spark, root):
+        path = f"{root}/v={v}"
+        if not _committed(spark, path):
+            continue
+        fs, p = _fs(spark, path)
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("check_day="):
+                newest[name] = v
+    return newest
+
+
+def read_day_versioned(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Rows of a table whose versions each hold only the days they rewrote: every day is read
+    from the newest committed version that holds it."""
+    newest = _newest_days(spark, root)
+    if not newest:
+        return spark.createDataFrame([], schema)
+    paths = [f"{root}/v={v}/{day}" for day, v in sorted(newest.items())]
+    return (spark.read.schema(schema).option("basePath", root).parquet(*paths)
+            .select(*schema.fieldNames()))
 
-    def build(current: DataFrame) -> DataFrame:
-        kept = current.join(incoming.select(*group).distinct(), group, "left_anti")
-        return kept.unionByName(incoming)
 
-    out = rewrite(spark, root, build, schema, "check_day")
-    return out.drop("check_day")
+FINDINGS_HISTORY_SCHEMA = T.StructType(SUITED_FINDING_SCHEMA.fields + [T.StructField("check_day", T.DateType())])
+
+
+def read_findings_history(spark: SparkSession, root: str) -> DataFrame:
+    return read_day_versioned(spark, root, FINDINGS_HISTORY_SCHEMA).drop("check_day")
+
+
+def findings_history_append(spark: SparkSession, root: str, findings: DataFrame,
+                            replace_by: tuple[str, ...] = ("server_name", "check_date", "suite")) -> DataFrame:
+    """Add a run's findings; findings already held for the same `replace_by` key (by default
+    server, capture and suite) are replaced, not repeated.
+
+    A run writes a new version holding only the days it touches, so its cost follows the run,
+    not the length of the history; a day becomes visible in its new form once Spark commits the
+    version. The touched days are a short list (the days of one run's captures).
+    """
+    incoming = (findings.select(*SUITED_FINDING_SCHEMA.fieldNames()).dropDuplicates()
+                .withColumn("check_day", F.to_date("check_date")))
+    days = sorted(r.check_day for r in incoming.select("check_day").distinct().collect())
+    if days:
+        touched = read_day_versioned(spark, root, FINDINGS_HISTORY_SCHEMA).where(F.col("check_day").isin(days))
+        kept = touched.join(incoming.select(*replace_by).distinct(), list(replace_by), "left_anti")
+        write_version(spark, kept.unionByName(incoming), root, "check_day")
+    return read_findings_history(spark, root)
 
 
 # ---------------------------------------------------------------------------------------------

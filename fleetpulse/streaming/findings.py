@@ -2,8 +2,9 @@
 
 `foreachBatch` hands each micro-batch of completed deltas to the batch rules. Every capture's
 deltas are emitted together (the delta stream releases a capture whole), so each batch holds
-whole captures; the history write replaces a (server, capture, suite) group, so replaying a batch
-after a restart adds nothing twice.
+whole captures; the history write replaces a (server, capture, suite, check) group, so replaying a
+batch after a restart adds nothing twice, and the wait and counter streams never replace each
+other's findings of the same capture.
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ from ..functions import lookups
 from ..functions.core import idiv
 from ..functions.findings import text, to_findings, union_findings, with_suite
 from ..operators.waits import ignorable_expr
-from ..sources.history import findings_history_append, read_current
-from ..sources.schemas import SUITED_FINDING_SCHEMA
+from ..sources.history import findings_history_append, read_findings_history
 
 
 def findings_from_wait_deltas(deltas: DataFrame, n: int = 10) -> DataFrame:
@@ -58,9 +58,11 @@ def stream_findings(spark: SparkSession, delta_outputs: dict[str, str], root: st
 
         def handle(batch: DataFrame, batch_id: int, rule=rules[kind]) -> None:
             found = with_suite(rule(batch), "sampled")
-            findings_history_append(spark, root, found)
+            # Each stream owns its own check ids, so a replayed batch replaces only its own checks
+            # and never the other stream's findings for the same capture.
+            findings_history_append(spark, root, found, ("server_name", "check_date", "suite", "check_id"))
 
         q = (source.writeStream.foreachBatch(handle)
              .option("checkpointLocation", f"{root}/checkpoints/{kind}").trigger(availableNow=True).start())
         q.awaitTermination()
-    return read_current(spark, root, SUITED_FINDING_SCHEMA).drop("check_day")
+    return read_findings_history(spark, root)

@@ -130,3 +130,25 @@ def test_ingest_quarantines_broken_rows(spark):
     got = {r.wait_type: (r.status, r.reason) for r in HI.classify_waits(df).collect()}
     assert got == {"W1": ("ok", None), "W2": ("quarantined", "null_value"), "W3": ("quarantined", "negative"),
                    "W4": ("quarantined", "signal_exceeds_wait")}
+
+
+def test_findings_history_rewrites_only_touched_days(spark):
+    d1, d2 = dt.datetime(2026, 2, 1, 8, 0), dt.datetime(2026, 2, 2, 8, 0)
+    schema = ("server_name string, check_date timestamp, check_id int, priority int, findings_group string, "
+              "finding string, database_name string, subject string, details string, details_int bigint, suite string")
+    root = _fresh("findings_days")
+    HI.findings_history_append(spark, root, spark.createDataFrame(
+        [("a", d1, 1, 1, "g", "x", None, None, None, None, "audit"),
+         ("a", d2, 2, 1, "g", "y", None, None, None, None, "audit")], schema))
+    after = HI.findings_history_append(spark, root, spark.createDataFrame(
+        [("a", d2, 3, 1, "g", "z", None, None, None, None, "audit"),
+         ("a", d2, 4, 1, "g", "w", None, None, None, None, "sampled")], schema))
+    assert sorted(_rows(after, ["check_date", "check_id", "suite"])) == [
+        (d1, 1, "audit"), (d2, 3, "audit"), (d2, 4, "sampled")]
+    # The second run touched one day, so its version holds that day only.
+    assert sorted(n for n in os.listdir(os.path.join(root, "v=1")) if not n.startswith(".")) == \
+        ["_SUCCESS", "check_day=2026-02-02"]
+    by_check = HI.findings_history_append(spark, root, spark.createDataFrame(
+        [("a", d2, 5, 1, "g", "v", None, None, None, None, "sampled")], schema),
+        ("server_name", "check_date", "suite", "check_id"))
+    assert sorted(_rows(by_check, ["check_id"])) == [(1,), (3,), (4,), (5,)]

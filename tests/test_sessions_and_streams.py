@@ -90,3 +90,26 @@ def test_stream_deltas_equal_batch_over_on_time_rows(spark, data_root, kind):
     assert_same_rows(rows, [tuple(r) for r in job(on_time).select(*cols).collect()])
     again = SD.run_delta_stream(spark, base, kind, root)
     assert again.count() == len(rows)
+
+
+def test_stream_findings_equal_batch_rules(spark, data_root):
+    from fleetpulse.streaming import findings as SF
+
+    base = sf_dir(data_root, "sf0.001")
+    scratch = tempfile.mkdtemp(prefix="fleetpulse-stream-findings-")
+    outputs = {}
+    for kind in ("wait", "counter"):
+        root = os.path.join(scratch, kind)
+        SD.run_delta_stream(spark, base, kind, root)
+        outputs[kind] = f"{root}/out"
+    got = SF.stream_findings(spark, outputs, os.path.join(scratch, "history"))
+    t = Telemetry(spark, base)
+    on_time = F.col("landed_at") <= F.col("check_date") + F.expr("INTERVAL 2 HOURS")
+    expected = SF.findings_from_wait_deltas(W.wait_deltas(t.wait_samples.where(on_time))).unionByName(
+        SF.findings_from_counter_deltas(C.counter_deltas(t.counter_samples.where(on_time))))
+    cols = expected.columns
+    rows = [tuple(r) for r in got.select(*cols).collect()]
+    assert len(rows) > 0
+    assert_same_rows(rows, [tuple(r) for r in expected.collect()])
+    again = SF.stream_findings(spark, outputs, os.path.join(scratch, "history"))
+    assert again.count() == len(rows)
