@@ -20,6 +20,7 @@ from ..operators import sessions as SS
 from ..operators import servers as SV
 from ..operators import waits as W
 from ..operators import workload as Q
+from ..operators.pairs import latest_capture
 from ..sources.telemetry import Telemetry
 
 
@@ -38,33 +39,62 @@ def core_audit_findings(t: Telemetry) -> DataFrame:
     return with_suite(union_findings(parts), "audit")
 
 
-def audit_findings(t: Telemetry, objects: bool = True, plan_cache: bool = False, server_info: bool = False) -> DataFrame:
-    """Every audit rule family over each server's latest captures."""
+SHARED_LATEST_TABLES = ("server_snapshots", "database_states", "config_values")
+
+
+def shared_latest(t: Telemetry) -> dict[str, DataFrame]:
+    """Each server's latest capture of the per-server tables that most audit families read,
+    computed once per run and checkpointed to the shared folder.
+
+    Without it every family finds the latest capture on its own, and because each prunes other
+    columns no exchange is reused: one scan of each table per family. The latest capture is one
+    capture per server, small next to the history, and the checkpoint cuts its lineage.
+    """
+    sc = t.spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        named = t.spark.conf.get("spark.checkpoint.dir", None)
+        if not named:
+            # No shared folder named: same results, each family reads the tables itself.
+            return {name: t[name] for name in SHARED_LATEST_TABLES}
+        sc.setCheckpointDir(named)
+    return {name: latest_capture(t[name]).checkpoint() for name in SHARED_LATEST_TABLES}
+
+
+def audit_findings(t: Telemetry, objects: bool = True, plan_cache: bool = False, server_info: bool = False,
+                   share_latest: bool = True) -> DataFrame:
+    """Every audit rule family over each server's latest captures.
+
+    Families that only read the latest capture of the snapshot, database-state and setting tables
+    get the shared latest rows; those that also read older captures (uptime joins of the lifetime
+    waits, database names, the inventory) get the whole tables.
+    """
+    latest = shared_latest(t) if share_latest else {name: t[name] for name in SHARED_LATEST_TABLES}
+    snaps, dbs, cfgs = latest["server_snapshots"], latest["database_states"], latest["config_values"]
     parts = [
-        A.backup_freshness(t.database_states, t.backup_history, t.file_samples),
-        A.backup_practices(t.backup_history, t.file_samples, t.config_values, t.database_states),
-        A.security_audit(t.database_states),
-        A.database_settings(t.database_states),
-        A.server_config_drift(t.config_values, t.server_snapshots),
-        A.database_config_drift(t.database_states),
-        A.file_layout(t.file_samples, t.log_segments, t.database_states, t.server_snapshots),
+        A.backup_freshness(dbs, t.backup_history, t.file_samples),
+        A.backup_practices(t.backup_history, t.file_samples, cfgs, dbs),
+        A.security_audit(dbs),
+        A.database_settings(dbs),
+        A.server_config_drift(cfgs, snaps),
+        A.database_config_drift(dbs),
+        A.file_layout(t.file_samples, t.log_segments, dbs, snaps),
         FL.tempdb_layout(t.file_samples),
         FL.storage_health(t.file_samples),
-        A.memory_audit(t.server_snapshots, t.config_values),
-        A.topology_audit(t.server_snapshots),
+        A.memory_audit(snaps, cfgs),
+        A.topology_audit(snaps),
         A.wait_audit(t.wait_samples, t.server_snapshots),
-        A.build_audit(t.server_snapshots, t.database_states),
-        A.service_audit(t.server_snapshots),
+        A.build_audit(snaps, dbs),
+        A.service_audit(snaps),
         A.trace_findings(t.trace_events),
         A.admin_command_findings(t.trace_events),
         A.job_audit(t.trace_events),
-        A.transaction_audit(t.counter_samples, t.server_snapshots, t.active_requests),
+        A.transaction_audit(t.counter_samples, snaps, t.active_requests),
     ]
     if objects:
-        parts += [A.index_audit(t.database_states), A.object_audit(t.database_states)]
+        parts += [A.index_audit(dbs), A.object_audit(dbs)]
     if plan_cache:
         parts += [Q.plan_pattern_findings(t.query_stat_samples, t.database_states),
-                  Q.plan_cache_audit(t.query_stat_samples, t.config_values)]
+                  Q.plan_cache_audit(t.query_stat_samples, cfgs)]
     if server_info:
         parts.append(SV.fleet_inventory(t.server_snapshots, t.config_values, t.file_samples))
     return with_suite(union_findings(parts), "audit")
