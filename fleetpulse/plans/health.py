@@ -39,11 +39,11 @@ def core_audit_findings(t: Telemetry) -> DataFrame:
     return with_suite(union_findings(parts), "audit")
 
 
-SHARED_LATEST_TABLES = ("server_snapshots", "database_states", "config_values")
+SHARED_LATEST_TABLES = ("server_snapshots", "database_states", "config_values", "file_samples")
 
 
 def shared_latest(t: Telemetry) -> dict[str, DataFrame]:
-    """Each server's latest capture of the per-server tables that most audit families read,
+    """Each server's latest capture of the tables that most audit families read,
     computed once per run and checkpointed to the shared folder.
 
     Without it every family finds the latest capture on its own, and because each prunes other
@@ -66,20 +66,21 @@ def audit_findings(t: Telemetry, objects: bool = True, plan_cache: bool = False,
 
     Families that only read the latest capture of the snapshot, database-state and setting tables
     get the shared latest rows; those that also read older captures (uptime joins of the lifetime
-    waits, database names, the inventory) get the whole tables.
+    waits, log sizes before a state capture, database names, the inventory) get the whole tables.
     """
     latest = shared_latest(t) if share_latest else {name: t[name] for name in SHARED_LATEST_TABLES}
     snaps, dbs, cfgs = latest["server_snapshots"], latest["database_states"], latest["config_values"]
+    files = latest["file_samples"]
     parts = [
         A.backup_freshness(dbs, t.backup_history, t.file_samples),
-        A.backup_practices(t.backup_history, t.file_samples, cfgs, dbs),
+        A.backup_practices(t.backup_history, files, cfgs, dbs),
         A.security_audit(dbs),
         A.database_settings(dbs),
         A.server_config_drift(cfgs, snaps),
         A.database_config_drift(dbs),
-        A.file_layout(t.file_samples, t.log_segments, dbs, snaps),
-        FL.tempdb_layout(t.file_samples),
-        FL.storage_health(t.file_samples),
+        A.file_layout(files, t.log_segments, dbs, snaps),
+        FL.tempdb_layout(files),
+        FL.storage_health(files),
         A.memory_audit(snaps, cfgs),
         A.topology_audit(snaps),
         A.wait_audit(t.wait_samples, t.server_snapshots),
