@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -27,13 +28,28 @@ class WordIds:
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.library = Tokenizer.from_file(tokenizer_file)
+        self.merge = self.library.model.tokenize
+        self.bytes_of = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.known: dict[str, bytes] = {}
 
     def encoded(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_new(self, words: list[str]) -> None:
+        """Words of small Latin letters are neither changed nor split before merging, so they go to the library's merging
+        step at once, which takes half the time."""
+        others = []
+        for word in words:
+            if word.isalpha() and word.islower() and max(word) < "\u0250":
+                merged = self.merge(word if word.isascii() else self.bytes_of(word)[0][0])
+                self.known[word] = array("I", [token.id for token in merged]).tobytes()
+            else:
+                others.append(word)
+        self.known.update(zip(others, self.encoded(others)))
+
     def learn(self, words: set[str]) -> None:
         """A word of letters is encoded in lower case and without the comma or full stop after it, as the tokenizer
         itself separates them; so its forms share one call."""
@@ -42,7 +58,7 @@ class WordIds:
             stem, end = (word[:-1], word[-1]) if word[-1] in ",." and word[:-1].isalpha() else (word, "")
             parts[word] = (stem.lower() if stem.isalpha() and "Σ" not in stem and "İ" not in stem else stem, end)
         new = list({p for pair in parts.values() for p in pair if p and p not in self.known})
-        self.known.update(zip(new, self.encoded(new)))
+        self.encode_new(new)
         self.known.update({word: self.known[stem] + (self.known[end] if end else b"") for word, (stem, end) in parts.items()})
 
     def ids(self, text: str) -> bytes:
