@@ -6,8 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
+from xxhash import xxh64_intdigest
+
+from .simhash import connected, joined
+from .tables import saved
 
 #: The walk's random moves repeat after so many steps.
 PERIOD = 1024
@@ -71,6 +77,8 @@ class Walk:
         return digits.tobytes().translate(HEX).decode("ascii")
 
 
+#: Four bands of six samples from each run of SAMPLES samples.
+BANDS = np.array([np.random.default_rng(i).choice(SAMPLES, 6, replace=False) + i // 4 * SAMPLES for i in range(4 * 31)])
 HEX = bytes(b"0123456789abcdef"[i % 16] for i in range(256))
 WALK: list[Walk] = []
 
@@ -89,18 +97,27 @@ def edit_fingerprint(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield batch.map(lambda t: walk.fingerprint(t or ""), na_action=None).astype(object)
 
 
+def bands_within(n: int) -> np.ndarray:
+    """The bands whose samples a fingerprint of n digits all has."""
+    return BANDS[BANDS.max(axis=1) < n]
+
+
 def alike(left: str, right: str) -> float:
     """The share of the walks' steps, estimated from the samples, on which two texts write the same character.
 
-    Each sample stands for the steps of its range. Steps that only the longer text has count as different. One digit in 16
-    agrees by chance, which is taken off.
+    Two texts that agree on no band of samples are no candidates, and their likeness is 0. Candidates are verified on all
+    samples. Each sample stands for the steps of its range, and steps that only the longer text has count as different.
+    One digit in 16 agrees by chance, which is taken off.
     """
     if left == right:
         return 1.0
     a, b = (np.frombuffer(x.encode("ascii"), np.uint8) for x in (left, right))
     n, most = min(len(a), len(b)), max(len(a), len(b))
+    equal, bands = a[:n] == b[:n], bands_within(n)
+    if len(bands) and not equal[bands].all(axis=1).any():
+        return 0.0
     weights = 2.0 ** np.maximum(np.arange(most) // SAMPLES - 1, 0)
-    same = float(weights[:n][a[:n] == b[:n]].sum() / weights.sum())
+    same = float(weights[:n][equal].sum() / weights.sum())
     return min(1.0, max(0.0, (same - 1 / 16) / (1 - 1 / 16)))
 
 
@@ -108,3 +125,48 @@ def alike(left: str, right: str) -> float:
 def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
     """How alike the texts of two fingerprints are, from 0 to 1."""
     return pd.Series([alike(a or "", b or "") for a, b in zip(left, right)], dtype=float)
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def band_keys(prints: pd.Series) -> pd.Series:
+    """A number for each band of a fingerprint; one for the whole of a fingerprint too short for a band."""
+    def keys(text: str) -> list[int]:
+        digits = np.frombuffer(text.encode("ascii"), np.uint8)
+        parts = [(i, digits[band].tobytes()) for i, band in enumerate(bands_within(len(digits)))] or [(-1, digits.tobytes())]
+        return [xxh64_intdigest(part, i + 1) - 2**63 for i, part in parts]
+
+    return prints.map(keys)
+
+
+def similar_texts(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """doc_id and class_id: the smallest doc_id that links of likeness `least` or more lead to, the row's own included.
+
+    Equal fingerprints are searched for as one. Those that share a band meet in one task, which compares them and
+    returns no more links than connect them. Null and empty texts form one class. Other columns are ignored.
+    """
+    prints = saved(docs.select("doc_id", edit_fingerprint("text").alias("print")), "edit-prints")
+    texts = saved(prints.groupBy("print").agg(F.min("doc_id").alias("first_doc")).withColumn("node", F.xxhash64("print")), "edit-texts")
+    cells = texts.select("node", "print", F.explode(band_keys("print")).alias("cell")).repartition("cell")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = [b for b in batches if b.num_rows]
+        if not received:
+            return
+        rows = pa.Table.from_batches(received).sort_by("cell")
+        cell, node, text = rows["cell"].to_numpy(), rows["node"].to_numpy(), rows["print"]
+        starts = np.concatenate(([0], np.flatnonzero(cell[1:] != cell[:-1]) + 1, [len(cell)]))
+        roots = np.arange(len(cell))
+        for start, end in zip(starts[:-1], starts[1:]):
+            if end - start > 1:
+                members = text.slice(start, end - start).to_pylist()
+                for i in range(1, len(members)):
+                    for j in range(i):
+                        if roots[start + i] != roots[start + j] and alike(members[i], members[j]) >= least:
+                            joined(roots, np.array([start + i]), np.array([start + j]))
+        linked = np.flatnonzero(roots != np.arange(len(roots)))
+        yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[roots[linked]])], ["node", "to"])
+
+    placed = (texts.join(connected(cells.mapInArrow(search, "node long, to long")), "node", "left")
+              .withColumn("root", F.coalesce("root", "node")))
+    classes = placed.groupBy("root").agg(F.min("first_doc").alias("class_id"))
+    return prints.join(placed.select("print", "root").join(classes, "root").drop("root"), "print").select("doc_id", "class_id")

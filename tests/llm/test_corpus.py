@@ -124,6 +124,20 @@ def test_edit_fingerprint_walks_and_survives_edits():
     assert walk.fingerprint("") == "" and edits.alike("", "") == 1 and edits.alike("", walk.fingerprint(text)) == 0
 
 
+def test_texts_a_few_edits_apart_share_a_class(spark, no_docs):
+    rng = random.Random(11)
+    rows, expected = [(900, "", "", "", 0), (901, None, "", "", 0)], {900: 900, 901: 900}
+    for group in range(8):
+        text = "".join(rng.choice("abcdefgh ijkä") for _ in range(rng.choice([900, 4000])))
+        for copy in range(5):
+            at = rng.randrange(len(text))
+            rows.append((10 * group + copy, text if copy < 2 else text[:at] + rng.choice(["", "z"]) + text[at + 1:], "", "", 0))
+            expected[10 * group + copy] = 10 * group
+    got = edits.similar_texts(spark.createDataFrame(rows, DOCS), least=0.6).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == expected
+    assert edits.similar_texts(no_docs).count() == 0
+
+
 def test_url_rules_and_host_reputation(spark):
     rows = [(1, "http://A.example.ORG/es/1?x"), (2, "https://example.org/en/12#t"), (3, "https://example.org/en/2"), (4, "https://b.com/fr/"),
             (5, "ftp://b.com"), (6, None), (7, "no scheme/fr/"), (8, "http://notexample.org/es/"), (9, "http://x.org?a=/es/"), (None, "http://É.com/de/://z")]
