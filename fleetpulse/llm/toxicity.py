@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from .tables import read_table
 
 SAMPLE_ROWS = 8000
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 STEM_BYTES = 4
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -65,6 +65,17 @@ def sliced(texts: list[bytes | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, run
 
 
+def distinct_terms(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(text number, hash) of the terms of each text, once per text and in order, a slice of the texts at a time."""
+    for first, run in sliced(texts):
+        owner, term = hashed_terms(run)
+        order = np.lexsort((term, owner))
+        owner, term = owner[order] + first, term[order]
+        new = np.ones(len(owner), bool)
+        new[1:] = (owner[1:] != owner[:-1]) | (term[1:] != term[:-1])
+        yield owner[new], term[new]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The terms that L1 regularisation left a weight, sorted by hash; a few hundred numbers that travel with each task."""
@@ -91,16 +102,15 @@ class ToxicityModel:
 def fit(texts: list[bytes], toxic: np.ndarray, rate: float = 10.0, smoothing: float = 1.0, l1: float = 4.0,
         l2: float = 0.1, epochs: int = 10, least_texts: int = 3) -> ToxicityModel:
     """FTRL-proximal over presence of terms: each coordinate has its own learning rate, and the L1 term keeps a weight at
-    zero until its gradients add up to more than `l1`. Terms of fewer than `least_texts` texts are left out."""
-    owners, terms = [], []
-    for first, run in sliced(texts):
-        owner, term = hashed_terms(run)
-        order = np.lexsort((term, owner))
-        owner, term = owner[order], term[order]
-        new = np.concatenate(([True], (owner[1:] != owner[:-1]) | (term[1:] != term[:-1])))[:len(owner)]
-        owners.append((owner[new] + first).astype(np.int32))
-        terms.append(term[new])
-    owner, term = np.concatenate(owners), np.concatenate(terms)
+    zero until its gradients add up to more than `l1`. Terms of fewer than `least_texts` texts are left out: a first pass
+    counts texts by part of the hash, so that the many terms of one text are never held at once."""
+    seen = np.zeros(1 << 24, np.uint16)
+    for _, term in distinct_terms(texts):
+        np.add.at(seen, term >> np.uint64(40), 1)
+    frequent = [(owner[kept], term[kept]) for owner, term in distinct_terms(texts)
+                if len(kept := np.flatnonzero(seen[term >> np.uint64(40)] >= least_texts))]
+    owner = np.concatenate([np.zeros(0, np.int64), *(o for o, _ in frequent)])
+    term = np.concatenate([np.zeros(0, np.uint64), *(t for _, t in frequent)])
     names, count = np.unique(term, return_counts=True)
     names = names[count >= least_texts]
     if len(names):
