@@ -36,10 +36,22 @@ def dec(c, scale: int, precision: int = 38) -> Column:
 
 
 def ratio(num, den, scale: int, precision: int = 38) -> Column:
-    """num / den as an exact decimal rounded half away from zero; null when den is 0 or null."""
+    """num / den as a decimal rounded once, half away from zero.
+
+    Null when den is 0 or null, and when the quotient has more digits than `precision` allows, so one odd row doesn't stop
+    a report. A decimal quotient keeps few places, and rounding it again can be off by one. So the whole part and the kept
+    places are divided out without remainder, and the last remainder alone decides the rounding.
+    """
     n = col(num).cast("decimal(38,6)")
     d = col(den).cast("decimal(38,6)")
-    return F.when(d != 0, F.round(F.try_divide(n, d), scale).cast(f"decimal({precision},{scale})"))
+    rest = F.try_mod(n, d)
+    scaled = rest * F.lit(10**scale).cast("decimal(12,0)")
+    last = F.try_mod(scaled, d)
+    units = F.try_divide(scaled - last, d)
+    away = F.when(F.abs(last) * 2 >= F.abs(d), F.signum(last) * F.signum(d)).otherwise(0).cast("decimal(1,0)")
+    unit = F.lit(f"1e-{scale}").cast(f"decimal({scale + 1},{scale})")
+    value = F.try_divide(n - rest, d) + (units + away).cast("decimal(20,0)") * unit
+    return F.when(d != 0, value.try_cast(f"decimal({precision},{scale})"))
 
 
 def trimmed(c) -> Column:

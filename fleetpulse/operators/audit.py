@@ -276,8 +276,8 @@ def server_config_drift(configs: DataFrame, snapshots: DataFrame, defaults: Data
         "server_name", _major().alias("_major"), "cpu_count")
     cfg = cfg.join(snap, "server_name", "left")
     if defaults is None:
-        defaults = spark.createDataFrame(SETTING_DEFAULTS, "name string, default_value long, check_id int")
-    d = F.broadcast(defaults.select(F.lower(F.trim("name")).alias("_n"), "default_value", "check_id"))
+        defaults = F.broadcast(spark.createDataFrame(SETTING_DEFAULTS, "name string, default_value long, check_id int"))
+    d = defaults.select(F.lower(F.trim("name")).alias("_n"), "default_value", "check_id")
     j = cfg.join(d, "_n")
     default = F.when((F.col("_n") == "remote login timeout (s)") & F.col("_major").isin(9, 10),
                      F.lit(OLD_REMOTE_LOGIN_TIMEOUT)).otherwise(F.col("default_value"))
@@ -537,16 +537,23 @@ def security_audit(database_states: DataFrame) -> DataFrame:
 # Event trace
 # ----------------------------------------------------------------------------------------------
 
-def _trace_events(trace: DataFrame) -> DataFrame:
-    """Each event once per (server, event_sequence), with `now` = the server's latest extract."""
-    ev = earliest_extract(trace, ["server_name", "event_sequence"]).drop("check_date")
+def _trace_events(trace: DataFrame, wanted: Column, columns: list[str]) -> DataFrame:
+    """Each wanted event once per (server, event_sequence), with `check_date` = the server's latest extract.
+
+    Rows and columns are picked before events of overlapping extracts are brought together, so the rest of the trace and
+    its texts never leave the scan. An event has the same values in every extract, so this keeps the same events.
+    """
+    rows = trace.where(wanted).select("server_name", "event_sequence", "check_date", *columns)
+    ev = earliest_extract(rows, ["server_name", "event_sequence"]).drop("check_date")
     now = trace.groupBy("server_name").agg(F.max("check_date").alias("check_date"))
     return ev.join(now, "server_name")
 
 
 def trace_findings(trace: DataFrame) -> DataFrame:
     """Severe errors (150), slow file growths (151) and automatic shrinks (206) in 30 days."""
-    ev = _trace_events(trace).where(F.col("start_time") >= F.col("check_date") - F.expr("INTERVAL 30 DAYS"))
+    wanted = (F.col("event_class") == 22) & (F.col("severity") >= 17) | F.col("event_class").isin(92, 93, 94, 95)
+    ev = _trace_events(trace, wanted, ["event_class", "severity", "duration", "database_name", "start_time"]) \
+        .where(F.col("start_time") >= F.col("check_date") - F.expr("INTERVAL 30 DAYS"))
     errors = ev.where((F.col("event_class") == 22) & (F.col("severity") >= 17)) \
         .groupBy("server_name", "check_date").agg(F.count(F.lit(1)).alias("_n"))
     f150 = to_findings(errors, 150, 50, "Reliability", "Severe errors in the error log", details_int=F.col("_n"),
@@ -575,7 +582,8 @@ def admin_command_forms(text_col: str = "text_data") -> tuple[Column, Column]:
 def admin_command_findings(trace: DataFrame) -> DataFrame:
     """Unusual administrative commands (203) and, per user, cache and buffer clears (207, 208),
     wait-statistic clears (205), page writes (209) and shrinks (210)."""
-    ev = _trace_events(trace).where(F.col("event_class") == 116)
+    ev = _trace_events(trace, F.col("event_class") == 116,
+                       ["text_data", "nt_user_name", "login_name", "application_name", "start_time"])
     full, short = admin_command_forms()
     ev = ev.withColumn("_full", full).withColumn("_short", F.rtrim(short)).withColumn(
         "_user", F.when(F.coalesce(F.col("nt_user_name"), F.lit("")) != "", F.col("nt_user_name"))
@@ -618,8 +626,9 @@ AGENT_JOB_STEP = r"^SQLAgent - TSQL JobStep \(Job (0x[0-9A-Fa-f]+) .*Step (\d+)\
 def job_audit(trace: DataFrame) -> DataFrame:
     """Agent job steps that shrink files (79) and jobs starting at the same moment (123), from
     the events agent job steps leave in the trace."""
-    ev = _trace_events(trace).withColumn("_job", F.regexp_extract(F.coalesce("application_name", F.lit("")),
-                                                                    AGENT_JOB_STEP, 1))
+    ev = _trace_events(trace, F.col("application_name").startswith("SQLAgent - TSQL JobStep"),
+                       ["application_name", "event_class", "text_data", "start_time"]) \
+        .withColumn("_job", F.regexp_extract("application_name", AGENT_JOB_STEP, 1))
     jobs = ev.where(F.col("_job") != "")
     full, _ = admin_command_forms()
     shrink = jobs.where((F.col("event_class") == 116) & (full.contains("SHRINKDATABASE") | full.contains("SHRINKFILE")))

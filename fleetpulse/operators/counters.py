@@ -42,8 +42,8 @@ def select_counters(counters: DataFrame, watchlist: DataFrame | None = None) ->
     instance matches only a null watched instance. Matching is trimmed and case-blind."""
     rows = trim_names(counters).dropDuplicates()
     if watchlist is None:
-        watchlist = lookups.watchlist_df(counters.sparkSession)
-    wl = F.broadcast(watchlist.select(
+        watchlist = F.broadcast(lookups.watchlist_df(counters.sparkSession))
+    wl = (watchlist.select(
         F.lower(F.rtrim("object_name")).alias("_wo"), F.lower(F.rtrim("counter_name")).alias("_wc"),
         F.lower(F.rtrim("instance_name")).alias("_wi")))
     keyed = rows.withColumn("_ro", F.lower(F.rtrim(object_suffix("object_name")))) \
@@ -179,29 +179,29 @@ def counter_findings(counters: DataFrame) -> DataFrame:
 # Memory report and log usage
 # ----------------------------------------------------------------------------------------------
 
-# Memory counters of the report: (counter name, report label, divisor of the landed value).
+# Memory counters of the report: (object, counter name, report label, instance, divisor of the landed value).
 # KB counters are shown in GB (/ 1048576) or MB (/ 1024); page counts are 8 KB pages shown in MB.
 MEMORY_REPORT_COUNTERS = [
-    ("Total Server Memory (KB)", "Total Server Memory (GB)", None, 1048576.0),
-    ("Target Server Memory (KB)", "Target Server Memory (GB)", None, 1048576.0),
-    ("Connection Memory (KB)", "Connection Memory (MB)", None, 1024.0),
-    ("Lock Memory (KB)", "Lock Memory (MB)", None, 1024.0),
-    ("SQL Cache Memory (KB)", "SQL Cache Memory (MB)", None, 1024.0),
-    ("Optimizer Memory (KB)", "Optimizer Memory (MB)", None, 1024.0),
-    ("Granted Workspace Memory (KB)", "Granted Workspace Memory (MB)", None, 1024.0),
-    ("Cursor memory usage", "Cursor memory usage (MB)", "_Total", 1024.0),
-    ("Total pages", "Total pages Size (MB)", None, 128.0),
-    ("Database pages", "Database pages (MB)", None, 128.0),
-    ("Free pages", "Free pages (MB)", None, 128.0),
-    ("Reserved pages", "Reserved pages (MB)", None, 128.0),
-    ("Stolen pages", "Stolen pages (MB)", None, 128.0),
-    ("Cache Pages", "Cache Pages (MB)", "_Total", 128.0),
-    ("Page life expectancy", "Page Life Expectancy", None, 1.0),
-    ("Free list stalls/sec", "Free list stalls/sec", None, 1.0),
-    ("Checkpoint pages/sec", "Checkpoint pages/sec", None, 1.0),
-    ("Lazy writes/sec", "Lazy writes/sec", None, 1.0),
-    ("Memory Grants Pending", "Memory Grants Pending", None, 1.0),
-    ("Memory Grants Outstanding", "Memory Grants Outstanding", None, 1.0),
+    ("Memory Manager", "Total Server Memory (KB)", "Total Server Memory (GB)", None, 1048576.0),
+    ("Memory Manager", "Target Server Memory (KB)", "Target Server Memory (GB)", None, 1048576.0),
+    ("Memory Manager", "Connection Memory (KB)", "Connection Memory (MB)", None, 1024.0),
+    ("Memory Manager", "Lock Memory (KB)", "Lock Memory (MB)", None, 1024.0),
+    ("Memory Manager", "SQL Cache Memory (KB)", "SQL Cache Memory (MB)", None, 1024.0),
+    ("Memory Manager", "Optimizer Memory (KB)", "Optimizer Memory (MB)", None, 1024.0),
+    ("Memory Manager", "Granted Workspace Memory (KB)", "Granted Workspace Memory (MB)", None, 1024.0),
+    ("Cursor Manager by Type", "Cursor memory usage", "Cursor memory usage (MB)", "_Total", 1024.0),
+    ("Buffer Manager", "Total pages", "Total pages Size (MB)", None, 128.0),
+    ("Buffer Manager", "Database pages", "Database pages (MB)", None, 128.0),
+    ("Buffer Manager", "Free pages", "Free pages (MB)", None, 128.0),
+    ("Buffer Manager", "Reserved pages", "Reserved pages (MB)", None, 128.0),
+    ("Buffer Manager", "Stolen pages", "Stolen pages (MB)", None, 128.0),
+    ("Plan Cache", "Cache Pages", "Cache Pages (MB)", "_Total", 128.0),
+    ("Buffer Manager", "Page life expectancy", "Page Life Expectancy", None, 1.0),
+    ("Buffer Manager", "Free list stalls/sec", "Free list stalls/sec", None, 1.0),
+    ("Buffer Manager", "Checkpoint pages/sec", "Checkpoint pages/sec", None, 1.0),
+    ("Buffer Manager", "Lazy writes/sec", "Lazy writes/sec", None, 1.0),
+    ("Memory Manager", "Memory Grants Pending", "Memory Grants Pending", None, 1.0),
+    ("Memory Manager", "Memory Grants Outstanding", "Memory Grants Outstanding", None, 1.0),
 ]
 
 
@@ -210,11 +210,11 @@ def memory_report(counters: DataFrame, snapshots: DataFrame, configs: DataFrame)
     settings and the buffer cache hit ratio. A counter that did not land gives no row."""
     spark = counters.sparkSession
     spec = F.broadcast(spark.createDataFrame(
-        [(c.lower(), label, inst, div) for c, label, inst, div in MEMORY_REPORT_COUNTERS],
-        "_c string, name string, _inst string, _div double"))
+        [(o.lower(), c.lower(), label, inst, div) for o, c, label, inst, div in MEMORY_REPORT_COUNTERS],
+        "_o string, _c string, name string, _inst string, _div double"))
     rows = trim_names(counters).dropDuplicates()
-    rows = rows.withColumn("_c", F.lower("counter_name"))
-    picked = rows.join(spec, "_c").where(F.col("_inst").isNull() | (F.col("instance_name") == F.col("_inst")))
+    rows = rows.withColumn("_c", F.lower("counter_name")).withColumn("_o", F.lower(F.rtrim(object_suffix("object_name"))))
+    picked = rows.join(spec, ["_o", "_c"]).where(F.col("_inst").isNull() | (F.col("instance_name") == F.col("_inst")))
     counter_rows = picked.groupBy("server_name", "check_date", "name").agg(
         (F.sum("cntr_value") / F.first("_div")).alias("value"))
     hit = rows.where(F.lower(object_suffix("object_name")) == "buffer manager").groupBy("server_name", "check_date").agg(
@@ -244,13 +244,13 @@ def log_usage(counters: DataFrame, vlfs: DataFrame) -> DataFrame:
     largest log file (each count the maximum over its log files, taken independently)."""
     rows = trim_names(counters).where(F.lower(F.col("object_name")).endswith(":databases")).dropDuplicates()
     rows = rows.where(F.lower("instance_name") != "_total")
-    logs = rows.groupBy("server_name", "check_date", F.lower("instance_name").alias("_db")).agg(
+    logs = rows.groupBy("server_name", "check_date", F.lower(F.trim("instance_name")).alias("_db")).agg(
         F.max(F.when(F.col("counter_name") == "Log File(s) Size (KB)", F.col("cntr_value"))).alias("size_kb"),
         F.max(F.when(F.col("counter_name") == "Log File(s) Used Size (KB)", F.col("cntr_value"))).alias("used_kb"))
     logs = logs.where(F.col("size_kb") > 0)
     v = vlfs.groupBy("server_name", "check_date", "database_name").agg(
         F.max("total_vlfs").alias("total_vlfs"), F.max("free_vlfs").alias("free_vlfs"),
-        F.max("used_vlfs").alias("used_vlfs")).withColumn("_db", F.lower("database_name"))
+        F.max("used_vlfs").alias("used_vlfs")).withColumn("_db", F.lower(F.trim("database_name")))
     j = logs.join(v, ["server_name", "check_date", "_db"])
     size_mb = F.round(F.col("size_kb").cast("decimal(38,6)") / 1024, 2).cast("decimal(18,2)")
     used_mb = F.round(F.col("used_kb").cast("decimal(38,6)") / 1024, 2).cast("decimal(18,2)")

@@ -40,12 +40,11 @@ def ignorable_expr(wait_type: Column | str = "wait_type") -> Column:
 def with_category(df: DataFrame, categories: DataFrame | None = None) -> DataFrame:
     """Add wait_category and is_ignorable.
 
-    `categories` (wait_type, wait_category, is_ignorable) replaces the built-in rules; it is a
-    lookup of a few hundred rows, so it is broadcast.
+    `categories` (wait_type, wait_category, is_ignorable) replaces the built-in rules.
     """
     if categories is None:
         return df.withColumn("wait_category", wait_category_expr()).withColumn("is_ignorable", ignorable_expr())
-    cats = F.broadcast(categories.select("wait_type", "wait_category", "is_ignorable"))
+    cats = categories.select("wait_type", "wait_category", "is_ignorable")
     return (df.join(cats, "wait_type", "left")
             .withColumn("wait_category", F.coalesce("wait_category", F.lit("Other")))
             .withColumn("is_ignorable", F.coalesce("is_ignorable", F.lit(False))))

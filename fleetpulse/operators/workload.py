@@ -114,12 +114,22 @@ def top_queries(qs: DataFrame, metric: str | None = None, n: int = 20) -> DataFr
 
 
 def statement_text_expr(batch: Column, start: Column, end: Column) -> Column:
-    """The statement cut from its batch by UTF-16 byte offsets, on the encoded bytes themselves."""
+    """The statement cut from its batch by UTF-16 byte offsets, on the encoded bytes themselves.
+
+    An offset inside a character of two code units leaves half of it, which is replaced by U+FFFD.
+    """
     encoded = F.encode(batch, "UTF-16LE")
     begin = idiv(start, F.lit(2)) * 2 + 1
     length = F.when(end == -1, F.length(encoded)).otherwise((idiv(end - start, F.lit(2)) + 1) * 2)
     length = F.greatest(length, F.lit(0))
-    return F.when(batch.isNotNull(), F.decode(F.substring(encoded, begin, length), "UTF-16LE"))
+    cut = F.substring(encoded, begin, length)
+    size = F.length(cut)
+    replaced = F.unhex(F.lit("FDFF"))
+    broken_start = F.hex(F.substring(cut, F.lit(2), F.lit(1))).between("DC", "DF")
+    cut = F.when(broken_start, F.concat(replaced, F.substring(cut, F.lit(3), size))).otherwise(cut)
+    broken_end = F.hex(F.substring(cut, size, F.lit(1))).between("D8", "DB")
+    cut = F.when(broken_end, F.concat(F.substring(cut, F.lit(1), size - 2), replaced)).otherwise(cut)
+    return F.when(batch.isNotNull(), F.decode(cut, "UTF-16LE"))
 
 
 def statement_text(qs: DataFrame, exclude: str | None = None) -> DataFrame:

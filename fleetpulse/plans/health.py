@@ -60,7 +60,7 @@ def shared_latest(t: Telemetry) -> dict[str, DataFrame]:
     return {name: latest_capture(t[name]).checkpoint() for name in SHARED_LATEST_TABLES}
 
 
-def audit_findings(t: Telemetry, objects: bool = True, plan_cache: bool = False, server_info: bool = False,
+def audit_findings(t: Telemetry, plan_cache: bool = False, server_info: bool = False,
                    share_latest: bool = True) -> DataFrame:
     """Every audit rule family over each server's latest captures.
 
@@ -91,8 +91,6 @@ def audit_findings(t: Telemetry, objects: bool = True, plan_cache: bool = False,
         A.job_audit(t.trace_events),
         A.transaction_audit(t.counter_samples, snaps, t.active_requests),
     ]
-    if objects:
-        parts += [A.index_audit(dbs), A.object_audit(dbs)]
     if plan_cache:
         parts += [Q.plan_pattern_findings(t.query_stat_samples, t.database_states),
                   Q.plan_cache_audit(t.query_stat_samples, cfgs)]
@@ -101,11 +99,11 @@ def audit_findings(t: Telemetry, objects: bool = True, plan_cache: bool = False,
     return with_suite(union_findings(parts), "audit")
 
 
-def audit_health_check(t: Telemetry, objects: bool = True, plan_cache: bool = True, server_info: bool = True,
+def audit_health_check(t: Telemetry, plan_cache: bool = True, server_info: bool = True,
                        skips: DataFrame | None = None, lo: int | None = None, hi: int | None = None,
                        summary: bool = False) -> DataFrame:
     """The whole audit: rule families, suppression, priority band, optional summary, report order."""
-    f = audit_findings(t, objects, plan_cache, server_info)
+    f = audit_findings(t, plan_cache, server_info)
     f = R.suppress_findings(f, skips, t.server_snapshots)
     f = R.filter_findings(f, lo, hi)
     if summary:

@@ -372,22 +372,6 @@ def transaction_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.transaction_audit(t.counter_samples, t.server_snapshots, t.active_requests)
 
 
-def alert_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.alert_coverage(_t(spark, base_dir).server_snapshots)
-
-
-def index_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.index_audit(_t(spark, base_dir).database_states)
-
-
-def object_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.object_audit(_t(spark, base_dir).database_states)
-
-
-def maintenance_plan_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.maintenance_plan_audit(_t(spark, base_dir).server_snapshots)
-
-
 # ------------------------------------------------------------------ findings
 def core_audit_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.core_audit_findings(_t(spark, base_dir))

@@ -42,6 +42,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def _committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
@@ -267,10 +272,11 @@ def findings_history_append(spark: SparkSession, root: str, findings: DataFrame,
 
     A run writes a new version holding only the days it touches, so its cost follows the run,
     not the length of the history; a day becomes visible in its new form once Spark commits the
-    version. The touched days are a short list (the days of one run's captures).
+    version. The touched days are a short list (the days of one run's captures). The findings are computed once and
+    checkpointed, as the list of days, the comparison with held findings and the write all read them.
     """
     incoming = (findings.select(*SUITED_FINDING_SCHEMA.fieldNames()).dropDuplicates()
-                .withColumn("check_day", F.to_date("check_date")))
+                .withColumn("check_day", F.to_date("check_date")).checkpoint())
     days = sorted(r.check_day for r in incoming.select("check_day").distinct().collect())
     if days:
         touched = read_day_versioned(spark, root, FINDINGS_HISTORY_SCHEMA).where(F.col("check_day").isin(days))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..sources.history import path_exists
+from ..sources.history import is_folder, path_exists
 from ..sources.schemas import SCHEMAS
 
 NS_PER_S = 1_000_000_000
@@ -185,8 +185,12 @@ def delta_stream(spark: SparkSession, base_dir: str, kind: str, heartbeat_dir: s
     """The streaming DataFrame of one kind of delta (not yet started)."""
     k = KINDS[kind]
     schema = SCHEMAS[k.table]
-    rows = (spark.readStream.schema(schema).option("pathGlobFilter", f"{k.table}.parquet").parquet(base_dir)
-            .where(F.col("landed_at") <= F.col("check_date") + F.make_interval(hours=F.lit(delay_hours))))
+    landed = spark.readStream.schema(schema)
+    if is_folder(spark, f"{base_dir}/{k.table}.parquet"):
+        rows = landed.parquet(f"{base_dir}/{k.table}.parquet")
+    else:  # a stream can't be given a single file: take it from its folder by name
+        rows = landed.option("pathGlobFilter", f"{k.table}.parquet").parquet(base_dir)
+    rows = rows.where(F.col("landed_at") <= F.col("check_date") + F.make_interval(hours=F.lit(delay_hours)))
     # Each heartbeat is its own folder; the glob is listed again at every trigger.
     beats = spark.readStream.schema(schema).parquet(f"{heartbeat_dir}/*")
     events = rows.unionByName(beats).withWatermark("check_date", f"{delay_hours} hours")

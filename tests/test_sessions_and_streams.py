@@ -92,6 +92,17 @@ def test_stream_deltas_equal_batch_over_on_time_rows(spark, data_root, kind):
     assert again.count() == len(rows)
 
 
+def test_stream_reads_a_table_of_many_files(spark, data_root):
+    base, scratch = sf_dir(data_root, "sf0.001"), tempfile.mkdtemp(prefix="fleetpulse-stream-files-")
+    landed = Telemetry(spark, base).wait_samples
+    landed.repartition(3).write.parquet(f"{scratch}/landed/wait_samples.parquet")
+    streamed = SD.run_delta_stream(spark, f"{scratch}/landed", "wait", f"{scratch}/deltas")
+    on_time = landed.where(F.col("landed_at") <= F.col("check_date") + F.expr("INTERVAL 2 HOURS"))
+    rows = [tuple(r) for r in streamed.collect()]
+    assert len(rows) > 0
+    assert_same_rows(rows, [tuple(r) for r in W.wait_deltas(on_time).select(*streamed.columns).collect()])
+
+
 def test_stream_findings_equal_batch_rules(spark, data_root):
     from fleetpulse.streaming import findings as SF
 
