@@ -73,7 +73,7 @@ def distinct_terms(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]
         owner, term = owner[order] + first, term[order]
         new = np.ones(len(owner), bool)
         new[1:] = (owner[1:] != owner[:-1]) | (term[1:] != term[:-1])
-        yield owner[new], term[new]
+        yield owner[new].astype(np.int32), term[new]
 
 
 @dataclass(frozen=True)
@@ -109,7 +109,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, rate: float = 10.0, smoothing: fl
         np.add.at(seen, term >> np.uint64(40), 1)
     frequent = [(owner[kept], term[kept]) for owner, term in distinct_terms(texts)
                 if len(kept := np.flatnonzero(seen[term >> np.uint64(40)] >= least_texts))]
-    owner = np.concatenate([np.zeros(0, np.int64), *(o for o, _ in frequent)])
+    owner = np.concatenate([np.zeros(0, np.int32), *(o for o, _ in frequent)])
     term = np.concatenate([np.zeros(0, np.uint64), *(t for _, t in frequent)])
     names, count = np.unique(term, return_counts=True)
     names = names[count >= least_texts]
