@@ -33,6 +33,24 @@ def to_findings(df: DataFrame, check_id, priority, group, title, *, database=Non
     )
 
 
+def rule_findings(df: DataFrame, rules: list[tuple]) -> DataFrame:
+    """The findings of many rules from one pass over df.
+
+    A rule is (condition, check id, priority, group, title, options): a finding for each row on which the condition holds.
+    The options are those of `to_findings`. All rules of a row are evaluated together, so their input is computed once.
+    """
+    kinds = {"database": "string", "subject": "string", "details": "string", "details_int": "long"}
+    hits = []
+    for condition, check_id, priority, group, title, options in rules:
+        values = {"check_id": _lit_or_col(check_id, "int"), "priority": _lit_or_col(priority, "int"),
+                  "group": _lit_or_col(group, "string"), "title": _lit_or_col(title, "string"),
+                  **{k: _lit_or_col(options.get(k), kind) for k, kind in kinds.items()}}
+        hits.append(F.when(condition, F.struct(*[v.alias(k) for k, v in values.items()])))
+    hit = df.select("server_name", "check_date", F.explode(F.array_compact(F.array(*hits))).alias("_hit"))
+    return to_findings(hit, F.col("_hit.check_id"), F.col("_hit.priority"), F.col("_hit.group"), F.col("_hit.title"),
+                       **{k: F.col(f"_hit.{k}") for k in kinds})
+
+
 def empty_findings(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], FINDING_SCHEMA)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import lookups
 from ..functions.core import drive_of, idiv, minutes_crossed
-from ..functions.findings import text, to_findings, union_findings
+from ..functions.findings import rule_findings, text, to_findings, union_findings
 from .pairs import earliest_extract, latest_capture
 from .waits import significant_waits, wait_observation_period
 
@@ -610,14 +610,14 @@ def admin_command_findings(trace: DataFrame) -> DataFrame:
         (209, 50, "Pages were written directly", F.col("_short") == "DBCC WRITEPAGE"),
         (210, 10, "Files were shrunk", F.col("_short").startswith("DBCC SHRINK")),
     ]
-    parts = [f203]
-    for cid, prio, title, cond in per_user_rules:
-        g = ev.where(cond).groupBy("server_name", "check_date", "_user").agg(
-            F.count(F.lit(1)).alias("_n"), F.max("start_time").alias("_last"))
-        parts.append(to_findings(g, cid, prio, "Administrative Commands", title, subject=F.col("_user"),
-                                 details_int=F.col("_n"),
-                                 details=text(F.col("_n"), " time(s), last at ", F.col("_last"))))
-    return union_findings(parts)
+    counted = [F.struct(F.count(F.when(cond, 1)).alias("n"), F.max(F.when(cond, F.col("start_time"))).alias("last")).alias(f"_{cid}")
+               for cid, _, _, cond in per_user_rules]
+    users = ev.groupBy("server_name", "check_date", "_user").agg(*counted)
+    return union_findings([f203, rule_findings(users, [
+        (F.col(f"_{cid}.n") > 0, cid, prio, "Administrative Commands", title,
+         dict(subject=F.col("_user"), details_int=F.col(f"_{cid}.n"),
+              details=text(F.col(f"_{cid}.n"), " time(s), last at ", F.col(f"_{cid}.last"))))
+        for cid, prio, title, _ in per_user_rules])])
 
 
 AGENT_JOB_STEP = r"^SQLAgent - TSQL JobStep \(Job (0x[0-9A-Fa-f]+) .*Step (\d+)\)"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import lookups
 from ..functions.core import idiv, ratio
-from ..functions.findings import text, to_findings, union_findings
+from ..functions.findings import rule_findings, text, to_findings, union_findings
 from .pairs import dedup_for_pairing, pair_captures
 
 SERIES = ["object_name", "counter_name", "instance_name"]
@@ -127,14 +127,16 @@ def counter_findings(counters: DataFrame) -> DataFrame:
     p = _counter_pairs(counters, null_instances_pair=True).where(F.col("secs") > 0)
     p = p.withColumn("delta", F.col("cntr_value") - F.col("prev_cntr_value"))
     cap = ["server_name", "check_date", "secs"]
-    log_growth = p.where(_is("Databases", "Log Growths") & (F.col("instance_name") != "_Total") & (F.col("delta") > 0))
-    log_shrink = p.where(_is("Databases", "Log Shrinks") & (F.col("instance_name") != "_Total") & (F.col("delta") > 0))
-    f13 = to_findings(log_growth, 13, 1, "Maintenance", "Transaction log grew during the sample",
-                      database=F.col("instance_name"), details_int=F.col("delta"),
-                      details=text("The log grew ", F.col("delta"), " time(s) in ", F.col("secs"), " s"))
-    f14 = to_findings(log_shrink, 14, 1, "Maintenance", "Transaction log shrank during the sample",
-                      database=F.col("instance_name"), details_int=F.col("delta"),
-                      details=text("The log shrank ", F.col("delta"), " time(s) in ", F.col("secs"), " s"))
+    logs = p.where((F.lower(object_suffix("object_name")) == "databases") & (F.col("instance_name") != "_Total")
+                   & (F.col("delta") > 0))
+    of_logs = rule_findings(logs, [
+        (_is("Databases", "Log Growths"), 13, 1, "Maintenance", "Transaction log grew during the sample",
+         dict(database=F.col("instance_name"), details_int=F.col("delta"),
+              details=text("The log grew ", F.col("delta"), " time(s) in ", F.col("secs"), " s"))),
+        (_is("Databases", "Log Shrinks"), 14, 1, "Maintenance", "Transaction log shrank during the sample",
+         dict(database=F.col("instance_name"), details_int=F.col("delta"),
+              details=text("The log shrank ", F.col("delta"), " time(s) in ", F.col("secs"), " s"))),
+    ])
 
     def total(obj, counter, alias):
         return F.sum(F.when(_is(obj, counter), F.col("delta"))).alias(alias)
@@ -152,27 +154,32 @@ def counter_findings(counters: DataFrame) -> DataFrame:
         F.max(F.when(_is("Workload Group Stats", "Suboptimal plans/sec"), F.col("delta"))).alias("suboptimal_max"),
     )
     secs = F.col("secs")
-    f15 = to_findings(agg.where((F.col("batches") > secs * 1000) & (F.col("compiles") * 10 > F.col("batches"))),
-                      15, 50, "Server Performance", "Compilations are a large share of batches",
-                      details_int=idiv("compiles", "secs"),
-                      details=text(F.col("compiles"), " compilations for ", F.col("batches"), " batches"))
-    f16 = to_findings(agg.where((F.col("batches") > secs * 1000) & (F.col("recompiles") * 10 > F.col("batches"))),
-                      16, 50, "Server Performance", "Recompilations are a large share of batches",
-                      details_int=idiv("recompiles", "secs"),
-                      details=text(F.col("recompiles"), " recompilations for ", F.col("batches"), " batches"))
-    f29 = to_findings(agg.where(F.col("forwarded") > F.greatest(F.lit(100), secs * 100)),
-                      29, 40, "Table Problems", "Forwarded records are being fetched",
-                      details_int=F.col("forwarded"), details=text(F.col("forwarded"), " forwarded fetches"))
-    f31 = to_findings(agg.where(F.col("gc_rows") > F.greatest(F.lit(100), secs * 100)),
-                      31, 50, "In-Memory OLTP", "Garbage collection of in-memory rows is busy",
-                      details_int=F.col("gc_rows"), details=text(F.col("gc_rows"), " rows processed"))
-    f32 = to_findings(agg.where(F.col("aborts") > F.greatest(F.lit(100), secs * 10)),
-                      32, 100, "In-Memory OLTP", "In-memory transactions are aborting",
-                      details_int=F.col("aborts"), details=text(F.col("aborts"), " aborted transactions"))
-    f33 = to_findings(agg.where((F.col("suboptimal") > secs * 10) & (F.col("suboptimal_max") > 100)),
-                      33, 100, "Query Problems", "Plans are compiled as suboptimal",
-                      details_int=F.col("suboptimal"), details=text(F.col("suboptimal"), " suboptimal plans"))
-    return union_findings([f13, f14, f15, f16, f29, f31, f32, f33])
+    return union_findings([of_logs, rule_findings(agg, [
+        ((F.col("batches") > secs * 1000) & (F.col("compiles") * 10 > F.col("batches")),
+         15, 50, "Server Performance", "Compilations are a large share of batches",
+         dict(details_int=idiv("compiles", "secs"),
+              details=text(F.col("compiles"), " compilations for ", F.col("batches"), " batches"))),
+        ((F.col("batches") > secs * 1000) & (F.col("recompiles") * 10 > F.col("batches")),
+         16, 50, "Server Performance", "Recompilations are a large share of batches",
+         dict(details_int=idiv("recompiles", "secs"),
+              details=text(F.col("recompiles"), " recompilations for ", F.col("batches"), " batches"))),
+        (F.col("forwarded") > F.greatest(F.lit(100), secs * 100),
+         29, 40, "Table Problems", "Forwarded records are being fetched",
+         dict(details_int=F.col("forwarded"),
+              details=text(F.col("forwarded"), " forwarded fetches"))),
+        (F.col("gc_rows") > F.greatest(F.lit(100), secs * 100),
+         31, 50, "In-Memory OLTP", "Garbage collection of in-memory rows is busy",
+         dict(details_int=F.col("gc_rows"),
+              details=text(F.col("gc_rows"), " rows processed"))),
+        (F.col("aborts") > F.greatest(F.lit(100), secs * 10),
+         32, 100, "In-Memory OLTP", "In-memory transactions are aborting",
+         dict(details_int=F.col("aborts"),
+              details=text(F.col("aborts"), " aborted transactions"))),
+        ((F.col("suboptimal") > secs * 10) & (F.col("suboptimal_max") > 100),
+         33, 100, "Query Problems", "Plans are compiled as suboptimal",
+         dict(details_int=F.col("suboptimal"),
+              details=text(F.col("suboptimal"), " suboptimal plans"))),
+    ])])
 
 
 # ----------------------------------------------------------------------------------------------

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.core import idiv, seconds_crossed
-from ..functions.findings import text, to_findings, union_findings
+from ..functions.findings import rule_findings, text, to_findings, union_findings
 from .counters import _counter_pairs, object_suffix, trim_names
 from .pairs import latest_capture
 from .waits import sample_pairs, with_category
@@ -18,9 +18,10 @@ def _counter_value(obj: str, counter: str):
 
 
 def memory_pressure(counters: DataFrame, configs: DataFrame, snapshots: DataFrame, requests: DataFrame,
-                    free_floor_kb: int = 20480000000) -> DataFrame:
+                    query_stats: DataFrame | None = None, free_floor_kb: int = 20480000000) -> DataFrame:
     """Page life (10), large free memory (34), target far below the cap (35), queued memory
-    grants (39) and the memory-grant report (40), per capture."""
+    grants (39) and the memory-grant report (40), per capture; and, per capture of the query statistics, a plan cache
+    whose oldest statement is under 15 minutes old (7)."""
     c = trim_names(counters).dropDuplicates()
     per = c.groupBy("server_name", "check_date").agg(
         _counter_value("Buffer Manager", "Page life expectancy").alias("_ple"),
@@ -34,17 +35,22 @@ def memory_pressure(counters: DataFrame, configs: DataFrame, snapshots: DataFram
         F.lower(F.trim("name")) == "max server memory (mb)").groupBy("server_name").agg(
         F.max("value_in_use").alias("_max_mb"))
     j = per.join(snaps, ["server_name", "check_date"], "left").join(maxmem, "server_name", "left")
-    f10 = to_findings(j.where(F.col("_ple") < 300), 10, 50, "Server Performance", "Low page life expectancy",
-                      details_int=F.col("_ple"), details=text("Pages stay in memory ", F.col("_ple"), " s"))
-    f34 = to_findings(j.where((F.col("_free_kb") > free_floor_kb) & (F.col("_free_kb") * 10 >= F.col("_total_kb") * 3)
-                              & ~F.coalesce(F.col("edition"), F.lit("")).contains("Standard")),
-                      34, 50, "Server Performance", "Much memory is free", details_int=F.col("_free_kb"),
-                      details=text(F.col("_free_kb"), " KB free of ", F.col("_total_kb"), " KB"))
-    f35 = to_findings(j.where((F.col("_max_mb") * 2 >= F.col("_target_kb") / 1024 * 3) & (F.col("_max_mb") < 2147483647)
-                              & (F.col("_target_kb") * 10 < F.col("available_physical_memory_kb") * 8)),
-                      35, 10, "Server Performance", "Target memory far below the configured maximum",
-                      details_int=idiv("_target_kb", F.lit(1024)),
-                      details=text("Target ", idiv("_target_kb", F.lit(1024)), " MB, maximum ", F.col("_max_mb"), " MB"))
+    of_memory = rule_findings(j, [
+        (F.col("_ple") < 300,
+         10, 50, "Server Performance", "Low page life expectancy",
+         dict(details_int=F.col("_ple"),
+              details=text("Pages stay in memory ", F.col("_ple"), " s"))),
+        ((F.col("_free_kb") > free_floor_kb) & (F.col("_free_kb") * 10 >= F.col("_total_kb") * 3)
+         & ~F.coalesce(F.col("edition"), F.lit("")).contains("Standard"),
+         34, 50, "Server Performance", "Much memory is free",
+         dict(details_int=F.col("_free_kb"),
+              details=text(F.col("_free_kb"), " KB free of ", F.col("_total_kb"), " KB"))),
+        ((F.col("_max_mb") * 2 >= F.col("_target_kb") / 1024 * 3) & (F.col("_max_mb") < 2147483647)
+         & (F.col("_target_kb") * 10 < F.col("available_physical_memory_kb") * 8),
+         35, 10, "Server Performance", "Target memory far below the configured maximum",
+         dict(details_int=idiv("_target_kb", F.lit(1024)),
+              details=text("Target ", idiv("_target_kb", F.lit(1024)), " MB, maximum ", F.col("_max_mb"), " MB"))),
+    ])
     r = requests.dropDuplicates()
     grants = r.groupBy("server_name", "check_date").agg(
         F.count(F.col("grant_queue_id")).alias("_queued"),
@@ -52,15 +58,26 @@ def memory_pressure(counters: DataFrame, configs: DataFrame, snapshots: DataFram
         F.sum(F.when(F.col("granted_memory_kb") > 0, F.col("granted_memory_kb"))).alias("_granted_kb"),
         F.min(F.when(F.col("granted_memory_kb") > 0, F.col("grant_request_time"))).alias("_oldest"))
     g = grants.join(per.select("server_name", "check_date", "_workspace_kb"), ["server_name", "check_date"], "left")
-    f39 = to_findings(g.where(F.col("_queued") > 0), 39, 50, "Server Performance", "Queries wait for memory grants",
-                      details_int=F.col("_queued"), details=text(F.col("_queued"), " requests queued for memory"))
     workspace = F.when(F.coalesce(F.col("_workspace_kb"), F.lit(0)) == 0, F.lit(1024)).otherwise(F.col("_workspace_kb"))
-    f40 = to_findings(g, 40, 251, "Server Info", "Memory grants", details_int=F.col("_granted"),
-                      details=text(F.col("_granted"), " grants, ", F.round(F.coalesce(F.col("_granted_kb"), F.lit(0))
-                                                                          / 1024.0, 1), " MB, ",
-                                   F.round(F.coalesce(F.col("_granted_kb"), F.lit(0)) * 100.0 / workspace, 1),
-                                   "% of workspace; oldest ", seconds_crossed("_oldest", "check_date"), " s"))
-    return union_findings([f10, f34, f35, f39, f40])
+    of_grants = rule_findings(g, [
+        (F.col("_queued") > 0,
+         39, 50, "Server Performance", "Queries wait for memory grants",
+         dict(details_int=F.col("_queued"),
+              details=text(F.col("_queued"), " requests queued for memory"))),
+        (F.lit(True),
+         40, 251, "Server Info", "Memory grants",
+         dict(details_int=F.col("_granted"),
+              details=text(F.col("_granted"), " grants, ",
+                           F.round(F.coalesce(F.col("_granted_kb"), F.lit(0)) / 1024.0, 1), " MB, ",
+                           F.round(F.coalesce(F.col("_granted_kb"), F.lit(0)) * 100.0 / workspace, 1), "% of workspace; oldest ", seconds_crossed("_oldest", "check_date"), " s"))),
+    ])
+    parts = [of_memory, of_grants]
+    if query_stats is not None:
+        oldest = query_stats.groupBy("server_name", "check_date").agg(F.min("creation_time").alias("_oldest"))
+        emptied = oldest.where(F.col("_oldest") > F.col("check_date") - F.expr("INTERVAL 15 MINUTES"))
+        parts.append(to_findings(emptied, 7, 50, "Query Problems", "Plan cache was recently emptied",
+                                 details=text("The oldest cached statement was compiled at ", F.col("_oldest"))))
+    return union_findings(parts)
 
 
 def server_vitals(counters: DataFrame, waits: DataFrame, snapshots: DataFrame, file_samples: DataFrame,

@@ -6,11 +6,13 @@ are differenced between adjacent query captures of the same server.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.core import idiv, minutes_crossed, ratio
-from ..functions.findings import text, to_findings, union_findings
+from ..functions.findings import rule_findings, text, to_findings, union_findings
 from .pairs import adjacent_captures, latest_capture
 
 STATEMENT = ["sql_handle", "plan_handle", "statement_start_offset"]
@@ -237,8 +239,10 @@ def database_names(database_states: DataFrame) -> DataFrame:
 def query_findings(qs: DataFrame, database_states: DataFrame | None = None, n: int = 10) -> DataFrame:
     """The most expensive statements of each sample, with their text and plan (check 17)."""
     scored = score_queries(qs, n)
-    texts = statement_text(qs)
     keys = ["server_name", "check_date", "sql_handle", "plan_handle", "statement_start_offset", "statement_end_offset"]
+    # Only the few scored statements are cut from their batches; the texts of all others stay in the scan.
+    qs = qs.join(scored.select(keys), keys, "left_semi")
+    texts = statement_text(qs)
     db = qs.dropDuplicates(keys).select(*keys, "database_id")
     j = scored.join(texts, keys).join(db, keys, "left").where(
         F.col("statement").isNotNull() & F.col("query_plan").isNotNull())
@@ -273,15 +277,12 @@ def plan_pattern_findings(qs: DataFrame, database_states: DataFrame | None = Non
         top = top.withColumn("database_name", F.lit(None).cast("string"))
     plan = F.lower("query_plan")
     subject = F.concat(F.lower(F.hex("sql_handle")), F.lit(":"), F.col("statement_start_offset").cast("string"))
-    out = []
+    rules = []
     for check, title, patterns in PLAN_PATTERNS:
-        cond = None
-        for p in patterns:
-            c = plan.contains(p.lower())
-            cond = c if cond is None else cond & c
-        out.append(to_findings(top.where(cond), check, 120, "Execution Plans", title, database=F.col("database_name"),
-                               subject=subject, details=text("Top by ", F.array_join("in_top", ", "))))
-    return union_findings(out)
+        holds = reduce(Column.__and__, [plan.contains(p.lower()) for p in patterns])
+        rules.append((holds, check, 120, "Execution Plans", title,
+                      dict(database=F.col("database_name"), subject=subject, details=text("Top by ", F.array_join("in_top", ", ")))))
+    return rule_findings(top, rules)
 
 
 def plan_cache_audit(qs: DataFrame, configs: DataFrame | None = None, min_plans: int = 50) -> DataFrame:

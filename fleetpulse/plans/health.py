@@ -117,7 +117,8 @@ def sampled_findings(t: Telemetry, expert: bool = False, latency_ms: int = 100)
     parts = [
         SS.maintenance_activity(t.active_requests, t.file_samples, t.backup_history, t.database_states),
         SS.session_problems(t.active_requests, t.server_snapshots, t.database_states),
-        SM.memory_pressure(t.counter_samples, t.config_values, t.server_snapshots, t.active_requests),
+        SM.memory_pressure(t.counter_samples, t.config_values, t.server_snapshots, t.active_requests,
+                           t.query_stat_samples),
         CPU.cpu_findings(t.cpu_ring_records, t.server_snapshots, t.wait_samples),
         wf,
         FL.slow_file_findings(t.file_samples, wf, latency_ms),

@@ -265,7 +265,8 @@ def maintenance_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def memory_pressure(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return SM.memory_pressure(t.counter_samples, t.config_values, t.server_snapshots, t.active_requests)
+    return SM.memory_pressure(t.counter_samples, t.config_values, t.server_snapshots, t.active_requests,
+                              t.query_stat_samples)
 
 
 def server_vitals(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -67,3 +67,17 @@ def test_log_usage_matches_padded_names(spark):
                                      "server_name string, check_date timestamp, database_name string, total_vlfs long, free_vlfs long, used_vlfs long")
     row = counters.log_usage(landed, segments).first()
     assert (float(row["log_size_mb"]), float(row["log_used_pct"]), row["total_vlfs"]) == (2.0, 50.0, 4)
+
+
+def test_recently_emptied_plan_cache_is_found_per_capture(spark, data_root):
+    from conftest import sf_dir
+
+    from fleetpulse.operators.sampled import memory_pressure
+    from fleetpulse.sources.telemetry import Telemetry
+
+    t = Telemetry(spark, sf_dir(data_root, "sf0.001"))
+    ages = [("old", 16), ("old", 1), ("edge", 15), ("new", 14), ("new", 2)]
+    cached = spark.createDataFrame([(s, AT, AT - dt.timedelta(minutes=m)) for s, m in ages],
+                                   "server_name string, check_date timestamp, creation_time timestamp")
+    found = memory_pressure(t.counter_samples, t.config_values, t.server_snapshots, t.active_requests, cached)
+    assert [tuple(r) for r in found.where("check_id = 7").select("server_name", "check_date", "priority").collect()] == [("new", AT, 50)]
