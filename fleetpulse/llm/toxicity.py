@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .tables import read_table
 
-SAMPLE_ROWS = 8000
+SAMPLE_ROWS = 4000
 SLICE_BYTES = 1_000_000
 STEM_BYTES = 4
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -147,7 +147,7 @@ def held_out():
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learns `labels.toxic` from at most `sample_rows` labelled documents, drawn by a hash of their id.
 
-    The bound keeps the one task that fits the model small: 8,000 texts hold hundreds of toxic ones, and the weights
+    The bound keeps the one task that fits the model small: 4,000 texts hold hundreds of toxic ones, and the weights
     stop changing well before. Without any labelled document the model has no weights and calls nothing toxic.
     """
     drawn = (labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
