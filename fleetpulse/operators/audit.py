@@ -540,11 +540,12 @@ def security_audit(database_states: DataFrame) -> DataFrame:
 def _trace_events(trace: DataFrame, wanted: Column, columns: list[str]) -> DataFrame:
     """Each wanted event once per (server, event_sequence), with `check_date` = the server's latest extract.
 
-    Rows and columns are picked before events of overlapping extracts are brought together, so the rest of the trace and
-    its texts never leave the scan. An event has the same values in every extract, so this keeps the same events.
+    An event's earliest extract decides whether it is wanted, so every event takes part in bringing overlapping extracts
+    together. Only the given columns of wanted rows do: the texts of all others never leave the scan.
     """
-    rows = trace.where(wanted).select("server_name", "event_sequence", "check_date", *columns)
-    ev = earliest_extract(rows, ["server_name", "event_sequence"]).drop("check_date")
+    rows = trace.select("server_name", "event_sequence", "check_date", F.coalesce(wanted, F.lit(False)).alias("_wanted"),
+                        *[F.when(wanted, F.col(c)).alias(c) for c in columns])
+    ev = earliest_extract(rows, ["server_name", "event_sequence"]).where("_wanted").drop("check_date", "_wanted")
     now = trace.groupBy("server_name").agg(F.max("check_date").alias("check_date"))
     return ev.join(now, "server_name")
 

@@ -15,7 +15,7 @@ from fleetpulse.sources.telemetry import Telemetry
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_shared_latest_captures_change_nothing(spark, data_root, sf):
     t = Telemetry(spark, sf_dir(data_root, sf))
-    alone = Counter(map(tuple, H.audit_findings(t, True, True, True, share_latest=False).collect()))
-    shared = Counter(map(tuple, H.audit_findings(t, True, True, True, share_latest=True).collect()))
+    alone = Counter(map(tuple, H.audit_findings(t, True, True, share_latest=False).collect()))
+    shared = Counter(map(tuple, H.audit_findings(t, True, True, share_latest=True).collect()))
     assert sum(alone.values()) > 0
     assert shared == alone
