@@ -124,8 +124,13 @@ def _is(obj_suffix: str, counter: str) -> Column:
 
 def counter_findings(counters: DataFrame) -> DataFrame:
     """Threshold rules on counter growth between a capture and the server's previous one."""
-    p = _counter_pairs(counters, null_instances_pair=True).where(F.col("secs") > 0)
-    p = p.withColumn("delta", F.col("cntr_value") - F.col("prev_cntr_value"))
+    p = _counter_pairs(counters, null_instances_pair=True)
+    return growth_findings(p.withColumn("delta", F.col("cntr_value") - F.col("prev_cntr_value")))
+
+
+def growth_findings(deltas: DataFrame) -> DataFrame:
+    """The threshold rules over counter deltas: `delta` in `secs` seconds for each counter of a capture."""
+    p = deltas.where(F.col("secs") > 0)
     cap = ["server_name", "check_date", "secs"]
     logs = p.where((F.lower(object_suffix("object_name")) == "databases") & (F.col("instance_name") != "_Total")
                    & (F.col("delta") > 0))

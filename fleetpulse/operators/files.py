@@ -211,7 +211,11 @@ def vlf_counts(log_segments: DataFrame) -> DataFrame:
 def slow_file_findings(file_samples: DataFrame, wait_findings: DataFrame, ms: int = 100, n: int = 10) -> DataFrame:
     """Slow data reads (check 11) and log writes (check 12), only where the same sample's
     dominant waits show the matching wait."""
-    p = file_pairs(file_samples)
+    return slow_delta_findings(file_pairs(file_samples), wait_findings, ms, n)
+
+
+def slow_delta_findings(p: DataFrame, wait_findings: DataFrame, ms: int = 100, n: int = 10) -> DataFrame:
+    """The slow-file rules over file deltas, one row per file and capture."""
     dominant = wait_findings.where(F.col("check_id") == 6).groupBy("server_name", "check_date").agg(
         F.max(F.col("subject").startswith("PAGEIOLATCH").cast("int")).alias("_io"),
         F.max(F.col("subject").startswith("WRITELOG").cast("int")).alias("_log"))

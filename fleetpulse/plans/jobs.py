@@ -492,7 +492,8 @@ def stream_wait_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_file_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
-    return SD.run_delta_stream(spark, base_dir, "file", HI.table_root(spark, "stream_file_deltas", base_dir))
+    deltas = SD.run_delta_stream(spark, base_dir, "file", HI.table_root(spark, "stream_file_deltas", base_dir))
+    return deltas.drop(*SD.KINDS["file"].carried)
 
 
 def stream_counter_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -501,7 +502,7 @@ def stream_counter_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     outputs = {}
-    for kind in ("wait", "counter"):
+    for kind in ("wait", "counter", "file"):
         root = HI.table_root(spark, f"stream_{kind}_deltas", base_dir)
         SD.run_delta_stream(spark, base_dir, kind, root)
         outputs[kind] = f"{root}/out"

@@ -3,9 +3,11 @@
 The landed table is read as a file stream with its declared schema. Rows that landed more than
 `delay` after their capture are late and dropped; the rest pass an event-time watermark of the
 same delay, so once the watermark passes a capture, every on-time row of it has arrived. State is
-kept per server by `applyInPandasWithState`: captures wait in state until complete, then pair with
-the server's previous complete capture (its baseline) and are emitted once. A baseline expires
-when the watermark is more than the pairing limit past it.
+kept by `applyInPandasWithState` per server and bucket of its series, so a large server spreads over
+many tasks: captures wait in state until complete, then pair with the server's previous complete
+capture (the baseline) and are emitted once. Every bucket is told of every capture of its server, so
+a series that a capture lacks is never paired across it. A baseline expires when the watermark is
+more than the pairing limit past it.
 
 Event time only moves with arriving rows. Collectors therefore also land heartbeat rows (a null
 server and a capture time) that say "landing is complete up to here"; they advance the watermark
@@ -21,8 +23,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..sources.history import is_folder, path_exists
@@ -38,9 +42,10 @@ class DeltaKind:
     values: list[str]
     output_schema: str
     row_filter: str | None = None
-    prepare: object = None
+    trimmed: bool = False
     emit: object = None
     columns: list[str] = field(default_factory=list)
+    carried: list[str] = field(default_factory=list)
 
 
 def _trunc_div(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -90,12 +95,6 @@ def _emit_counters(p: pd.DataFrame, secs: int) -> pd.DataFrame:
     return p.assign(delta=d, per_second=per_second)
 
 
-def _prepare_counters(pdf: pd.DataFrame) -> pd.DataFrame:
-    for c in ("object_name", "counter_name", "instance_name"):
-        pdf[c] = pdf[c].where(pdf[c].isna(), pdf[c].astype("string").str.rstrip(" "))
-    return pdf
-
-
 KINDS = {
     "wait": DeltaKind(
         "wait_samples", ["wait_type"], ["wait_time_ms", "signal_wait_time_ms", "waiting_tasks_count"],
@@ -108,23 +107,41 @@ KINDS = {
         ["num_of_reads", "io_stall_read_ms", "num_of_writes", "io_stall_write_ms"],
         "server_name string, check_date timestamp, previous_check_date timestamp, database_id bigint, file_id bigint, "
         "secs bigint, delta_reads bigint, delta_read_stall_ms bigint, avg_read_stall_ms bigint, delta_writes bigint, "
-        "delta_write_stall_ms bigint, avg_write_stall_ms bigint",
-        emit=_emit_files,
+        "delta_write_stall_ms bigint, avg_write_stall_ms bigint, type int, database_name string, physical_name string",
+        emit=_emit_files, carried=["type", "database_name", "physical_name"],
         columns=["secs", "delta_reads", "delta_read_stall_ms", "avg_read_stall_ms", "delta_writes",
                  "delta_write_stall_ms", "avg_write_stall_ms"]),
     "counter": DeltaKind(
         "counter_samples", ["object_name", "counter_name", "instance_name"], ["cntr_value"],
         "server_name string, check_date timestamp, previous_check_date timestamp, object_name string, "
         "counter_name string, instance_name string, delta bigint, per_second double",
-        prepare=_prepare_counters, emit=_emit_counters, columns=["delta", "per_second"]),
+        trimmed=True, emit=_emit_counters, columns=["delta", "per_second"]),
 }
 
 
+def _mark_captures(buckets: int):
+    """Adds, for every capture seen in a batch of rows, a row without a series to each bucket of its server."""
+    def mark(batches):
+        for batch in batches:
+            yield batch
+            seen = pa.Table.from_batches([batch.select(["server_name", "check_date"])]) \
+                .group_by(["server_name", "check_date"]).aggregate([]).combine_chunks()
+            marks = {"server_name": pa.array(seen["server_name"].to_pylist() * buckets, pa.string()),
+                     "check_date": pa.array(seen["check_date"].to_pylist() * buckets, batch.schema.field("check_date").type),
+                     "bucket": pa.array(np.repeat(np.arange(buckets, dtype=np.int32), len(seen)))}
+            rows = len(seen) * buckets
+            yield pa.RecordBatch.from_arrays(
+                [marks[f.name] if f.name in marks else pa.nulls(rows, f.type) for f in batch.schema], schema=batch.schema)
+
+    return mark
+
+
 def _make_step(kind: DeltaKind, max_minutes: int):
     # The closure is shipped to Python workers: capture plain values and functions only.
-    series, values = list(kind.series), list(kind.values)
-    prepare, emit = kind.prepare, kind.emit
-    out_cols = ["server_name", "check_date", "previous_check_date", *series, *kind.columns]
+    series, values, emit = list(kind.series), list(kind.values), kind.emit
+    whole = [f.name for f in SCHEMAS[kind.table] if f.name in series + values + kind.carried
+             and isinstance(f.dataType, (T.LongType, T.IntegerType))]
+    out_cols = ["server_name", "check_date", "previous_check_date", *series, *kind.columns, *kind.carried]
 
     def step(key, batches, state):
         server = key[0]
@@ -136,21 +153,16 @@ def _make_step(kind: DeltaKind, max_minutes: int):
             pending, baseline, base_time = pickle.loads(state.get[0])
         else:
             pending, baseline, base_time = None, None, None
-        frames = [b for b in batches if len(b)]
+        frames = [b.astype({c: "Int64" for c in whole}) for b in batches if len(b)]
         if frames:
-            new = pd.concat(frames, ignore_index=True).drop(columns=["landed_at"], errors="ignore")
-            new = new.astype({v: "Int64" for v in values})
-            if prepare is not None:
-                new = prepare(new)
-            pending = new if pending is None else pd.concat([pending, new], ignore_index=True)
-            pending = pending.drop_duplicates()
+            pending = pd.concat(frames if pending is None else [pending, *frames], ignore_index=True).drop_duplicates()
         watermark_ns = max(state.getCurrentWatermarkMs(), 0) * 1_000_000
         out = []
         if pending is not None and len(pending):
             times = pending["check_date"].astype("datetime64[ns]").astype("int64")
-            for t in sorted(times[times < watermark_ns].unique()):
-                cur = pending[times == t]
-                # Rows without a series key (a null counter instance) mark the capture but never pair.
+            complete = times < watermark_ns
+            for t, cur in pending[complete].groupby(times[complete]):
+                # Rows without a series key (marks, or a null counter instance) never pair.
                 keyed = cur.dropna(subset=series).drop_duplicates(subset=series)
                 if baseline is not None:
                     secs, minutes = _boundaries(int(t), int(base_time))
@@ -161,7 +173,7 @@ def _make_step(kind: DeltaKind, max_minutes: int):
                             p = p.assign(previous_check_date=pd.Timestamp(int(base_time)))
                             out.append(p[out_cols])
                 baseline, base_time = keyed, int(t)
-            pending = pending[times >= watermark_ns]
+            pending = pending[~complete]
         expired = base_time is not None and base_time + max_minutes * 60 * NS_PER_S < watermark_ns
         if (pending is None or not len(pending)) and (base_time is None or expired):
             state.remove()
@@ -181,11 +193,18 @@ def _make_step(kind: DeltaKind, max_minutes: int):
 
 
 def delta_stream(spark: SparkSession, base_dir: str, kind: str, heartbeat_dir: str, delay_hours: int = 2,
-                 max_minutes: int = 60) -> DataFrame:
-    """The streaming DataFrame of one kind of delta (not yet started)."""
+                 max_minutes: int = 60, buckets: int = 8, files_per_batch: int | None = None) -> DataFrame:
+    """The streaming DataFrame of one kind of delta (not yet started).
+
+    `files_per_batch` bounds what one micro-batch reads. It suits tables whose files land in order of their captures, as
+    collectors write them; a file that holds captures from before the watermark would count as late. Without it, a
+    micro-batch takes all that has landed since the last one.
+    """
     k = KINDS[kind]
     schema = SCHEMAS[k.table]
     landed = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        landed = landed.option("maxFilesPerTrigger", files_per_batch)
     if is_folder(spark, f"{base_dir}/{k.table}.parquet"):
         rows = landed.parquet(f"{base_dir}/{k.table}.parquet")
     else:  # a stream can't be given a single file: take it from its folder by name
@@ -193,16 +212,16 @@ def delta_stream(spark: SparkSession, base_dir: str, kind: str, heartbeat_dir: s
     rows = rows.where(F.col("landed_at") <= F.col("check_date") + F.make_interval(hours=F.lit(delay_hours)))
     # Each heartbeat is its own folder; the glob is listed again at every trigger.
     beats = spark.readStream.schema(schema).parquet(f"{heartbeat_dir}/*")
-    events = rows.unionByName(beats).withWatermark("check_date", f"{delay_hours} hours")
-    cols = ["server_name", "check_date", *k.series, *k.values]
-    # Catalyst pushes filters below the watermark into the scans, so a filter that dropped the
-    # heartbeats (null server) would stop them from moving event time. They are kept, and their
-    # group (the null server) emits nothing.
-    data = events
+    data = rows.unionByName(beats)
+    # A filter that dropped the heartbeats (null server) would stop them from moving event time.
+    # They are kept, and their group (the null server) emits nothing.
     if k.row_filter is not None:
         data = data.where(F.col("server_name").isNull() | F.expr(k.row_filter))
-    data = data.select(*cols)
-    return data.groupBy("server_name").applyInPandasWithState(
+    series = [F.rtrim(c).alias(c) if k.trimmed else F.col(c) for c in k.series]
+    data = data.select("server_name", "check_date", *series, *k.values, *k.carried) \
+        .withColumn("bucket", F.pmod(F.hash(*k.series), F.lit(buckets)))
+    marked = data.mapInArrow(_mark_captures(buckets), T.StructType([T.StructField(f.name, f.dataType) for f in data.schema]))
+    return marked.withWatermark("check_date", f"{delay_hours} hours").groupBy("server_name", "bucket").applyInPandasWithState(
         _make_step(k, max_minutes), k.output_schema, "state binary", "append", GroupStateTimeout.EventTimeTimeout)
 
 
@@ -218,14 +237,18 @@ def write_heartbeat(spark: SparkSession, heartbeat_dir: str, table: str, at: dt.
 
 
 def run_delta_stream(spark: SparkSession, base_dir: str, kind: str, root: str, delay_hours: int = 2,
-                     max_minutes: int = 60) -> DataFrame:
-    """Process everything landed under base_dir, close the replay with a heartbeat, and return
-    the deltas written so far. Re-running resumes from the checkpoint and writes nothing twice."""
+                     max_minutes: int = 60, files_per_batch: int | None = None, complete: bool = True) -> DataFrame:
+    """Process everything landed under base_dir and return the deltas written so far. Re-running resumes from the
+    checkpoint and writes nothing twice.
+
+    `complete` says that no more rows of the landed captures will come, so the last ones are paired at once. While a table
+    is still being landed, pass False: captures of the last `delay_hours` then wait for the next run.
+    """
     k = KINDS[kind]
     out, checkpoint, beats = f"{root}/out", f"{root}/checkpoint", f"{root}/heartbeats"
     if not path_exists(spark, beats):
         spark.createDataFrame([], SCHEMAS[k.table]).write.mode("errorifexists").parquet(f"{beats}/empty")
-    stream = delta_stream(spark, base_dir, kind, beats, delay_hours, max_minutes)
+    stream = delta_stream(spark, base_dir, kind, beats, delay_hours, max_minutes, files_per_batch=files_per_batch)
 
     def run():
         q = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
@@ -233,9 +256,10 @@ def run_delta_stream(spark: SparkSession, base_dir: str, kind: str, root: str, d
         q.awaitTermination()
 
     run()
-    last = spark.read.schema(SCHEMAS[k.table]).parquet(f"{base_dir}/{k.table}.parquet").agg(
-        F.max("check_date")).first()[0]
-    if last is not None:
-        write_heartbeat(spark, beats, k.table, last + dt.timedelta(hours=delay_hours, minutes=max_minutes + 1))
-        run()
+    if complete:
+        last = spark.read.schema(SCHEMAS[k.table]).parquet(f"{base_dir}/{k.table}.parquet").agg(
+            F.max("check_date")).first()[0]
+        if last is not None:
+            write_heartbeat(spark, beats, k.table, last + dt.timedelta(hours=delay_hours, seconds=2))
+            run()
     return spark.read.schema(k.output_schema).parquet(out)

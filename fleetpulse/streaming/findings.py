@@ -3,7 +3,7 @@
 `foreachBatch` hands each micro-batch of completed deltas to the batch rules. Every capture's
 deltas are emitted together (the delta stream releases a capture whole), so each batch holds
 whole captures; the history write replaces a (server, capture, suite, check) group, so replaying a
-batch after a restart adds nothing twice, and the wait and counter streams never replace each
+batch after a restart adds nothing twice, and the wait, counter and file streams never replace each
 other's findings of the same capture.
 """
 
@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import lookups
-from ..functions.core import idiv
+from ..functions.core import idiv, seconds_crossed
 from ..functions.findings import text, to_findings, union_findings, with_suite
+from ..operators.counters import growth_findings
+from ..operators.files import slow_delta_findings
 from ..operators.waits import ignorable_expr
 from ..sources.history import findings_history_append, read_findings_history
+from .deltas import KINDS
 
 
 def findings_from_wait_deltas(deltas: DataFrame, n: int = 10) -> DataFrame:
@@ -36,30 +39,28 @@ def findings_from_wait_deltas(deltas: DataFrame, n: int = 10) -> DataFrame:
 
 
 def findings_from_counter_deltas(deltas: DataFrame) -> DataFrame:
-    """Log growths (13) and shrinks (14) per database in each completed capture pair."""
-    logs = deltas.where(F.lower(F.col("object_name")).endswith(":databases") & (F.col("instance_name") != "_Total")
-                        & (F.col("delta") > 0))
-    growth = logs.where(F.col("counter_name") == "Log Growths")
-    shrink = logs.where(F.col("counter_name") == "Log Shrinks")
-    return union_findings([
-        to_findings(growth, 13, 1, "Maintenance", "Transaction log grew during the sample",
-                    database=F.col("instance_name"), details_int=F.col("delta")),
-        to_findings(shrink, 14, 1, "Maintenance", "Transaction log shrank during the sample",
-                    database=F.col("instance_name"), details_int=F.col("delta")),
-    ])
+    """The counter growth rules (13-16, 29 and 31-33) over each completed capture pair."""
+    return growth_findings(deltas.withColumn("secs", seconds_crossed("previous_check_date", "check_date")))
 
 
 def stream_findings(spark: SparkSession, delta_outputs: dict[str, str], root: str) -> DataFrame:
-    """Read the delta outputs as streams and append their findings to the history at `root`."""
-    rules = {"wait": findings_from_wait_deltas, "counter": findings_from_counter_deltas}
-    for kind, path in delta_outputs.items():
-        schema = spark.read.parquet(path).schema
-        source = spark.readStream.schema(schema).parquet(path)
+    """Read the delta outputs as streams and append their findings to the history at `root`.
+
+    Slow files (11 and 12) count only beside a matching dominant wait, so the waits are handled first and file deltas look
+    their captures up in the history.
+    """
+    def from_file_deltas(deltas: DataFrame) -> DataFrame:
+        return slow_delta_findings(deltas, read_findings_history(spark, root))
+
+    rules = {"wait": findings_from_wait_deltas, "counter": findings_from_counter_deltas, "file": from_file_deltas}
+    for kind in [k for k in rules if k in delta_outputs]:
+        path = delta_outputs[kind]
+        source = spark.readStream.schema(KINDS[kind].output_schema).parquet(path)
 
         def handle(batch: DataFrame, batch_id: int, rule=rules[kind]) -> None:
             found = with_suite(rule(batch), "sampled")
             # Each stream owns its own check ids, so a replayed batch replaces only its own checks
-            # and never the other stream's findings for the same capture.
+            # and never another stream's findings for the same capture.
             findings_history_append(spark, root, found, ("server_name", "check_date", "suite", "check_id"))
 
         q = (source.writeStream.foreachBatch(handle)

@@ -84,7 +84,7 @@ def test_stream_deltas_equal_batch_over_on_time_rows(spark, data_root, kind):
     job, table = BATCH_DELTAS[kind]
     landed = Telemetry(spark, base)[table]
     on_time = landed.where(F.col("landed_at") <= F.col("check_date") + F.expr("INTERVAL 2 HOURS"))
-    cols = [f.name for f in streamed.schema.fields]
+    cols = [c for c in streamed.columns if c != "physical_name"]
     rows = [tuple(r) for r in streamed.select(*cols).collect()]
     assert len(rows) > 0
     assert_same_rows(rows, [tuple(r) for r in job(on_time).select(*cols).collect()])
@@ -103,21 +103,40 @@ def test_stream_reads_a_table_of_many_files(spark, data_root):
     assert_same_rows(rows, [tuple(r) for r in W.wait_deltas(on_time).select(*streamed.columns).collect()])
 
 
+def test_stream_follows_a_folder_that_lands_over_several_runs(spark, data_root):
+    base, scratch = sf_dir(data_root, "sf0.001"), tempfile.mkdtemp(prefix="fleetpulse-stream-files-")
+    on_time = Telemetry(spark, base).wait_samples.where(
+        F.col("landed_at") <= F.col("check_date") + F.expr("INTERVAL 2 HOURS")).cache()
+    first, last = on_time.agg(F.min("check_date"), F.max("check_date")).first()
+    edges = [first + (last - first) * i / 4 for i in range(4)] + [last + dt.timedelta(seconds=1)]
+    for i, (start, end) in enumerate(zip(edges, edges[1:])):
+        on_time.where((F.col("check_date") >= start) & (F.col("check_date") < end)).coalesce(1) \
+            .write.mode("append").parquet(f"{scratch}/landed/wait_samples.parquet")
+        if i in (1, 3):
+            streamed = SD.run_delta_stream(spark, f"{scratch}/landed", "wait", f"{scratch}/deltas", files_per_batch=1,
+                                           complete=i == 3)
+    rows = [tuple(r) for r in streamed.collect()]
+    assert len(rows) > 0
+    assert_same_rows(rows, [tuple(r) for r in W.wait_deltas(on_time).select(*streamed.columns).collect()])
+
+
 def test_stream_findings_equal_batch_rules(spark, data_root):
     from fleetpulse.streaming import findings as SF
 
     base = sf_dir(data_root, "sf0.001")
     scratch = tempfile.mkdtemp(prefix="fleetpulse-stream-findings-")
     outputs = {}
-    for kind in ("wait", "counter"):
+    for kind in ("wait", "counter", "file"):
         root = os.path.join(scratch, kind)
         SD.run_delta_stream(spark, base, kind, root)
         outputs[kind] = f"{root}/out"
     got = SF.stream_findings(spark, outputs, os.path.join(scratch, "history"))
     t = Telemetry(spark, base)
     on_time = F.col("landed_at") <= F.col("check_date") + F.expr("INTERVAL 2 HOURS")
-    expected = SF.findings_from_wait_deltas(W.wait_deltas(t.wait_samples.where(on_time))).unionByName(
-        SF.findings_from_counter_deltas(C.counter_deltas(t.counter_samples.where(on_time))))
+    of_waits = SF.findings_from_wait_deltas(W.wait_deltas(t.wait_samples.where(on_time)))
+    expected = of_waits.unionByName(
+        SF.findings_from_counter_deltas(C.counter_deltas(t.counter_samples.where(on_time)))).unionByName(
+        FL.slow_delta_findings(FL.file_deltas(t.file_samples.where(on_time), keep_path=True), of_waits))
     cols = expected.columns
     rows = [tuple(r) for r in got.select(*cols).collect()]
     assert len(rows) > 0
