@@ -13,11 +13,10 @@ from pyspark.sql import types as T
 # ---------------------------------------------------------------------------------------------
 # Wait categories.
 #
-# A wait type's category follows from its name: lock waits start with LCK_M_, latch waits carry a
-# latch mode suffix, preemptive waits start with PREEMPTIVE_ and so on. The rules below are tried
-# in order; the first matching rule gives the category. Exact names come first so that they can
-# override a family prefix (HADR_THROTTLE_LOG_RATE_GOVERNOR is a log-rate wait, not replication).
-# A type that matches no rule is 'Other'.
+# Most wait types are listed by their whole name. Lock and latch waits are made of a lock or latch
+# mode and are listed by that rule. Two large families, preemptive calls and availability groups, go
+# by their prefix, after the listed names (HADR_THROTTLE_LOG_RATE_GOVERNOR is a log-rate wait, not
+# replication). A type that matches nothing is 'Other'.
 # ---------------------------------------------------------------------------------------------
 
 # Wait types named one by one, by category.
@@ -45,6 +44,10 @@ EXACT_WAIT_CATEGORIES = {
         "ONDEMAND_TASK_QUEUE", "REQUEST_FOR_DEADLOCK_SEARCH", "SQLTRACE_BUFFER_FLUSH",
         "SQLTRACE_INCREMENTAL_FLUSH_SLEEP", "SQLTRACE_WAIT_ENTRIES", "XE_DISPATCHER_WAIT",
         "XE_TIMER_EVENT",
+        "SLEEP_BPOOL_FLUSH", "SLEEP_BUFFERPOOL_HELPLW", "SLEEP_DBSTARTUP", "SLEEP_DCOMSTARTUP",
+        "SLEEP_MASTERDBREADY", "SLEEP_MASTERMDREADY", "SLEEP_MASTERUPGRADED",
+        "SLEEP_MEMORYPOOL_ALLOCATEPAGES", "SLEEP_MSDBSTARTUP", "SLEEP_RETRY_VIRTUALALLOC",
+        "SLEEP_SYSTEMTASK", "SLEEP_TASK", "SLEEP_TEMPDBSTARTUP", "SLEEP_WORKSPACE_ALLOCATEPAGE",
     ],
     "Other": [
         "DIRTY_PAGE_POLL", "DISPATCHER_QUEUE_SEMAPHORE", "QDS_ASYNC_QUEUE",
@@ -58,40 +61,68 @@ EXACT_WAIT_CATEGORIES = {
     "Replication": [
         "DIRTY_PAGE_TABLE_LOCK", "DPT_ENTRY_LOCK", "FCB_REPLICA_READ", "FCB_REPLICA_WRITE",
         "REPLICA_WRITES",
+        "PARALLEL_REDO_DRAIN_WORKER", "PARALLEL_REDO_FLOW_CONTROL", "PARALLEL_REDO_LOG_CACHE",
+        "PARALLEL_REDO_TRAN_LIST", "PARALLEL_REDO_TRAN_TURN", "PARALLEL_REDO_WORKER_SYNC",
+        "PARALLEL_REDO_WORKER_WAIT_WORK",
+        "PWAIT_HADR_ACTION_COMPLETED", "PWAIT_HADR_CHANGE_NOTIFIER_TERMINATION_SYNC",
+        "PWAIT_HADR_CLUSTER_INTEGRATION", "PWAIT_HADR_FAILOVER_COMPLETED", "PWAIT_HADR_JOIN",
+        "PWAIT_HADR_OFFLINE_COMPLETED", "PWAIT_HADR_ONLINE_COMPLETED",
+        "PWAIT_HADR_POST_ONLINE_COMPLETED", "PWAIT_HADR_SERVER_READY_CONNECTIONS",
+        "PWAIT_HADR_WORKITEM_COMPLETED", "PWAIT_HADRSIM",
+        "REPL_CACHE_ACCESS", "REPL_HISTORYCACHE_ACCESS", "REPL_SCHEMA_ACCESS", "REPL_TRANFSINFO_ACCESS",
+        "REPL_TRANHASHTABLE_ACCESS", "REPL_TRANTEXTINFO_ACCESS",
     ],
     "Transaction": [
         "DTC", "DTCPNTSYNC", "MSQL_XACT_MGR_MUTEX", "MSQL_XACT_MUTEX", "TRANSACTION_MUTEX",
         "XACT_OWN_TRANSACTION", "XACT_RECLAIM_SESSION", "XACTLOCKINFO", "XACTWORKSPACE_MUTEX",
+        "DTC_ABORT_REQUEST", "DTC_RESOLVE", "DTC_STATE", "DTC_TMDOWN_REQUEST", "DTC_WAITFOR_OUTCOME",
+        "DTCNEW_ENLIST", "DTCNEW_PREPARE", "DTCNEW_RECOVERY", "DTCNEW_TM", "DTCNEW_TRANSACTION_ENLISTMENT",
     ],
     "Full Text Search": [
         "FULLTEXT GATHERER", "MSSEARCH", "PWAIT_RESOURCE_SEMAPHORE_FT_PARALLEL_QUERY_SYNC",
+        "FT_COMPROWSET_RWLOCK", "FT_IFTS_RWLOCK", "FT_IFTSHC_MUTEX", "FT_IFTSISM_MUTEX", "FT_MASTER_MERGE",
+        "FT_MASTER_MERGE_COORDINATOR", "FT_METADATA_MUTEX", "FT_PROPERTYLIST_CACHE", "FT_RESTART_CRAWL",
+    ],
+    "Tracing": [
+        "QUERY_TRACEOUT", "SQLTRACE_FILE_BUFFER", "SQLTRACE_FILE_READ_IO_COMPLETION",
+        "SQLTRACE_FILE_WRITE_IO_COMPLETION", "SQLTRACE_PENDING_BUFFER_WRITERS", "SQLTRACE_SHUTDOWN",
+        "TRACE_EVTNOTIF", "TRACEWRITE",
+    ],
+    "Service Broker": [
+        "BROKER_CONNECTION_RECEIVE_TASK", "BROKER_DISPATCHER", "BROKER_ENDPOINT_STATE_MUTEX",
+        "BROKER_EVENTHANDLER", "BROKER_FORWARDER", "BROKER_INIT", "BROKER_MASTERSTART",
+        "BROKER_REGISTERALLENDPOINTS", "BROKER_SERVICE", "BROKER_SHUTDOWN", "BROKER_START",
+        "BROKER_TASK_SHUTDOWN", "BROKER_TASK_STOP", "BROKER_TASK_SUBMIT", "BROKER_TO_FLUSH",
+        "BROKER_TRANSMISSION_OBJECT", "BROKER_TRANSMISSION_TABLE", "BROKER_TRANSMISSION_WORK",
+        "BROKER_TRANSMITTER",
+    ],
+    "SQL CLR": [
+        "CLR_AUTO_EVENT", "CLR_CRST", "CLR_JOIN", "CLR_MANUAL_EVENT", "CLR_MEMORY_SPY", "CLR_MONITOR",
+        "CLR_RWLOCK_READER", "CLR_RWLOCK_WRITER", "CLR_SEMAPHORE", "CLR_TASK_START",
+        "CLRHOST_STATE_ACCESS", "SQLCLR_APPDOMAIN", "SQLCLR_ASSEMBLY", "SQLCLR_DEADLOCK_DETECTION",
+        "SQLCLR_QUANTUM_PUNISHMENT",
+    ],
+    "Mirroring": [
+        "DBMIRROR_DBM_EVENT", "DBMIRROR_DBM_MUTEX", "DBMIRROR_EVENTS_QUEUE", "DBMIRROR_SEND",
+        "DBMIRROR_WORKER_QUEUE", "DBMIRRORING_CMD",
     ],
-    "Tracing": ["QUERY_TRACEOUT", "TRACE_EVTNOTIF", "TRACEWRITE"],
 }
 
-# Family prefixes, tried after the exact names, longest prefixes first where they overlap.
-PREFIX_WAIT_CATEGORIES = [
-    ("PAGEIOLATCH_", "Buffer IO"),
-    ("PAGELATCH_", "Buffer Latch"),
-    ("TRAN_MARKLATCH_", "Transaction"),
-    ("LATCH_", "Latch"),
-    ("LCK_M_", "Lock"),
-    ("PREEMPTIVE_", "Preemptive"),
-    ("PWAIT_HADR", "Replication"),
-    ("PARALLEL_REDO_", "Replication"),
-    ("HADR_", "Replication"),
-    ("REPL_", "Replication"),
-    ("BROKER_", "Service Broker"),
-    ("SQLCLR_", "SQL CLR"),
-    ("CLRHOST_", "SQL CLR"),
-    ("CLR_", "SQL CLR"),
-    ("DBMIRROR", "Mirroring"),
-    ("DTCNEW_", "Transaction"),
-    ("DTC_", "Transaction"),
-    ("FT_", "Full Text Search"),
-    ("SLEEP_", "Idle"),
-    ("SQLTRACE_", "Tracing"),
+# Lock waits are LCK_M_ and a lock mode, with or without what a low-priority lock request does.
+LOCK_MODES = [
+    "BU", "IS", "IU", "IX", "RIn_NL", "RIn_S", "RIn_U", "RIn_X", "RS_S", "RS_U", "RX_S", "RX_U", "RX_X", "S",
+    "SCH_M", "SCH_S", "SIU", "SIX", "U", "UIX", "X",
 ]
+LOCK_VARIANTS = ["", "_ABORT_BLOCKERS", "_LOW_PRIORITY"]
+
+# Latch waits are a kind of latch and a latch mode.
+LATCH_KINDS = {
+    "PAGEIOLATCH_": "Buffer IO", "PAGELATCH_": "Buffer Latch", "LATCH_": "Latch", "TRAN_MARKLATCH_": "Transaction",
+}
+LATCH_MODES = ["DT", "EX", "KP", "NL", "SH", "UP"]
+
+# Families of many dozens of types, by prefix, tried after the exact names.
+PREFIX_WAIT_CATEGORIES = [("PREEMPTIVE_", "Preemptive"), ("HADR_", "Replication")]
 
 # Wait types that are background noise: they accumulate while nothing is wrong.
 IGNORABLE_WAITS = [
@@ -118,6 +149,8 @@ def wait_category_rules() -> list[tuple[str, str, str]]:
     rules: list[tuple[str, str, str]] = []
     for category, names in EXACT_WAIT_CATEGORIES.items():
         rules.extend(("exact", name, category) for name in names)
+    rules.extend(("exact", f"LCK_M_{mode}{variant}", "Lock") for mode in LOCK_MODES for variant in LOCK_VARIANTS)
+    rules.extend(("exact", kind + mode, category) for kind, category in LATCH_KINDS.items() for mode in LATCH_MODES)
     rules.extend(("prefix", prefix, category) for prefix, category in PREFIX_WAIT_CATEGORIES)
     return rules
 
@@ -139,7 +172,7 @@ CATEGORY_SCHEMA = T.StructType([
 
 
 def wait_category_rules_df(spark: SparkSession) -> DataFrame:
-    """The category rules as a small DataFrame (a few dozen rows, independent of data size)."""
+    """The category rules as a small DataFrame (a few hundred rows, independent of data size)."""
     rows = [(k, p, c, i) for i, (k, p, c) in enumerate(wait_category_rules())]
     return spark.createDataFrame(rows, CATEGORY_SCHEMA)
 

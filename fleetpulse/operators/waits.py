@@ -25,11 +25,17 @@ WAIT_KEY = ["server_name", "check_date", "wait_type"]
 def wait_category_expr(wait_type: Column | str = "wait_type") -> Column:
     """The category rules as one CASE expression: no join, stays inside generated code."""
     c = F.col(wait_type) if isinstance(wait_type, str) else wait_type
-    expr = None
-    for kind, pattern, category in lookups.wait_category_rules():
-        cond = (c == pattern) if kind == "exact" else c.startswith(pattern)
-        expr = F.when(cond, category) if expr is None else expr.when(cond, category)
-    return expr.otherwise("Other")
+    listed: dict[str, list[str]] = {}
+    families = F.lit("Other")
+    for kind, pattern, category in reversed(lookups.wait_category_rules()):
+        if kind == "exact":
+            listed.setdefault(category, []).append(pattern)
+        else:
+            families = F.when(c.startswith(pattern), category).otherwise(families)
+    expr = families
+    for category, names in listed.items():
+        expr = F.when(c.isin(names), category).otherwise(expr)
+    return expr
 
 
 def ignorable_expr(wait_type: Column | str = "wait_type") -> Column:

@@ -95,7 +95,7 @@ def audit_findings(t: Telemetry, plan_cache: bool = False, server_info: bool = F
         parts += [Q.plan_pattern_findings(t.query_stat_samples, t.database_states),
                   Q.plan_cache_audit(t.query_stat_samples, cfgs)]
     if server_info:
-        parts.append(SV.fleet_inventory(t.server_snapshots, t.config_values, t.file_samples))
+        parts.append(SV.fleet_inventory(t.server_snapshots, t.config_values, t.file_samples, t.trace_events))
     return with_suite(union_findings(parts), "audit")
 
 

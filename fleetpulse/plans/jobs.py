@@ -297,7 +297,7 @@ def failed_login_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fleet_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return SV.fleet_inventory(t.server_snapshots, t.config_values, t.file_samples)
+    return SV.fleet_inventory(t.server_snapshots, t.config_values, t.file_samples, t.trace_events)
 
 
 # ------------------------------------------------------------------ audit families

@@ -58,17 +58,19 @@ def _committed(spark: SparkSession, path: str) -> bool:
 def append_new(spark: SparkSession, rows: DataFrame, target: str, keys: list[str], partition_by: str) -> DataFrame:
     """Create the table if absent, else append the rows whose key it does not hold yet.
 
-    Returns the whole table after the load.
+    A key's day never changes, so only the partitions between the first and the last day of `rows` are read for
+    comparison. Returns the whole table after the load.
     """
+    first, last = rows.agg(F.min(partition_by), F.max(partition_by)).first()
     rows = rows.dropDuplicates(keys)
-    if path_exists(spark, target) and _committed(spark, target):
-        existing = spark.read.schema(rows.schema).parquet(target).select(*keys)
-        new = rows.join(existing, keys, "left_anti")
+    if path_exists(spark, target):  # a first load that stopped half way may have left files, too
+        held = spark.read.schema(rows.schema).parquet(target)
+        if first is None:
+            held = held.where(F.col(partition_by).isNull())
+        else:
+            held = held.where(F.col(partition_by).between(first, last) | F.col(partition_by).isNull())
+        new = rows.join(held.select(*keys), keys, "left_anti")
         new.write.mode("append").partitionBy(partition_by).parquet(target)
-    elif path_exists(spark, target):
-        # A first load that stopped before committing: its committed task files may exist.
-        existing = spark.read.schema(rows.schema).parquet(target).select(*keys)
-        rows.join(existing, keys, "left_anti").write.mode("append").partitionBy(partition_by).parquet(target)
     else:
         rows.write.mode("errorifexists").partitionBy(partition_by).parquet(target)
     # Read with the rows' schema: a load with no rows leaves a committed table without data files.

@@ -25,12 +25,14 @@ def _waits(spark, rows):
 
 def test_category_rules_match_python_form(spark):
     names = ["LCK_M_X", "PAGEIOLATCH_SH", "HADR_THROTTLE_LOG_RATE_GOVERNOR", "HADR_SYNC_COMMIT", "SLEEP_TASK",
-             "BROKER_RECEIVE_WAITFOR", "BROKER_TO_FLUSH", "OLEDB", "SOS_SCHEDULER_YIELD", "FT_IFTS_SCHEDULER_IDLE_WAIT"]
+             "BROKER_RECEIVE_WAITFOR", "BROKER_TO_FLUSH", "OLEDB", "SOS_SCHEDULER_YIELD", "FT_IFTS_SCHEDULER_IDLE_WAIT",
+             "LCK_M_NEW", "LATCH_NEW", "SLEEP_NEW", "LCK_M_RX_U_LOW_PRIORITY", "TRAN_MARKLATCH_KP", "PREEMPTIVE_OS_X"]
     df = spark.createDataFrame([(n,) for n in names], "wait_type string")
     got = {r.wait_type: (r.wait_category, r.is_ignorable) for r in W.with_category(df).collect()}
     for n in names:
         assert got[n] == (lookups.category_of(n), n in lookups.IGNORABLE_WAITS)
     assert got["OLEDB"][0] == "Other" and got["LCK_M_X"][0] == "Lock"
+    assert {got[n][0] for n in ("LCK_M_NEW", "LATCH_NEW", "SLEEP_NEW")} == {"Other"}
 
 
 def test_deltas_drop_reset_and_long_gap(spark):
