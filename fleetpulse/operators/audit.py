@@ -550,11 +550,32 @@ def _trace_events(trace: DataFrame, wanted: Column, columns: list[str]) -> DataF
     return ev.join(now, "server_name")
 
 
-def trace_findings(trace: DataFrame) -> DataFrame:
+def _is_incident() -> Column:
+    return (F.col("event_class") == 22) & (F.col("severity") >= 17) | F.col("event_class").isin(92, 93, 94, 95)
+
+
+def _is_admin_command() -> Column:
+    return F.col("event_class") == 116
+
+
+def _is_job_step() -> Column:
+    return F.col("application_name").startswith("SQLAgent - TSQL JobStep")
+
+
+def audited_events(trace: DataFrame) -> DataFrame:
+    """The events that any of the trace rules reads, from one pass over the trace. Each rule family takes them as `events`
+    in place of its own pass. Only commands keep their text."""
+    commands = trace.withColumn("text_data", F.when(_is_admin_command(), F.col("text_data")))
+    return _trace_events(commands, _is_incident() | _is_admin_command() | _is_job_step(),
+                         ["event_class", "severity", "duration", "database_name", "start_time", "text_data", "nt_user_name",
+                          "login_name", "application_name"])
+
+
+def trace_findings(trace: DataFrame, events: DataFrame | None = None) -> DataFrame:
     """Severe errors (150), slow file growths (151) and automatic shrinks (206) in 30 days."""
-    wanted = (F.col("event_class") == 22) & (F.col("severity") >= 17) | F.col("event_class").isin(92, 93, 94, 95)
-    ev = _trace_events(trace, wanted, ["event_class", "severity", "duration", "database_name", "start_time"]) \
-        .where(F.col("start_time") >= F.col("check_date") - F.expr("INTERVAL 30 DAYS"))
+    if events is None:
+        events = _trace_events(trace, _is_incident(), ["event_class", "severity", "duration", "database_name", "start_time"])
+    ev = events.where(F.col("start_time") >= F.col("check_date") - F.expr("INTERVAL 30 DAYS"))
     errors = ev.where((F.col("event_class") == 22) & (F.col("severity") >= 17)) \
         .groupBy("server_name", "check_date").agg(F.count(F.lit(1)).alias("_n"))
     f150 = to_findings(errors, 150, 50, "Reliability", "Severe errors in the error log", details_int=F.col("_n"),
@@ -580,11 +601,14 @@ def admin_command_forms(text_col: str = "text_data") -> tuple[Column, Column]:
     return full, short
 
 
-def admin_command_findings(trace: DataFrame) -> DataFrame:
+def admin_command_findings(trace: DataFrame, events: DataFrame | None = None) -> DataFrame:
     """Unusual administrative commands (203) and, per user, cache and buffer clears (207, 208),
     wait-statistic clears (205), page writes (209) and shrinks (210)."""
-    ev = _trace_events(trace, F.col("event_class") == 116,
-                       ["text_data", "nt_user_name", "login_name", "application_name", "start_time"])
+    if events is None:
+        ev = _trace_events(trace, _is_admin_command(),
+                           ["text_data", "nt_user_name", "login_name", "application_name", "start_time"])
+    else:
+        ev = events.where(_is_admin_command())
     full, short = admin_command_forms()
     ev = ev.withColumn("_full", full).withColumn("_short", F.rtrim(short)).withColumn(
         "_user", F.when(F.coalesce(F.col("nt_user_name"), F.lit("")) != "", F.col("nt_user_name"))
@@ -624,13 +648,12 @@ def admin_command_findings(trace: DataFrame) -> DataFrame:
 AGENT_JOB_STEP = r"^SQLAgent - TSQL JobStep \(Job (0x[0-9A-Fa-f]+) .*Step (\d+)\)"
 
 
-def job_audit(trace: DataFrame) -> DataFrame:
+def job_audit(trace: DataFrame, events: DataFrame | None = None) -> DataFrame:
     """Agent job steps that shrink files (79) and jobs starting at the same moment (123), from
     the events agent job steps leave in the trace."""
-    ev = _trace_events(trace, F.col("application_name").startswith("SQLAgent - TSQL JobStep"),
-                       ["application_name", "event_class", "text_data", "start_time"]) \
-        .withColumn("_job", F.regexp_extract("application_name", AGENT_JOB_STEP, 1))
-    jobs = ev.where(F.col("_job") != "")
+    if events is None:
+        events = _trace_events(trace, _is_job_step(), ["application_name", "event_class", "text_data", "start_time"])
+    jobs = events.withColumn("_job", F.regexp_extract("application_name", AGENT_JOB_STEP, 1)).where(F.col("_job") != "")
     full, _ = admin_command_forms()
     shrink = jobs.where((F.col("event_class") == 116) & (full.contains("SHRINKDATABASE") | full.contains("SHRINKFILE")))
     g = shrink.groupBy("server_name", "check_date", "_job").agg(F.max("start_time").alias("_last"),

@@ -39,7 +39,18 @@ def core_audit_findings(t: Telemetry) -> DataFrame:
     return with_suite(union_findings(parts), "audit")
 
 
-SHARED_LATEST_TABLES = ("server_snapshots", "database_states", "config_values", "file_samples")
+SHARED_LATEST_TABLES = ("server_snapshots", "database_states", "config_values", "file_samples", "wait_samples")
+
+
+def can_share(t: Telemetry) -> bool:
+    """Whether the session names a shared folder for checkpoints; Spark is told of it if need be."""
+    sc = t.spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        named = t.spark.conf.get("spark.checkpoint.dir", None)
+        if not named:
+            return False
+        sc.setCheckpointDir(named)
+    return True
 
 
 def shared_latest(t: Telemetry) -> dict[str, DataFrame]:
@@ -50,13 +61,9 @@ def shared_latest(t: Telemetry) -> dict[str, DataFrame]:
     columns no exchange is reused: one scan of each table per family. The latest capture is one
     capture per server, small next to the history, and the checkpoint cuts its lineage.
     """
-    sc = t.spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        named = t.spark.conf.get("spark.checkpoint.dir", None)
-        if not named:
-            # No shared folder named: same results, each family reads the tables itself.
-            return {name: t[name] for name in SHARED_LATEST_TABLES}
-        sc.setCheckpointDir(named)
+    if not can_share(t):
+        # No shared folder named: same results, each family reads the tables itself.
+        return {name: t[name] for name in SHARED_LATEST_TABLES}
     return {name: latest_capture(t[name]).checkpoint() for name in SHARED_LATEST_TABLES}
 
 
@@ -67,10 +74,12 @@ def audit_findings(t: Telemetry, plan_cache: bool = False, server_info: bool = F
     Families that only read the latest capture of the snapshot, database-state and setting tables
     get the shared latest rows; those that also read older captures (uptime joins of the lifetime
     waits, log sizes before a state capture, database names, the inventory) get the whole tables.
+    The trace, the largest table, is read once for all of its rules.
     """
     latest = shared_latest(t) if share_latest else {name: t[name] for name in SHARED_LATEST_TABLES}
     snaps, dbs, cfgs = latest["server_snapshots"], latest["database_states"], latest["config_values"]
     files = latest["file_samples"]
+    events = A.audited_events(t.trace_events).checkpoint() if share_latest and can_share(t) else None
     parts = [
         A.backup_freshness(dbs, t.backup_history, t.file_samples),
         A.backup_practices(t.backup_history, files, cfgs, dbs),
@@ -83,12 +92,12 @@ def audit_findings(t: Telemetry, plan_cache: bool = False, server_info: bool = F
         FL.storage_health(files),
         A.memory_audit(snaps, cfgs),
         A.topology_audit(snaps),
-        A.wait_audit(t.wait_samples, t.server_snapshots),
+        A.wait_audit(latest["wait_samples"], t.server_snapshots),
         A.build_audit(snaps, dbs),
         A.service_audit(snaps),
-        A.trace_findings(t.trace_events),
-        A.admin_command_findings(t.trace_events),
-        A.job_audit(t.trace_events),
+        A.trace_findings(t.trace_events, events),
+        A.admin_command_findings(t.trace_events, events),
+        A.job_audit(t.trace_events, events),
         A.transaction_audit(t.counter_samples, snaps, t.active_requests),
     ]
     if plan_cache:
