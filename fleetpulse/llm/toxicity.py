@@ -161,7 +161,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
         received = [b for b in batches if b.num_rows]
         if received:
             rows = pa.Table.from_batches(received).sort_by([("_draw", "ascending"), ("text", "ascending")])
-            model = fit(rows["text"].to_pylist(), rows["_toxic"].to_numpy())
+            texts, toxic = rows["text"].to_pylist(), rows["_toxic"].to_numpy()
+            del received, rows  # two more copies of all texts
+            model = fit(texts, toxic)
             yield pa.RecordBatch.from_pydict({"term": np.append(model.terms.view(np.int64), 0),
                                               "weight": np.append(model.weights, model.bias),
                                               "is_bias": np.append(np.zeros(len(model.terms), bool), True)})
