@@ -502,7 +502,7 @@ def stream_counter_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     outputs = {}
-    for kind in ("wait", "counter", "file"):
+    for kind in ("wait", "growth", "file"):
         root = HI.table_root(spark, f"stream_{kind}_deltas", base_dir)
         SD.run_delta_stream(spark, base_dir, kind, root)
         outputs[kind] = f"{root}/out"

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import pickle
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -43,6 +43,7 @@ class DeltaKind:
     output_schema: str
     row_filter: str | None = None
     trimmed: bool = False
+    null_keys_pair: bool = False
     emit: object = None
     columns: list[str] = field(default_factory=list)
     carried: list[str] = field(default_factory=list)
@@ -117,6 +118,8 @@ KINDS = {
         "counter_name string, instance_name string, delta bigint, per_second double",
         trimmed=True, emit=_emit_counters, columns=["delta", "per_second"]),
 }
+# The growth rules add up a server's counters, and server-wide ones often land without an instance.
+KINDS["growth"] = replace(KINDS["counter"], null_keys_pair=True)
 
 
 def _mark_captures(buckets: int):
@@ -139,6 +142,7 @@ def _mark_captures(buckets: int):
 def _make_step(kind: DeltaKind, max_minutes: int):
     # The closure is shipped to Python workers: capture plain values and functions only.
     series, values, emit = list(kind.series), list(kind.values), kind.emit
+    unkeyed = "all" if kind.null_keys_pair else "any"
     whole = [f.name for f in SCHEMAS[kind.table] if f.name in series + values + kind.carried
              and isinstance(f.dataType, (T.LongType, T.IntegerType))]
     out_cols = ["server_name", "check_date", "previous_check_date", *series, *kind.columns, *kind.carried]
@@ -162,8 +166,8 @@ def _make_step(kind: DeltaKind, max_minutes: int):
             times = pending["check_date"].astype("datetime64[ns]").astype("int64")
             complete = times < watermark_ns
             for t, cur in pending[complete].groupby(times[complete]):
-                # Rows without a series key (marks, or a null counter instance) never pair.
-                keyed = cur.dropna(subset=series).drop_duplicates(subset=series)
+                # Marks have no series key at all and never pair; nor do rows that lack a part of it, unless nulls pair.
+                keyed = cur.dropna(subset=series, how=unkeyed).drop_duplicates(subset=series)
                 if baseline is not None:
                     secs, minutes = _boundaries(int(t), int(base_time))
                     if 1 <= minutes <= max_minutes:

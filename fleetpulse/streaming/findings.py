@@ -39,12 +39,15 @@ def findings_from_wait_deltas(deltas: DataFrame, n: int = 10) -> DataFrame:
 
 
 def findings_from_counter_deltas(deltas: DataFrame) -> DataFrame:
-    """The counter growth rules (13-16, 29 and 31-33) over each completed capture pair."""
+    """The counter growth rules (13-16, 29 and 31-33) over each completed capture pair.
+
+    They need the deltas of kind `growth`, in which counters without an instance pair, too.
+    """
     return growth_findings(deltas.withColumn("secs", seconds_crossed("previous_check_date", "check_date")))
 
 
 def stream_findings(spark: SparkSession, delta_outputs: dict[str, str], root: str) -> DataFrame:
-    """Read the delta outputs as streams and append their findings to the history at `root`.
+    """Read the delta outputs (by kind: wait, growth, file) as streams and append their findings to the history at `root`.
 
     Slow files (11 and 12) count only beside a matching dominant wait, so the waits are handled first and file deltas look
     their captures up in the history.
@@ -52,8 +55,8 @@ def stream_findings(spark: SparkSession, delta_outputs: dict[str, str], root: st
     def from_file_deltas(deltas: DataFrame) -> DataFrame:
         return slow_delta_findings(deltas, read_findings_history(spark, root))
 
-    rules = {"wait": findings_from_wait_deltas, "counter": findings_from_counter_deltas, "file": from_file_deltas}
-    for kind in [k for k in rules if k in delta_outputs]:
+    rules = {"wait": findings_from_wait_deltas, "growth": findings_from_counter_deltas, "file": from_file_deltas}
+    for kind in sorted(delta_outputs, key=list(rules).index):
         path = delta_outputs[kind]
         source = spark.readStream.schema(KINDS[kind].output_schema).parquet(path)
 

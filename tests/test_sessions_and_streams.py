@@ -126,7 +126,7 @@ def test_stream_findings_equal_batch_rules(spark, data_root):
     base = sf_dir(data_root, "sf0.001")
     scratch = tempfile.mkdtemp(prefix="fleetpulse-stream-findings-")
     outputs = {}
-    for kind in ("wait", "counter", "file"):
+    for kind in ("wait", "growth", "file"):
         root = os.path.join(scratch, kind)
         SD.run_delta_stream(spark, base, kind, root)
         outputs[kind] = f"{root}/out"
@@ -135,7 +135,7 @@ def test_stream_findings_equal_batch_rules(spark, data_root):
     on_time = F.col("landed_at") <= F.col("check_date") + F.expr("INTERVAL 2 HOURS")
     of_waits = SF.findings_from_wait_deltas(W.wait_deltas(t.wait_samples.where(on_time)))
     expected = of_waits.unionByName(
-        SF.findings_from_counter_deltas(C.counter_deltas(t.counter_samples.where(on_time)))).unionByName(
+        C.counter_findings(t.counter_samples.where(on_time))).unionByName(
         FL.slow_delta_findings(FL.file_deltas(t.file_samples.where(on_time), keep_path=True), of_waits))
     cols = expected.columns
     rows = [tuple(r) for r in got.select(*cols).collect()]
@@ -143,3 +143,28 @@ def test_stream_findings_equal_batch_rules(spark, data_root):
     assert_same_rows(rows, [tuple(r) for r in expected.collect()])
     again = SF.stream_findings(spark, outputs, os.path.join(scratch, "history"))
     assert again.count() == len(rows)
+
+
+def test_stream_findings_count_counters_without_an_instance(spark):
+    from fleetpulse.sources.schemas import SCHEMAS
+    from fleetpulse.streaming import findings as SF
+
+    scratch = tempfile.mkdtemp(prefix="fleetpulse-stream-findings-")
+    # Made-up captures: the totals of server a only pass the limits with the rows that have no instance.
+    rows = [(server, T0 + dt.timedelta(minutes=15 * i), f"SQLServer:{obj}", counter, instance, i * growth)
+            for i in range(3) for server, obj, counter, instance, growth in [
+                ("a", "SQL Statistics", "Batch Requests/sec  ", None, 2_000_000),
+                ("a", "SQL Statistics", "SQL Compilations/sec", None, 500_000),
+                ("a", "SQL Statistics", "SQL Re-Compilations/sec", "", 150_000),
+                ("a", "SQL Statistics", "SQL Re-Compilations/sec", None, 150_000),
+                ("b", "Access Methods", "Forwarded Records/sec", None if i else "", 900_000)]]
+    landed = spark.createDataFrame(rows, "server_name string, check_date timestamp, object_name string, "
+                                         "counter_name string, instance_name string, cntr_value long")
+    landed = landed.withColumns({"cntr_type": F.lit(272696576), "landed_at": F.col("check_date")})
+    landed.select(*SCHEMAS["counter_samples"].names).write.parquet(f"{scratch}/landed/counter_samples.parquet")
+    SD.run_delta_stream(spark, f"{scratch}/landed", "growth", f"{scratch}/deltas")
+    got = SF.stream_findings(spark, {"growth": f"{scratch}/deltas/out"}, f"{scratch}/history")
+    expected = C.counter_findings(landed)
+    assert sorted((r["server_name"], r["check_id"]) for r in got.collect()) == [
+        ("a", 15), ("a", 15), ("a", 16), ("a", 16), ("b", 29)]
+    assert_same_rows([tuple(r) for r in got.select(*expected.columns).collect()], [tuple(r) for r in expected.collect()])
