@@ -26,9 +26,10 @@ def whole_numbers(vectors: DataFrame, scale: int) -> DataFrame:
 
 def bundled(vectors: DataFrame, rows: int) -> DataFrame:
     """Ranges of up to `rows` vectors each, in order of vec_id: their `ids`, and their components as a `matrix` of `width`
-    columns, both as bytes of 64-bit integers. Shorter vectors are filled up with zeros."""
+    columns, both as bytes of 64-bit integers. Shorter vectors are filled up with zeros. Of rows with the same vec_id, the
+    one with the smallest vector is taken."""
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, parts = [], []
+        ids, parts, last = [], [], None
 
         def packed() -> pa.RecordBatch:
             matrix = np.zeros((len(ids[:rows]), max(map(len, parts[:rows]))), np.int64)
@@ -38,15 +39,18 @@ def bundled(vectors: DataFrame, rows: int) -> DataFrame:
                                                "matrix": [matrix.tobytes()], "width": [matrix.shape[1]]})
 
         for batch in batches:
-            ids += batch.column(0).to_pylist()
-            parts += list(batch.column(1).to_numpy(zero_copy_only=False))
+            for name, part in zip(batch.column(0).to_pylist(), batch.column(1).to_numpy(zero_copy_only=False)):
+                if name != last:
+                    ids.append(name)
+                    parts.append(part)
+                    last = name
             while len(ids) >= rows:
                 yield packed()
                 ids, parts = ids[rows:], parts[rows:]
         if ids:
             yield packed()
 
-    return (vectors.repartitionByRange("vec_id").sortWithinPartitions("vec_id")
+    return (vectors.repartitionByRange("vec_id").sortWithinPartitions("vec_id", "vector")
             .mapInArrow(bundle, "ids binary, matrix binary, width long"))
 
 
@@ -90,7 +94,8 @@ def nearest(vectors: DataFrame, query_every: int = 50, k: int = 5, scale: int =
     """query_id, rank, vec_id and score of the k best partners of every vector whose id is divisible by `query_every`.
 
     Scores are inner products of floor(scale * x). Equal scores are ranked by vec_id. Vectors with a null id, or that are
-    null, empty or not finite, take no part. A shorter vector counts as filled up with zeros.
+    null, empty or not finite, take no part. A shorter vector counts as filled up with zeros. A repeated id counts once, as
+    a query and as a partner; if its vectors differ, the smallest counts, compared component by component.
 
     Bundles of queries meet bundles of vectors, a few megabytes each, and every meeting leaves at most k rows per query.
     """

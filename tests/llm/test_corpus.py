@@ -329,3 +329,12 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, search.nearest(frame).collect())) == sorted(expected)
     assert search.nearest(frame.limit(0)).count() == 0
     assert len(search.nearest(frame.filter("vec_id in (0, 1, 2)")).collect()) == 2
+
+
+def test_top_k_counts_a_repeated_id_once(spark):
+    rows = [(i, [1.0, i / 64]) for i in range(60)]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    repeated = spark.createDataFrame(rows + rows[50:] + [(0, [1.0, 0.0]), (50, [2.0, 0.0]), (59, [9.0, 9.0])], once.schema)
+    expected = sorted(map(tuple, search.nearest(once).collect()))
+    assert [r[:3] for r in expected if r[0] == 50] == [(50, rank, vec) for rank, vec in enumerate([59, 58, 57, 56, 55], 1)]
+    assert sorted(map(tuple, search.nearest(repeated).collect())) == expected
