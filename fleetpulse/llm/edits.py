@@ -105,17 +105,14 @@ def bands_within(n: int) -> np.ndarray:
 def alike(left: str, right: str) -> float:
     """The share of the walks' steps, estimated from the samples, on which two texts write the same character.
 
-    Two texts that agree on no band of samples are no candidates, and their likeness is 0. Candidates, and texts too short
-    for many bands, are verified on all samples. Each sample stands for the steps of its range, and steps that only the longer text has count as different.
-    One digit in 16 agrees by chance, which is taken off.
+    All samples count, whether or not the texts share a band. Each sample stands for the steps of its range, and steps that
+    only the longer text has count as different. One digit in 16 agrees by chance, which is taken off.
     """
     if left == right:
         return 1.0
     a, b = (np.frombuffer(x.encode("ascii"), np.uint8) for x in (left, right))
     n, most = min(len(a), len(b)), max(len(a), len(b))
     equal = a[:n] == b[:n]
-    if n >= 2 * SAMPLES and not equal[bands_within(n)].all(axis=1).any():
-        return 0.0
     weights = 2.0 ** np.maximum(np.arange(most) // SAMPLES - 1, 0)
     same = float(weights[:n][equal].sum() / weights.sum())
     return min(1.0, max(0.0, (same - 1 / 16) / (1 - 1 / 16)))

@@ -65,7 +65,7 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float], max_epochs: float) -
     running = Window.partitionBy("source").orderBy("cell")
     cells = (sized.groupBy("source", cell.alias("cell")).agg(F.sum("size").alias("cell_size"))
              .withColumn("cell_start", F.sum("cell_size").over(running) - F.col("cell_size")))
-    cut = (join_on(cells, plan.select("source", "part"), ["source"])
+    cut = (join_on(cells, plan.filter("part > 0").select("source", "part"), ["source"])
            .filter((F.col("cell_start") <= F.col("part")) & (F.col("part") < F.col("cell_start") + F.col("cell_size"))))
     cut = saved(cut.select("source", "cell", "cell_start", "part"), "mixing-cut")
 
@@ -104,15 +104,16 @@ def mixed_sizes(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoch
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: float = 3, seed: int = 17) -> DataFrame:
-    """The mixed corpus: every document as often as `mixed_sizes` takes it, with its own columns. Empty texts, which
-    weigh nothing, are repeated like the others of their source."""
+    """The mixed corpus: every document as often as `mixed_sizes` takes it, with its own columns, whatever their names.
+
+    Null and empty texts, which weigh nothing, are repeated like the others of their source, and no row more than
+    `max_epochs` times, rounded up.
+    """
     plan = mixing_plan(sized_documents(docs, seed), weights, max_epochs)
-    columns = docs.columns
-    plan = plan.select("source", F.struct("whole", "last_draw").alias("_plan"))
-    times = F.col("_plan.whole") + F.when(draw(F.col("doc_id"), seed) <= F.col("_plan.last_draw"), 1).otherwise(0)
-    return (join_on(docs, plan, ["source"])
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times)))
-            .select(*columns))
+    rows = docs.select("source", draw(F.col("doc_id"), seed).alias("draw"), F.struct("*").alias("document"))
+    return (join_on(rows, plan, ["source"])
+            .select("document", F.explode(F.array_repeat(F.lit(1), repetitions())))
+            .select("document.*"))
 
 
 def mix_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
@@ -20,6 +21,11 @@ CACHED = 600_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def stays_letters(word: str) -> bool:
+    """Whether a word is all letters, also in the lower-case, composed form in which the tokenizer splits it."""
+    return word.isalpha() and (word.isascii() or normalize("NFC", word).lower().isalpha())
+
+
 class WordIds:
     """Token ids of texts under a tokenizer that drops white space and never merges across it: each word's ids come from
     the library once and are kept. Texts with the separators U+001C to U+001F, which the tokenizer keeps and str.split()
@@ -52,10 +58,11 @@ class WordIds:
 
     def learn(self, words: set[str]) -> None:
         """A word of letters is encoded in lower case and without the comma or full stop after it, as the tokenizer
-        itself separates them; so its forms share one call."""
+        itself separates them; so its forms share one call. Some letters become a letter and a mark when the tokenizer
+        normalises them, and it joins such a mark to what follows; those words stay whole."""
         parts = {}
         for word in words:
-            stem, end = (word[:-1], word[-1]) if word[-1] in ",." and word[:-1].isalpha() else (word, "")
+            stem, end = (word[:-1], word[-1]) if word[-1] in ",." and stays_letters(word[:-1]) else (word, "")
             parts[word] = (stem.lower() if stem.isalpha() and "Σ" not in stem and "İ" not in stem else stem, end)
         new = list({p for pair in parts.values() for p in pair if p and p not in self.known})
         self.encode_new(new)

@@ -190,16 +190,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
 
 def keep_first_copies(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """One row, with all its columns, of every group of near-duplicates: the one with the smallest doc_id, then with the
-    smallest hash of its text. Null ids come last, and of fully repeated rows one stays."""
+    smallest hash of its text. Null ids come last, of fully repeated rows one stays, and columns may have any names."""
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "text_key")).alias("_first")
     kept = (near_groups(docs, shingle_words, distance).groupBy("root").agg(first)
-            .select(F.col("_first.row_key").alias("_row_key"), F.col("_first.text_key").alias("_text_key")))
-    row_key, text_key = row_keys()
-    same = Window.partitionBy("_row_key", "_text_key").orderBy("_row_key")
-    return (docs.withColumns({"_row_key": row_key, "_text_key": text_key})
-            .join(kept, ["_row_key", "_text_key"], "left_semi")
-            .withColumn("_repeat", F.row_number().over(same)).filter("_repeat = 1")
-            .select(*docs.columns))
+            .select("_first.row_key", "_first.text_key"))
+    same = Window.partitionBy("row_key", "text_key").orderBy("row_key")
+    return (docs.select(*row_keys(), F.struct("*").alias("document"))
+            .join(kept, ["row_key", "text_key"], "left_semi")
+            .withColumn("repeat", F.row_number().over(same)).filter("repeat = 1")
+            .select("document.*"))
 
 
 def simhash_report(spark: SparkSession, base_dir: str) -> DataFrame:

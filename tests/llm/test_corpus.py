@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -75,6 +76,25 @@ def test_mix_follows_weights_within_limits(docs, no_docs):
     assert mixing.mixed_sizes(no_docs).count() == 0 and mixing.mix_documents(no_docs).count() == 0
 
 
+def test_mix_takes_no_empty_text_more_often_than_the_limit(spark):
+    rows = [(i, "" if i % 2 else "a b c", "xx", "small", 0) for i in range(40)]
+    rows += [(100 + i, "d e f g " * 20, "xx", "zlarge", 0) for i in range(40)]
+    copies = Counter(r["doc_id"] for r in mixing.mix_documents(spark.createDataFrame(rows, DOCS)).collect())
+    assert {copies[i] for i in range(40)} == {3}
+
+
+def test_caller_columns_of_any_name_survive(spark):
+    """The documents, and columns named like the steps' helpers, are made up for this test."""
+    names = ["_plan", "_copy", "_row_key", "_repeat", "_right_source", "document", "row_key", "text_key", "draw", "whole", "last_draw",
+             "_first", "root", "repeat"]
+    frame = spark.createDataFrame([(i, f"word{i} and more of it {i}", "xx", "ab"[i % 2], 0, *[f"{n}{i}" for n in names]) for i in range(30)],
+                                  DOCS + "".join(f", {n} string" for n in names))
+    once = simhash.keep_first_copies(frame)
+    assert once.columns == frame.columns and sorted(once.collect()) == sorted(frame.collect())
+    mixed = mixing.mix_documents(frame)
+    assert mixed.columns == frame.columns and {tuple(r) for r in mixed.collect()} <= {tuple(r) for r in frame.collect()}
+
+
 def test_toxicity_finds_held_out_insults(spark, no_docs):
     """The insults are made up for this test."""
     rng = random.Random(1)
@@ -300,6 +320,18 @@ def test_packed_sequences_hold_every_token(docs, no_docs):
     assert packing.pack_documents(no_docs, file).count() == 0
 
 
+def test_letters_that_normalise_to_marks_keep_their_punctuation():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, words = Tokenizer.from_file(file), packing.word_ids(file)
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha() and unicodedata.normalize("NFC", c).lower() != c.lower()]
+    letters += ["İ", "Σ", "é", "\u095c", "ﬁ", "ſ"]
+    assert len(letters) > 60
+    for text in [form for c in letters for form in (f"{c}.", f"a{c},", f"{c}b.", c)]:
+        assert words.ids(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), ascii(text)
+
+
 def test_fullest_set_leaves_least_room():
     rng = random.Random(8)
     for _ in range(60):
