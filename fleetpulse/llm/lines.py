@@ -183,7 +183,8 @@ def drop_shared_lines(docs: DataFrame, documents: int = 5, least: int = 40) -> D
     A null or empty text is one empty line. Rows with one doc_id count as one document, and so do all without an id, which
     comes before all others. Other columns are ignored.
     """
-    losses = saved(shared_lines(docs, documents, least), "lost-lines").withColumnRenamed("doc_id", "loser")
+    # Dealing texts and losses by id costs one shuffle of the texts, at every size alike.
+    losses = saved(shared_lines(docs, documents, least), "lost-lines").withColumnRenamed("doc_id", "loser").hint("merge")
     text = F.coalesce("text", F.lit(""))
     rows = (docs.select("doc_id", text.alias("text"))
             .join(losses, F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)) == F.col("loser"), "left"))
