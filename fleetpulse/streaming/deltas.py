@@ -240,10 +240,22 @@ def write_heartbeat(spark: SparkSession, heartbeat_dir: str, table: str, at: dt.
         .coalesce(1).write.mode("errorifexists").parquet(name)
 
 
+def write_mark(spark: SparkSession, folder: str, until: dt.datetime) -> None:
+    """Remember how far a stream, or what reads it, has come."""
+    spark.createDataFrame([(until,)], "until timestamp").coalesce(1).write.mode("append").parquet(folder)
+
+
+def read_mark(spark: SparkSession, folder: str) -> dt.datetime | None:
+    """The latest time written by `write_mark`, if any."""
+    if not path_exists(spark, folder):
+        return None
+    return spark.read.schema("until timestamp").parquet(folder).agg(F.max("until")).first()[0]
+
+
 def run_delta_stream(spark: SparkSession, base_dir: str, kind: str, root: str, delay_hours: int = 2,
                      max_minutes: int = 60, files_per_batch: int | None = None, complete: bool = True) -> DataFrame:
     """Process everything landed under base_dir and return the deltas written so far. Re-running resumes from the
-    checkpoint and writes nothing twice.
+    checkpoint and writes nothing twice. The mark in `root`/complete says up to where captures are paired and written.
 
     `complete` says that no more rows of the landed captures will come, so the last ones are paired at once. While a table
     is still being landed, pass False: captures of the last `delay_hours` then wait for the next run.
@@ -258,6 +270,9 @@ def run_delta_stream(spark: SparkSession, base_dir: str, kind: str, root: str, d
         q = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start())
         q.awaitTermination()
+        watermarks = [p["eventTime"]["watermark"] for p in q.recentProgress if "watermark" in p["eventTime"]]
+        if watermarks:
+            write_mark(spark, f"{root}/complete", dt.datetime.fromisoformat(max(watermarks)))
 
     run()
     if complete:
