@@ -196,18 +196,21 @@ DATABASE_OPTION_CHECKS = [
 ]
 
 
+def option_differs(option: str) -> Column:
+    """Whether a database option differs from its default; null counts as differing."""
+    value = F.col(option)
+    if option == "target_recovery_time_in_seconds":
+        return value.isNull() | ~value.isin(0, 60)
+    return value.isNull() | (value.cast("long") != 0)
+
+
 def database_config_drift(database_states: DataFrame) -> DataFrame:
     """User-database options that differ from their defaults (null counts as differing)."""
     dbs = _latest_states(database_states).where(F.col("database_id") > 4)
     items = []
     for cid, c in DATABASE_OPTION_CHECKS:
-        v = F.col(c)
-        numeric = v.cast("long") if dict(dbs.dtypes)[c] == "boolean" else v
-        fires = v.isNull() | (numeric.cast("long") != 0)
-        if c == "target_recovery_time_in_seconds":
-            fires = v.isNull() | ~v.isin(0, 60)
-        items.append(F.when(fires, F.struct(F.lit(cid).alias("cid"), F.lit(c).alias("col"),
-                                            F.coalesce(v.cast("string"), F.lit("null")).alias("val"))))
+        items.append(F.when(option_differs(c), F.struct(
+            F.lit(cid).alias("cid"), F.lit(c).alias("col"), F.coalesce(F.col(c).cast("string"), F.lit("null")).alias("val"))))
     ex = dbs.withColumn("_o", F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())))
     return to_findings(ex, F.col("_o.cid"), 210, "Non-Default Database Config", "Database option differs from default",
                        database=F.col("name"), subject=F.col("_o.col"), details=F.col("_o.val"))

@@ -40,9 +40,14 @@ def trim_names(counters: DataFrame) -> DataFrame:
 def select_counters(counters: DataFrame, watchlist: DataFrame | None = None) -> DataFrame:
     """Keep watched counters. A null watched instance matches every instance; a null landed
     instance matches only a null watched instance. Matching is trimmed and case-blind."""
-    rows = trim_names(counters).dropDuplicates()
+    return watched(trim_names(counters).dropDuplicates(), watchlist).select(
+        "server_name", "check_date", *SERIES, "cntr_value", "cntr_type")
+
+
+def watched(rows: DataFrame, watchlist: DataFrame | None = None) -> DataFrame:
+    """The rows, with trimmed names, of watched counters."""
     if watchlist is None:
-        watchlist = F.broadcast(lookups.watchlist_df(counters.sparkSession))
+        watchlist = F.broadcast(lookups.watchlist_df(rows.sparkSession))
     wl = (watchlist.select(
         F.lower(F.rtrim("object_name")).alias("_wo"), F.lower(F.rtrim("counter_name")).alias("_wc"),
         F.lower(F.rtrim("instance_name")).alias("_wi")))
@@ -50,8 +55,7 @@ def select_counters(counters: DataFrame, watchlist: DataFrame | None = None) ->
         .withColumn("_rc", F.lower(F.col("counter_name"))).withColumn("_ri", F.lower(F.col("instance_name")))
     cond = ((keyed["_ro"] == wl["_wo"]) & (keyed["_rc"] == wl["_wc"])
             & (wl["_wi"].isNull() | (keyed["_ri"] == wl["_wi"])))
-    return keyed.join(wl, cond, "left_semi").select(
-        "server_name", "check_date", *SERIES, "cntr_value", "cntr_type")
+    return keyed.join(wl, cond, "left_semi").select(*rows.columns)
 
 
 def _counter_pairs(counters: DataFrame, null_instances_pair: bool) -> DataFrame:

@@ -116,6 +116,8 @@ def file_latency(file_samples: DataFrame) -> DataFrame:
 # Capture pairs
 # ----------------------------------------------------------------------------------------------
 
+#: The size cap that a log file without a limit of its own shows: 2 TB in pages.
+UNLIMITED_LOG_PAGES = 268435456
 _IO = ["size", "num_of_reads", "io_stall_read_ms", "bytes_read", "num_of_writes", "io_stall_write_ms",
        "bytes_written"]
 
@@ -196,6 +198,23 @@ def file_latency_percentiles(file_samples: DataFrame, accuracy: int = 10000) ->
              *[F.col("_wp")[i].cast("long").alias(f"write_p{p}") for i, p in enumerate((50, 95, 99))])
 
 
+def capacity_forecast(file_samples: DataFrame, days: float = 30) -> DataFrame:
+    """Each file's used space in `days` days if it goes on growing along its least-squares line, and the days until its size
+    cap. Captures that can't tell the used space are left out, and so are files with fewer than two others."""
+    f = file_samples.where(F.col("space_used").isNotNull()).dropDuplicates(FILE_KEY)
+    used, day = F.col("space_used") / 128.0, F.unix_micros("check_date") / 86_400_000_000.0
+    last = F.max_by(F.struct("database_name", used.alias("used_mb"), "max_size"), "check_date")
+    lines = f.groupBy("server_name", "database_id", "file_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.regr_slope(used, day).alias("growth"), last.alias("_last")).where("_n > 1")
+    lines = lines.select("server_name", "database_id", "file_id", "growth", "_last.*").withColumn(
+        "limit_mb", F.when(~F.col("max_size").isin(-1, UNLIMITED_LOG_PAGES), F.col("max_size") / 128.0))
+    left = F.col("limit_mb") - F.col("used_mb")
+    return lines.select(
+        "server_name", "database_id", "file_id", "database_name", "used_mb", F.col("growth").alias("growth_mb_per_day"),
+        F.greatest(F.lit(0.0), F.col("used_mb") + F.col("growth") * days).alias("projected_mb"), "limit_mb",
+        F.when(left <= 0, F.lit(0.0)).when(F.col("growth") >= 0.001, left / F.col("growth")).alias("days_to_limit"))
+
+
 def vlf_counts(log_segments: DataFrame) -> DataFrame:
     """Virtual log segments per log file and capture: reusable, in use and total."""
     return log_segments.groupBy("server_name", "check_date", "database_name", "file_id").agg(

@@ -73,6 +73,26 @@ def latest_capture(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return rows.dropDuplicates(["server_name", "check_date", *keys]) if keys else rows
 
 
+def last_before(moments: DataFrame, at: str, rows: DataFrame, time: str, columns: list[str], *,
+                inclusive: bool = False, ties: list[str] | None = None) -> DataFrame:
+    """For each (server_name, `at`) of `moments`, the server's last row of `rows` before that moment.
+
+    Rows at the moment itself count only if `inclusive`. Of rows at the same time, the greatest by `ties` is taken. Output:
+    server_name, `at` and the columns, null where no row comes before. Both sides are sorted into one sequence per
+    server and read once, so `rows` should hold a capture or an event each, not all series of a capture.
+    """
+    keys = [f"_tie{i}" for i in range(len(ties or []))]
+    value = F.struct(*columns).alias("_row")
+    known = rows.select("server_name", F.col(time).alias(at), F.lit(0 if inclusive else 1).alias("_order"),
+                        *[F.col(t).alias(k) for t, k in zip(ties or [], keys)], value)
+    asked = moments.select("server_name", at).distinct().withColumn("_order", F.lit(1 if inclusive else 0)) \
+        .withColumn("_asked", F.lit(True))
+    both = known.unionByName(asked, allowMissingColumns=True)
+    so_far = Window.partitionBy("server_name").orderBy(at, "_order", *keys).rowsBetween(Window.unboundedPreceding, 0)
+    return (both.withColumn("_row", F.last("_row", ignorenulls=True).over(so_far)).where("_asked")
+            .select("server_name", at, *[F.col(f"_row.{c}") for c in columns]))
+
+
 def earliest_extract(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key from its earliest extract (smallest check_date).
 

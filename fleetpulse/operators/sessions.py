@@ -61,6 +61,22 @@ def head_blocker_chains(requests: DataFrame) -> DataFrame:
     return edges.groupBy("server_name", "check_date").applyInPandas(_walk_chains, CHAIN_SCHEMA)
 
 
+def blocking_culprits(requests: DataFrame) -> DataFrame:
+    """The logins and programs that head blocking chains: at how many captures, how many sessions they blocked, how deep and for
+    how long, and at how many captures a head was idle. Chains that loop have no head and are left out."""
+    session = ["server_name", "check_date", "session_id"]
+    who = requests.groupBy(*session).agg(
+        F.min("login_name").alias("login_name"), F.min("program_name").alias("program_name"),
+        F.max("wait_duration_ms").alias("waited_ms"), F.max((F.col("status") == "sleeping").cast("int")).alias("idle"))
+    blocked = head_blocker_chains(requests).where(~F.col("in_cycle"))
+    heads = who.select("server_name", "check_date", F.col("session_id").alias("head_session_id"), "login_name", "program_name", "idle")
+    rows = (blocked.join(who.select(*session, "waited_ms"), session, "left")
+            .join(heads, ["server_name", "check_date", "head_session_id"], "left"))
+    return rows.groupBy("server_name", "login_name", "program_name").agg(
+        F.count_distinct("check_date").alias("captures"), F.count(F.lit(1)).alias("blocked"), F.max("depth").alias("max_depth"),
+        F.max("waited_ms").alias("longest_wait_ms"), F.count_distinct(F.when(F.col("idle") == 1, F.col("check_date"))).alias("idle_captures"))
+
+
 def _with_db_name(df: DataFrame, database_states: DataFrame | None) -> DataFrame:
     if database_states is None:
         return df.withColumn("database_name", F.lit(None).cast("string"))

@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from ..functions.core import idiv, minutes_crossed, ratio
 from ..functions.findings import rule_findings, text, to_findings, union_findings
-from .pairs import adjacent_captures, latest_capture
+from .audit import admin_command_forms
+from .pairs import dedup_for_pairing, last_before, latest_capture, pair_captures
 
 STATEMENT = ["sql_handle", "plan_handle", "statement_start_offset"]
 MATCH = ["sql_handle", "plan_handle", "statement_start_offset", "statement_end_offset", "plan_generation_num"]
 METRICS = {"cpu": "total_worker_time", "reads": "total_logical_reads", "executions": "execution_count",
            "duration": "total_elapsed_time"}
+#: What a capture pair's statements are compared by, and the total each comes from.
+DELTAS = {"delta_executions": "execution_count", "delta_elapsed_us": "total_elapsed_time",
+          "delta_reads": "total_logical_reads", "delta_cpu_us": "total_worker_time"}
 QS_KEY = ["server_name", "check_date", *STATEMENT]
 
 
@@ -47,20 +51,20 @@ def filter_workload(qs: DataFrame, selector: str = "USER") -> DataFrame:
 
 def query_pairs(qs: DataFrame) -> DataFrame:
     """Matched statements of each query capture and the server's previous one, with deltas."""
-    rows = qs.dropDuplicates(["server_name", "check_date", *MATCH])
-    caps = adjacent_captures(rows).where(F.col("previous_check_date").isNotNull())
-    cur = rows.join(caps, ["server_name", "check_date"])
-    prev = rows.select("server_name", F.col("check_date").alias("previous_check_date"), *MATCH,
-                       *[F.col(c).alias(f"prev_{c}") for c in
-                         ("execution_count", "total_elapsed_time", "total_logical_reads", "total_worker_time",
-                          "total_logical_writes", "total_clr_time")])
-    p = cur.join(prev, ["server_name", "previous_check_date", *MATCH])
-    return p.select(
-        "*",
-        (F.col("execution_count") - F.col("prev_execution_count")).alias("delta_executions"),
-        (F.col("total_elapsed_time") - F.col("prev_total_elapsed_time")).alias("delta_elapsed_us"),
-        (F.col("total_logical_reads") - F.col("prev_total_logical_reads")).alias("delta_reads"),
-        (F.col("total_worker_time") - F.col("prev_total_worker_time")).alias("delta_cpu_us"))
+    rows = dedup_for_pairing(qs.select("server_name", "check_date", *MATCH, *DELTAS.values()), MATCH)
+    p = pair_captures(rows, MATCH, list(DELTAS.values()))
+    return p.select("*", *[(F.col(c) - F.col(f"prev_{c}")).alias(name) for name, c in DELTAS.items()])
+
+
+def cache_changes(qs: DataFrame) -> DataFrame:
+    """How much the totals of a server's whole plan cache changed since its previous query capture.
+
+    Every statement counts, also one that entered or left the cache in between.
+    """
+    rows = qs.select("server_name", "check_date", *MATCH, *DELTAS.values()).dropDuplicates(["server_name", "check_date", *MATCH])
+    totals = rows.groupBy("server_name", "check_date").agg(*[F.sum(c).alias(c) for c in DELTAS.values()])
+    w = Window.partitionBy("server_name").orderBy("check_date")
+    return totals.select("server_name", "check_date", *[(F.col(c) - F.lag(c).over(w)).alias(name) for name, c in DELTAS.items()])
 
 
 def score_queries(qs: DataFrame, n: int = 10) -> DataFrame:
@@ -190,11 +194,10 @@ def distinct_query_shapes(qs: DataFrame, lg_config_k: int = 12) -> DataFrame:
 
 
 def query_sample_shares(qs: DataFrame, n: int = 10) -> DataFrame:
-    """For scored statements: sample and lifetime figures with their share of the server's totals."""
+    """For scored statements: sample and lifetime figures with their share of the server's totals. The totals of a sample
+    are the change of the whole cache."""
     scored = score_queries(qs, n)
-    pairs = query_pairs(qs)
-    sample_tot = pairs.groupBy("server_name", "check_date").agg(
-        *[F.sum(c).alias(f"_s_{c}") for c in ("delta_executions", "delta_elapsed_us", "delta_cpu_us", "delta_reads")])
+    sample_tot = cache_changes(qs).withColumnsRenamed({c: f"_s_{c}" for c in DELTAS})
     rows = qs.dropDuplicates(["server_name", "check_date", *MATCH])
     life_cols = ["execution_count", "total_elapsed_time", "total_worker_time", "total_logical_reads",
                  "total_logical_writes", "total_clr_time"]
@@ -226,6 +229,46 @@ def query_sample_shares(qs: DataFrame, n: int = 10) -> DataFrame:
         pct("total_clr_time", "_t_total_clr_time").alias("clr_pct"))
 
 
+# ----------------------------------------------------------------------------------------------
+# Plans over time
+# ----------------------------------------------------------------------------------------------
+
+def plan_change_impact(qs: DataFrame) -> DataFrame:
+    """Every plan of a query shape next to the plan compiled before it, with the cost per execution of both.
+
+    A plan's figures are its statements' latest totals, so captures in between and repeated rows don't matter. Plans that
+    never ran are left out. The statements are added up before a shape's plans are put in order, so a shape with very many
+    plans costs one row for each.
+    """
+    shape, plan = ["server_name", "database_id", "query_hash"], ["plan_handle", "creation_time"]
+    costs = ["execution_count", "total_elapsed_time", "total_worker_time", "total_logical_reads"]
+    last = qs.groupBy(*shape, *plan, "sql_handle", "statement_start_offset").agg(F.max(F.struct("check_date", *costs)).alias("_last"))
+    totals = last.groupBy(*shape, *plan).agg(*[F.sum(f"_last.{c}").alias(c) for c in costs]).where("execution_count > 0")
+    figures = {"plan_handle": F.col("plan_handle"), "executions": F.col("execution_count"),
+               **{name: F.col(c) / F.col("execution_count") for name, c in
+                  (("mean_elapsed_us", "total_elapsed_time"), ("mean_cpu_us", "total_worker_time"), ("mean_reads", "total_logical_reads"))}}
+    in_order = Window.partitionBy(*shape).orderBy("creation_time", "plan_handle")
+    both = totals.select(*shape, "creation_time", *[v.alias(k) for k, v in figures.items()]).select(
+        "*", *[F.lag(k).over(in_order).alias(f"previous_{k}") for k in figures])
+    return both.where(F.col("previous_executions").isNotNull()).select(
+        *shape, *plan, "executions", "mean_elapsed_us", "mean_cpu_us", "mean_reads", *[f"previous_{k}" for k in figures],
+        F.try_divide("mean_elapsed_us", "previous_mean_elapsed_us").alias("elapsed_ratio"))
+
+
+def plan_cache_age(qs: DataFrame, trace: DataFrame, recent_minutes: int = 15) -> DataFrame:
+    """Per query capture, how old the oldest cached plan is, whether the cache was erased recently, and who last cleared it."""
+    captures = qs.groupBy("server_name", "check_date").agg(F.min("creation_time").alias("oldest_plan_at"))
+    clears = trace.where((F.col("event_class") == 116) & (F.rtrim(admin_command_forms()[0]) == "DBCC FREEPROCCACHE")).select(
+        "server_name", "start_time", "event_sequence", F.col("start_time").alias("last_clear_at"),
+        F.coalesce(F.nullif("nt_user_name", F.lit("")), "login_name").alias("last_clear_by"))
+    cleared = last_before(captures, "check_date", clears, "start_time", ["last_clear_at", "last_clear_by"], inclusive=True,
+                          ties=["event_sequence"])
+    age_us = F.unix_micros("check_date") - F.unix_micros("oldest_plan_at")
+    return captures.join(cleared, ["server_name", "check_date"]).select(
+        "server_name", "check_date", "oldest_plan_at", idiv(age_us, F.lit(60_000_000)).alias("age_minutes"),
+        (age_us < recent_minutes * 60_000_000).alias("erased_recently"), "last_clear_at", "last_clear_by")
+
+
 # ----------------------------------------------------------------------------------------------
 # Findings
 # ----------------------------------------------------------------------------------------------

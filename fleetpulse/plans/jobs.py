@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from ..operators import audit as A
 from ..operators import counters as C
 from ..operators import cpu as CPU
+from ..operators import databases as DB
 from ..operators import reporting as R
 from ..operators import sampled as SM
 from ..operators import servers as SV
 from ..operators import sessions as SS
 from ..operators import files as FL
+from ..operators import trace as TR
 from ..operators import waits as W
 from ..operators import workload as Q
 from ..sources import history as HI
@@ -25,7 +27,9 @@ from ..sources.reports import run_folder, write_report
 from ..sources.telemetry import Telemetry
 from ..streaming import deltas as SD
 from ..streaming import findings as SF
+from ..streaming import triage as ST
 from . import health as H
+from . import triage as TG
 
 
 def _t(spark: SparkSession, base_dir: str) -> Telemetry:
@@ -432,6 +436,72 @@ def sampled_triage(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.sampled_triage(_t(spark, base_dir))
 
 
+# ------------------------------------------------------------------ reviews over time
+def finding_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return DB.finding_lifecycle(t.database_states)
+
+
+def recovery_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return DB.recovery_exposure(t.database_states, t.backup_history)
+
+
+def plan_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return Q.plan_change_impact(t.query_stat_samples)
+
+
+def plan_cache_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return Q.plan_cache_age(t.query_stat_samples, t.trace_events)
+
+
+def restart_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return SV.restart_review(t.server_snapshots, t.trace_events, t.wait_samples)
+
+
+def config_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return SV.config_outliers(t.config_values)
+
+
+def error_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return TR.error_signatures(t.trace_events)
+
+
+def trace_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return TR.trace_coverage(t.trace_events, t.config_values)
+
+
+def capacity_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return FL.capacity_forecast(t.file_samples)
+
+
+def blocking_culprits(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return SS.blocking_culprits(t.active_requests)
+
+
+def startup_triage(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return TG.startup_triage(t)
+
+
+def expert_triage(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return TG.expert_triage(t)
+
+
+def instant_triage(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return TG.instant_triage(t)
+
+
 # ------------------------------------------------------------------ reports, histories and streams
 def cpu_utilization_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The CPU report job: per-minute CPU split per server, one CSV file per server."""
@@ -507,3 +577,7 @@ def stream_findings(spark: SparkSession, base_dir: str) -> DataFrame:
         SD.run_delta_stream(spark, base_dir, kind, root)
         outputs[kind] = f"{root}/out"
     return SF.stream_findings(spark, outputs, HI.table_root(spark, "stream_findings", base_dir))
+
+
+def stream_triage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.stream_triage(spark, base_dir, HI.table_root(spark, "stream_triage", base_dir))
