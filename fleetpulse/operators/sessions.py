@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.findings import text, to_findings, union_findings
+from ..functions.findings import rule_findings, text, to_findings, union_findings
 from .pairs import adjacent_captures, earliest_extract
 from .workload import database_names
 
@@ -95,29 +95,25 @@ def session_problems(requests: DataFrame, snapshots: DataFrame, database_states:
     rows = _with_db_name(_sampled_captures(requests), database_states)
     cloud = (snapshots.groupBy("server_name").agg(F.max_by("engine_edition", "check_date").alias("_ed"))
              .where(F.col("_ed") == 5).select("server_name"))
-    blocked = rows.where(F.col("wait_type").startswith("LCK") & (F.col("wait_duration_ms") > 30000)
-                         & F.col("blocking_session_id").isNotNull()).join(cloud, "server_name", "left_anti")
-    f5 = to_findings(blocked, 5, 1, "Blocking", "Session blocking others on locks", database=F.col("database_name"),
-                     subject=F.col("blocking_session_id").cast("string"), details_int=F.col("wait_duration_ms"),
-                     details=text("Session ", F.col("session_id"), " waited ", F.col("wait_duration_ms"),
-                                  " ms on ", F.col("wait_type")))
-    sleeping = rows.where((F.col("status") == "sleeping")
-                          & (F.col("last_request_end_time") < F.col("check_date") - F.expr("INTERVAL 10 SECONDS"))
-                          & (F.col("open_transaction_count") > 0) & F.col("holds_workspace_lock")
-                          & (F.col("lock_count") > 1))
-    f8 = to_findings(sleeping, 8, 50, "Blocking", "Sleeping session holds an open transaction",
-                     database=F.col("database_name"), subject=F.col("session_id").cast("string"),
-                     details=text("Idle since ", F.col("last_request_end_time"), " with ",
-                                  F.col("open_transaction_count"), " open transaction(s)"))
-    implicit = rows.where(F.col("transaction_name") == "implicit_transaction")
-    f37 = to_findings(implicit, 37, 50, "Query Problems", "Implicit transaction is open",
-                      database=F.col("database_name"), subject=F.col("session_id").cast("string"),
-                      details=text("Login ", F.col("login_name"), " from ", F.col("program_name")))
-    rollback = rows.where(F.col("status") == "rollback")
-    f9 = to_findings(rollback, 9, 1, "Query Problems", "Transaction is rolling back",
-                     database=F.col("database_name"), subject=F.col("session_id").cast("string"),
-                     details=text("Rollback ", F.coalesce(F.col("percent_complete"), F.lit(0)), "% complete"))
-    return union_findings([f5, f8, f37, f9]).distinct()
+    rows = rows.join(cloud.withColumn("_cloud", F.lit(True)), "server_name", "left")
+    blocked = (F.col("wait_type").startswith("LCK") & (F.col("wait_duration_ms") > 30000) & F.col("blocking_session_id").isNotNull()
+               & F.col("_cloud").isNull())
+    sleeping = ((F.col("status") == "sleeping")
+                & (F.col("last_request_end_time") < F.col("check_date") - F.expr("INTERVAL 10 SECONDS"))
+                & (F.col("open_transaction_count") > 0) & F.col("holds_workspace_lock") & (F.col("lock_count") > 1))
+    of_session = dict(database=F.col("database_name"), subject=F.col("session_id").cast("string"))
+    return rule_findings(rows, [
+        (blocked, 5, 1, "Blocking", "Session blocking others on locks",
+         dict(database=F.col("database_name"), subject=F.col("blocking_session_id").cast("string"), details_int=F.col("wait_duration_ms"),
+              details=text("Session ", F.col("session_id"), " waited ", F.col("wait_duration_ms"), " ms on ", F.col("wait_type")))),
+        (sleeping, 8, 50, "Blocking", "Sleeping session holds an open transaction",
+         dict(**of_session, details=text("Idle since ", F.col("last_request_end_time"), " with ", F.col("open_transaction_count"),
+                                         " open transaction(s)"))),
+        (F.col("transaction_name") == "implicit_transaction", 37, 50, "Query Problems", "Implicit transaction is open",
+         dict(**of_session, details=text("Login ", F.col("login_name"), " from ", F.col("program_name")))),
+        (F.col("status") == "rollback", 9, 1, "Query Problems", "Transaction is rolling back",
+         dict(**of_session, details=text("Rollback ", F.coalesce(F.col("percent_complete"), F.lit(0)), "% complete"))),
+    ]).distinct()
 
 
 def maintenance_activity(requests: DataFrame, file_samples: DataFrame, backups: DataFrame,
@@ -146,17 +142,15 @@ def maintenance_activity(requests: DataFrame, file_samples: DataFrame, backups:
                      details_int=F.round(F.col("_db_gb")).cast("long"),
                      details=text("Running since ", F.col("start_time"), "; database ", F.round("_db_gb", 1),
                                   " GB; recent full backups took ", F.round("_avg_min", 1), " min on average"))
-    f2 = to_findings(rows.where(cmd.startswith("DBCC") & F.col("holds_workspace_lock")), 2, 1, "Maintenance",
-                     "Consistency check running", database=F.col("database_name"),
-                     subject=F.col("session_id").cast("string"), details=text("Running since ", F.col("start_time")))
+    of_session = dict(database=F.col("database_name"), subject=F.col("session_id").cast("string"))
     program = F.lower(F.coalesce(F.col("program_name"), F.lit("")))
-    f3 = to_findings(rows.where(cmd.startswith("RESTORE") & F.col("holds_workspace_lock")
-                                & ~program.contains("log shipping") & ~program.contains("logshipping")),
-                     3, 1, "Maintenance", "Restore running", database=F.col("database_name"),
-                     subject=F.col("session_id").cast("string"),
-                     details=text(F.coalesce(F.col("percent_complete"), F.lit(0)), "% complete"))
-    f4 = to_findings(rows.where(F.col("wait_type") == "PREEMPTIVE_OS_WRITEFILEGATHER"), 4, 1, "Maintenance",
-                     "File growth in progress", database=F.col("database_name"),
-                     subject=F.col("session_id").cast("string"), details_int=F.col("wait_duration_ms"),
-                     details=text("Zeroing a file for ", F.col("wait_duration_ms"), " ms"))
-    return union_findings([f1, f2, f3, f4])
+    others = rule_findings(rows, [
+        (cmd.startswith("DBCC") & F.col("holds_workspace_lock"), 2, 1, "Maintenance", "Consistency check running",
+         dict(**of_session, details=text("Running since ", F.col("start_time")))),
+        (cmd.startswith("RESTORE") & F.col("holds_workspace_lock")
+         & ~program.contains("log shipping") & ~program.contains("logshipping"), 3, 1, "Maintenance", "Restore running",
+         dict(**of_session, details=text(F.coalesce(F.col("percent_complete"), F.lit(0)), "% complete"))),
+        (F.col("wait_type") == "PREEMPTIVE_OS_WRITEFILEGATHER", 4, 1, "Maintenance", "File growth in progress",
+         dict(**of_session, details_int=F.col("wait_duration_ms"), details=text("Zeroing a file for ", F.col("wait_duration_ms"), " ms"))),
+    ])
+    return union_findings([f1, others])

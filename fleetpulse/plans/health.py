@@ -24,22 +24,29 @@ from ..operators.pairs import latest_capture
 from ..sources.telemetry import Telemetry
 
 
-def core_audit_findings(t: Telemetry) -> DataFrame:
-    """The audit families whose output is fully specified, as one findings table (suite 'audit')."""
+def core_audit_findings(t: Telemetry, share_latest: bool = True) -> DataFrame:
+    """The audit families whose output is fully specified, as one findings table (suite 'audit').
+
+    Like the whole audit, they share each server's latest captures and one pass over the trace.
+    """
+    latest = shared_latest(t, CORE_LATEST_TABLES) if share_latest else {name: t[name] for name in CORE_LATEST_TABLES}
+    events = A.audited_events(t.trace_events).checkpoint() if share_latest and can_share(t) else None
+    dbs, files = latest["database_states"], latest["file_samples"]
     parts = [
-        A.backup_freshness(t.database_states, t.backup_history, t.file_samples),
-        A.database_config_drift(t.database_states),
-        FL.tempdb_layout(t.file_samples),
-        FL.storage_health(t.file_samples),
-        A.memory_audit(t.server_snapshots, t.config_values),
-        A.trace_findings(t.trace_events),
-        A.admin_command_findings(t.trace_events),
+        A.backup_freshness(dbs, t.backup_history, t.file_samples),
+        A.database_config_drift(dbs),
+        FL.tempdb_layout(files),
+        FL.storage_health(files),
+        A.memory_audit(latest["server_snapshots"], latest["config_values"]),
+        A.trace_findings(t.trace_events, events),
+        A.admin_command_findings(t.trace_events, events),
         Q.plan_pattern_findings(t.query_stat_samples, t.database_states),
     ]
     return with_suite(union_findings(parts), "audit")
 
 
-SHARED_LATEST_TABLES = ("server_snapshots", "database_states", "config_values", "file_samples", "wait_samples")
+CORE_LATEST_TABLES = ("server_snapshots", "database_states", "config_values", "file_samples")
+SHARED_LATEST_TABLES = (*CORE_LATEST_TABLES, "wait_samples")
 
 
 def can_share(t: Telemetry) -> bool:
@@ -53,7 +60,7 @@ def can_share(t: Telemetry) -> bool:
     return True
 
 
-def shared_latest(t: Telemetry) -> dict[str, DataFrame]:
+def shared_latest(t: Telemetry, tables: tuple[str, ...] = SHARED_LATEST_TABLES) -> dict[str, DataFrame]:
     """Each server's latest capture of the tables that most audit families read,
     computed once per run and checkpointed to the shared folder.
 
@@ -63,8 +70,8 @@ def shared_latest(t: Telemetry) -> dict[str, DataFrame]:
     """
     if not can_share(t):
         # No shared folder named: same results, each family reads the tables itself.
-        return {name: t[name] for name in SHARED_LATEST_TABLES}
-    return {name: latest_capture(t[name]).checkpoint() for name in SHARED_LATEST_TABLES}
+        return {name: t[name] for name in tables}
+    return {name: latest_capture(t[name]).checkpoint() for name in tables}
 
 
 def audit_findings(t: Telemetry, plan_cache: bool = False, server_info: bool = False,
@@ -121,8 +128,13 @@ def audit_health_check(t: Telemetry, plan_cache: bool = True, server_info: bool
 
 
 def sampled_findings(t: Telemetry, expert: bool = False, latency_ms: int = 100) -> DataFrame:
-    """Every sampled rule family for each capture and the server's previous capture."""
+    """Every sampled rule family for each capture and the server's previous capture.
+
+    The wait findings, a few rows per capture, also decide which slow files count, so they are computed once.
+    """
     wf = W.wait_findings(t.wait_samples)
+    if can_share(t):
+        wf = wf.checkpoint()
     parts = [
         SS.maintenance_activity(t.active_requests, t.file_samples, t.backup_history, t.database_states),
         SS.session_problems(t.active_requests, t.server_snapshots, t.database_states),
