@@ -294,6 +294,27 @@ def wait_category_trend(waits: DataFrame, categories: DataFrame | None = None) -
                     F.try_divide(F.col("wait_ms") * 100.0, total).alias("pct_of_hour"))
 
 
+def wait_attribution(waits: DataFrame, requests: DataFrame, categories: DataFrame | None = None) -> DataFrame:
+    """Every day's waiting time spread over the logins, programs and databases that were seen waiting.
+
+    A wait type's time on a server and day is shared equally among the requests seen in that wait. Where none was seen, it stays in
+    one row without a culprit, so the shares always add up to the whole. Requests are counted per culprit before
+    they meet the waits, so a wait that very many requests share costs a few rows.
+    """
+    day, wait = F.to_date("check_date").alias("day"), ["server_name", "day", "wait_type"]
+    sums = (wait_deltas(waits, categories).where(~F.col("is_ignorable")).groupBy("server_name", day, "wait_type")
+            .agg(F.sum("delta_wait_ms").alias("all_ms")).where("all_ms > 0")
+            .withColumn("day_ms", F.sum("all_ms").over(Window.partitionBy("server_name", "day"))))
+    who = ["login_name", "program_name", "database_id"]
+    seen = (requests.where(F.col("wait_type").isNotNull()).dropDuplicates().groupBy("server_name", day, "wait_type", *who)
+            .agg(F.count(F.lit(1)).alias("sightings")))
+    everyone = seen.groupBy(*wait).agg(F.sum("sightings").alias("all_sightings"))
+    share = F.coalesce(F.col("all_ms") * F.col("sightings") / F.col("all_sightings"), F.col("all_ms").cast("double"))
+    return (sums.join(everyone, wait, "left").join(seen, wait, "left").withColumn("wait_ms", share)
+            .select(*wait, *who, F.coalesce("sightings", F.lit(0)).alias("sightings"), "wait_ms",
+                    (F.col("wait_ms") * 100 / F.col("day_ms")).alias("pct")))
+
+
 def fleet_bottleneck_ranking(waits: DataFrame, snapshots: DataFrame, categories: DataFrame | None = None) -> DataFrame:
     """Rank servers by waiting time per core per second, naming each one's dominant wait category."""
     deltas = wait_deltas(waits, categories).where(~F.col("is_ignorable"))

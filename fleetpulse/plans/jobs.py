@@ -14,6 +14,7 @@ from ..operators import audit as A
 from ..operators import counters as C
 from ..operators import cpu as CPU
 from ..operators import databases as DB
+from ..operators import quality as TQ
 from ..operators import reporting as R
 from ..operators import sampled as SM
 from ..operators import servers as SV
@@ -24,6 +25,7 @@ from ..operators import waits as W
 from ..operators import workload as Q
 from ..sources import history as HI
 from ..sources.reports import run_folder, write_report
+from ..sources.schemas import TABLES
 from ..sources.telemetry import Telemetry
 from ..streaming import deltas as SD
 from ..streaming import findings as SF
@@ -502,6 +504,16 @@ def instant_triage(spark: SparkSession, base_dir: str) -> DataFrame:
     return TG.instant_triage(t)
 
 
+def wait_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return W.wait_attribution(t.wait_samples, t.active_requests)
+
+
+def telemetry_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return TQ.telemetry_quality({name: t[name] for name in TABLES})
+
+
 # ------------------------------------------------------------------ reports, histories and streams
 def cpu_utilization_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The CPU report job: per-minute CPU split per server, one CSV file per server."""

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from test_rule_results import BEFORE, NOW, ago, found, table
 
-from fleetpulse.operators import databases, files, servers, sessions, trace, workload
+from fleetpulse.operators import databases, files, quality, servers, sessions, trace, waits, workload
 from fleetpulse.plans import triage
 from fleetpulse.sources.schemas import SCHEMAS
 from fleetpulse.sources.telemetry import Telemetry
@@ -195,8 +195,6 @@ def test_expert_triage_shares_of_the_whole_cache(spark):
 
 
 def test_expert_triage_holds_every_figure_of_its_reports(spark, data_root):
-    from fleetpulse.operators import waits
-
     t = Telemetry(spark, os.path.join(data_root, "sf0.001"))
     report = waits.wait_sample_report(t.wait_samples, t.server_snapshots)
     got = triage.expert_triage(t).where("report = 'waits' and measure = 'waits'")
@@ -216,3 +214,31 @@ def test_instant_triage_needs_one_capture_only(spark):
     assert found(got, "server_name", "check_id", "priority", "details_int") == [("s", 19, 250, 10), ("s", 21, 251, 2), ("s", 22, 251, 2), ("s", 40, 251, 1)]
     tables["server_snapshots"].append({"check_date": BEFORE, "start_time": ago(days=1), "cpu_ticks": 1000, "ms_ticks": 10})
     assert found(triage.instant_triage(telemetry(spark, **tables)).where(f"check_date = '{NOW}'"), "check_id") == [(19,), (21,), (22,), (40,)]
+
+
+def test_waiting_time_is_shared_among_those_seen_waiting(spark):
+    wait = lambda name, ms, at: {"wait_type": name, "waiting_tasks_count": 1 + ms, "wait_time_ms": ms, "signal_wait_time_ms": 0, "check_date": at}
+    samples = [wait("A", 1, BEFORE), wait("A", 301, NOW), wait("B", 1, BEFORE), wait("B", 101, NOW), wait("C", 5, BEFORE), wait("C", 5, NOW),
+               wait("LAZYWRITER_SLEEP", 1, BEFORE), wait("LAZYWRITER_SLEEP", 999, NOW)]
+    request = lambda number, login, name, **more: {"session_id": number, "login_name": login, "wait_type": name, "database_id": 5, **more}
+    requests = [request(1, "ann", "A"), request(1, "ann", "A"), request(2, "ann", "A", check_date=ago(hours=8)), request(3, None, "A"),
+                request(4, "bo", "b"), request(5, "bo", None), request(6, "bo", "A", check_date=ago(days=1))]
+    got = waits.wait_attribution(table(spark, "wait_samples", samples), table(spark, "active_requests", requests))
+    assert found(got, "wait_type", "login_name", "database_id", "sightings", "wait_ms", "pct") == sorted([
+        ("A", "ann", 5, 2, 200.0, 50.0), ("A", None, 5, 1, 100.0, 25.0), ("B", None, None, 0, 100.0, 25.0)], key=str)
+
+
+def test_telemetry_quality_shows_copies_gaps_and_silence(spark):
+    yesterday = ago(days=1)
+    file = {"database_id": 5, "file_id": 1, "landed_at": NOW}
+    tables = {"server_snapshots": [{}, {"check_date": BEFORE}, {"check_date": yesterday}],
+              "file_samples": [file, {**file, "landed_at": NOW + dt.timedelta(hours=2, seconds=1)}, {**file, "file_id": None, "size": 1}, {**file, "file_id": 1, "database_id": None}],
+              "log_segments": [{"server_name": "t"}]}
+    got = quality.telemetry_quality({name: table(spark, name, rows) for name, rows in tables.items()})
+    rows = {(r["table_name"], r["server_name"], r["day"].day): tuple(r)[3:] for r in got.collect()}
+    assert rows == {
+        ("server_snapshots", "s", 20): (2, 0, 2, None, 1425, False), ("server_snapshots", "s", 19): (1, 0, 1, None, None, False),
+        ("file_samples", "s", 20): (4, 1, 1, 1, None, False), ("file_samples", "s", 19): (0, 0, 0, 0, None, True),
+        ("log_segments", "s", 20): (0, 0, 0, None, None, True), ("log_segments", "s", 19): (0, 0, 0, None, None, True),
+        ("server_snapshots", "t", 20): (0, 0, 0, None, None, False), ("file_samples", "t", 20): (0, 0, 0, 0, None, False),
+        ("log_segments", "t", 20): (1, 0, 1, None, None, False)}
