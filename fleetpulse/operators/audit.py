@@ -710,101 +710,3 @@ def transaction_audit(counters: DataFrame, snapshots: DataFrame, requests: DataF
                                  subject=F.col("database_id").cast("string"), details_int=F.col("_n"),
                                  details=text(F.col("_n"), " open, oldest since ", F.col("_oldest"))))
     return union_findings(parts)
-
-
-# ----------------------------------------------------------------------------------------------
-# Rule families whose inputs are not in the landed telemetry
-# ----------------------------------------------------------------------------------------------
-
-def alert_coverage(snapshots: DataFrame, alerts: DataFrame | None = None, operators: DataFrame | None = None) -> DataFrame:
-    """Missing or inert alerts (30, 59, 61, 96, 98) and operators (31).
-
-    `alerts` (server_name, name, severity, message_id, is_enabled, has_notification, has_job) and
-    `operators` (server_name, name, is_enabled) are optional; without them the rules are skipped.
-    A supplied but empty alert table makes every server fire 30, 61 and 96.
-    """
-    spark = snapshots.sparkSession
-    servers = latest_capture(snapshots, []).select("server_name", "check_date").dropDuplicates(["server_name"])
-    parts = []
-    if alerts is not None:
-        a = alerts.groupBy("server_name").agg(
-            F.count(F.when(F.col("severity").between(19, 25), 1)).alias("_sev"),
-            F.count(F.when(F.col("message_id").isin(823, 824, 825), 1)).alias("_io"),
-            F.count(F.when(F.col("is_enabled") & ~F.col("has_notification") & ~F.col("has_job"), 1)).alias("_silent"))
-        j = servers.join(a, "server_name", "left").fillna(0, ["_sev", "_io", "_silent"])
-        parts += [
-            to_findings(j.where(F.col("_sev") < 7), 30, 200, "Monitoring", "Not all high-severity errors alert",
-                        details_int=F.col("_sev")),
-            to_findings(j.where(F.col("_sev") == 0), 61, 200, "Monitoring", "No alerts for severities 19-25"),
-            to_findings(j.where(F.col("_io") == 0), 96, 200, "Monitoring", "No alerts for corruption errors"),
-            to_findings(j.where(F.col("_silent") > 0), 59, 200, "Monitoring", "Alerts notify nobody",
-                        details_int=F.col("_silent")),
-            to_findings(alerts.where(~F.col("is_enabled")).join(servers, "server_name"), 98, 200, "Monitoring",
-                        "Alert is disabled", subject=F.col("name")),
-        ]
-    if operators is not None:
-        o = operators.where(F.col("is_enabled")).select("server_name").distinct()
-        parts.append(to_findings(servers.join(o, "server_name", "left_anti"), 31, 200, "Monitoring",
-                                 "No enabled operator"))
-    return union_findings(parts, spark)
-
-
-def index_audit(database_states: DataFrame, indexes: DataFrame | None = None) -> DataFrame:
-    """Hypothetical (46) and disabled (47) indexes and low fill factors (60), when an index
-    catalogue (server_name, database_name, name, is_hypothetical, is_disabled, fill_factor) is landed."""
-    spark = database_states.sparkSession
-    if indexes is None:
-        return union_findings([], spark)
-    ix = indexes.join(_latest_states(database_states).select("server_name", "check_date").distinct(), "server_name")
-    return union_findings([
-        to_findings(ix.where(F.col("is_hypothetical")), 46, 150, "Performance", "Hypothetical index",
-                    database=F.col("database_name"), subject=F.col("name")),
-        to_findings(ix.where(F.col("is_disabled")), 47, 100, "Performance", "Disabled index",
-                    database=F.col("database_name"), subject=F.col("name")),
-        to_findings(ix.where(F.col("fill_factor").between(1, 79) & ~F.col("is_disabled") & ~F.col("is_hypothetical"))
-                    .groupBy("server_name", "check_date", "database_name", "fill_factor").agg(F.count(F.lit(1)).alias("_n")),
-                    60, 100, "Performance", "Low fill factor", database=F.col("database_name"),
-                    subject=F.col("fill_factor").cast("string"), details_int=F.col("_n")),
-    ])
-
-
-def object_audit(database_states: DataFrame, objects: DataFrame | None = None) -> DataFrame:
-    """Stray user tables in system databases (27, 28, 29) and recompile procedures (78), when an
-    object catalogue (server_name, database_name, name, type, is_ms_shipped, is_recompiled) is landed."""
-    spark = database_states.sparkSession
-    if objects is None:
-        return union_findings([], spark)
-    ob = objects.join(_latest_states(database_states).select("server_name", "check_date").distinct(), "server_name")
-    user_table = (F.col("type") == "U") & ~F.col("is_ms_shipped")
-    db = F.lower("database_name")
-    return union_findings([
-        to_findings(ob.where(user_table & (db == "master") & ~F.col("name").isin("CommandLog", "SqlServerVersions")),
-                    27, 200, "Informational", "User table in master", database=F.col("database_name"),
-                    subject=F.col("name")),
-        to_findings(ob.where(user_table & (db == "msdb") & ~F.col("name").contains("DTA_")), 28, 200, "Informational",
-                    "User table in msdb", database=F.col("database_name"), subject=F.col("name")),
-        to_findings(ob.where(user_table & (db == "model")), 29, 200, "Informational", "User table in model",
-                    database=F.col("database_name"), subject=F.col("name")),
-        to_findings(ob.where(F.col("is_recompiled")), 78, 100, "Performance", "Procedure recompiles on every call",
-                    database=F.col("database_name"), subject=F.col("name")),
-    ])
-
-
-def maintenance_plan_audit(snapshots: DataFrame, packages: DataFrame | None = None) -> DataFrame:
-    """Shrink tasks (180) and rebuild followed by reorganize or update (181) in maintenance-plan
-    packages (server_name, name, package_type, package_xml), when landed. Step names are mined
-    with `xpath` on the package XML."""
-    spark = snapshots.sparkSession
-    if packages is None:
-        return union_findings([], spark)
-    servers = latest_capture(snapshots, []).select("server_name", "check_date").dropDuplicates(["server_name"])
-    p = packages.where(F.col("package_type") == 6).join(servers, "server_name")
-    steps = p.withColumn("_steps", F.xpath("package_xml", "//*[local-name()='Executable']/@*[local-name()='ObjectName']"))
-    joined = steps.withColumn("_all", F.array_join("_steps", ","))
-    return union_findings([
-        to_findings(joined.where(F.array_contains("_steps", "Shrink Database Task")), 180, 200, "Performance",
-                    "Maintenance plan shrinks databases", subject=F.col("name")),
-        to_findings(joined.where(F.col("_all").rlike("Rebuild.*(Reorganize|Update)")), 181, 100, "Performance",
-                    "Maintenance plan repeats index work after a rebuild", subject=F.col("name")),
-    ])
-

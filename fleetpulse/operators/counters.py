@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import lookups
 from ..functions.core import idiv, ratio
-from ..functions.findings import rule_findings, text, to_findings, union_findings
+from ..functions.findings import rule_findings, text, union_findings
 from .pairs import dedup_for_pairing, pair_captures
 
 SERIES = ["object_name", "counter_name", "instance_name"]
