@@ -20,8 +20,8 @@ def working_dir(spark: SparkSession) -> str:
     if not path:
         if not spark.sparkContext.master.startswith("local["):
             raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="corpus-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
