@@ -604,18 +604,35 @@ def admin_command_forms(text_col: str = "text_data") -> tuple[Column, Column]:
     return full, short
 
 
-def admin_command_findings(trace: DataFrame, events: DataFrame | None = None) -> DataFrame:
-    """Unusual administrative commands (203) and, per user, cache and buffer clears (207, 208),
-    wait-statistic clears (205), page writes (209) and shrinks (210)."""
+def admin_commands(trace: DataFrame, events: DataFrame | None = None) -> DataFrame:
+    """Each administrative command once, with both of its forms (`_full`, `_short`) and the user who gave it (`_user`)."""
     if events is None:
         ev = _trace_events(trace, _is_admin_command(),
                            ["text_data", "nt_user_name", "login_name", "application_name", "start_time"])
     else:
         ev = events.where(_is_admin_command())
     full, short = admin_command_forms()
-    ev = ev.withColumn("_full", full).withColumn("_short", F.rtrim(short)).withColumn(
+    return ev.withColumn("_full", full).withColumn("_short", F.rtrim(short)).withColumn(
         "_user", F.when(F.coalesce(F.col("nt_user_name"), F.lit("")) != "", F.col("nt_user_name"))
         .otherwise(F.col("login_name")))
+
+
+def is_buffer_clear() -> Column:
+    return F.rtrim(F.col("_full")) == "DBCC DROPCLEANBUFFERS"
+
+
+def is_plan_clear() -> Column:
+    return F.rtrim(F.col("_full")) == "DBCC FREEPROCCACHE"
+
+
+def is_shrink() -> Column:
+    return F.col("_short").startswith("DBCC SHRINK")
+
+
+def admin_command_findings(trace: DataFrame, events: DataFrame | None = None) -> DataFrame:
+    """Unusual administrative commands (203) and, per user, cache and buffer clears (207, 208),
+    wait-statistic clears (205), page writes (209) and shrinks (210)."""
+    ev = admin_commands(trace, events)
     benign = None
     for p in lookups.BENIGN_ADMIN_COMMANDS:
         c = F.coalesce(F.col("_full"), F.lit("")).like(p)
@@ -632,11 +649,11 @@ def admin_command_findings(trace: DataFrame, events: DataFrame | None = None) ->
                        details=text(F.col("_n"), " commands between ", F.col("_first"), " and ", F.col("_last")))
     compact = F.translate(F.col("_full"), " '\"", "")
     per_user_rules = [
-        (207, 10, "Buffer pool was emptied", F.rtrim(F.col("_full")) == "DBCC DROPCLEANBUFFERS"),
-        (208, 10, "Plan cache was emptied", F.rtrim(F.col("_full")) == "DBCC FREEPROCCACHE"),
+        (207, 10, "Buffer pool was emptied", is_buffer_clear()),
+        (208, 10, "Plan cache was emptied", is_plan_clear()),
         (205, 50, "Wait statistics were cleared", compact.startswith("DBCCSQLPERF(SYS.DM_OS_WAIT_STATS,CLEAR")),
         (209, 50, "Pages were written directly", F.col("_short") == "DBCC WRITEPAGE"),
-        (210, 10, "Files were shrunk", F.col("_short").startswith("DBCC SHRINK")),
+        (210, 10, "Files were shrunk", is_shrink()),
     ]
     counted = [F.struct(F.count(F.when(cond, 1)).alias("n"), F.max(F.when(cond, F.col("start_time"))).alias("last")).alias(f"_{cid}")
                for cid, _, _, cond in per_user_rules]

@@ -58,6 +58,12 @@ def cpu_records(ring: DataFrame, snapshots: DataFrame, n: int | None = 1000) ->
                          F.col("idle_pct").cast("int"), "other_pct", "event_time")
 
 
+def busy_at_capture(ring: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """CPU use (`busy`, in percent) at each capture, by its newest record."""
+    return parsed_records(ring, snapshots).groupBy("server_name", "check_date").agg(
+        (100 - F.max_by("idle_pct", "record_id")).alias("busy"))
+
+
 def cpu_hourly_profile(ring: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Hourly mean and peak engine CPU and mean other-process CPU per server, over every record."""
     rec = cpu_records(ring, snapshots, n=None)

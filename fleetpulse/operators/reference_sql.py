@@ -348,3 +348,23 @@ SELECT server_name, check_date, CAST(check_id AS INTEGER) AS check_id, name AS d
        coalesce(v, 'null') AS details
 FROM o WHERE f
 """
+
+FLEET_QUERY_PARETO_SQL = """
+WITH begun AS (SELECT server_name, min(check_date) AS begun FROM query_stat_samples GROUP BY 1),
+plans AS (
+  SELECT server_name, query_hash, creation_time, max(total_worker_time) AS cpu, min(total_worker_time) AS cpu0,
+         max(execution_count) AS n, min(execution_count) AS n0, max(total_logical_reads) AS r, min(total_logical_reads) AS r0
+  FROM query_stat_samples
+  GROUP BY server_name, query_hash, creation_time, sql_handle, plan_handle, statement_start_offset, statement_end_offset, plan_generation_num),
+shapes AS (
+  SELECT query_hash, CAST(sum(CASE WHEN creation_time <= begun THEN cpu - cpu0 ELSE cpu END) AS BIGINT) AS cpu_us,
+         CAST(sum(CASE WHEN creation_time <= begun THEN n - n0 ELSE n END) AS BIGINT) AS executions,
+         CAST(sum(CASE WHEN creation_time <= begun THEN r - r0 ELSE r END) AS BIGINT) AS logical_reads,
+         count(*) AS plans, count(DISTINCT server_name) AS servers
+  FROM plans JOIN begun USING (server_name) GROUP BY 1),
+ranked AS (
+  SELECT *, CAST(row_number() OVER w AS INTEGER) AS cost_rank, sum(cpu_us) OVER () AS total, sum(cpu_us) OVER w - cpu_us AS preceding
+  FROM shapes WINDOW w AS (ORDER BY cpu_us DESC, query_hash ROWS UNBOUNDED PRECEDING))
+SELECT query_hash, cost_rank, cpu_us, 100.0 * cpu_us / total AS pct, executions, logical_reads, plans, servers
+FROM ranked WHERE preceding * 100 < total * 95
+"""

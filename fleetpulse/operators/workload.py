@@ -356,3 +356,41 @@ def plan_cache_audit(qs: DataFrame, configs: DataFrame | None = None, min_plans:
                                  details_int=F.col("_n"), details=text(F.col("_n"), " single-use ad hoc plans")))
     return union_findings(parts)
 
+
+def fleet_query_pareto(qs: DataFrame, pct: int = 95) -> DataFrame:
+    """The query shapes that make up `pct`% of the fleet's CPU time over the whole history, with what they read and a sample text.
+
+    A plan counts with what it used since the history of its server began. Ranks need one order over the whole fleet. So that no
+    task sorts all shapes, they are grouped by the size of their CPU time, at most some thousand groups. These decide how much
+    time lies before each group, and only groups that reach into the share are ranked inside.
+    """
+    plan = ["server_name", "sql_handle", "plan_handle", "statement_start_offset", "statement_end_offset", "plan_generation_num",
+            "creation_time", "query_hash"]
+    used = {"cpu_us": "total_worker_time", "executions": "execution_count", "logical_reads": "total_logical_reads"}
+    begun = qs.groupBy("server_name").agg(F.min("check_date").alias("_begun"))
+    plans = qs.groupBy(*plan).agg(*[F.struct(F.max(c).alias("last"), F.min(c).alias("first")).alias(name) for name, c in used.items()])
+    before = F.col("creation_time") <= F.col("_begun")
+    shapes = plans.join(begun, "server_name").groupBy("query_hash").agg(
+        *[F.sum(F.col(f"{name}.last") - F.when(before, F.col(f"{name}.first")).otherwise(0)).alias(name) for name in used],
+        F.count(F.lit(1)).alias("plans"), F.count_distinct("server_name").alias("servers"))
+    shapes = shapes.withColumn("_size", F.when(F.col("cpu_us") > 0, F.floor(F.log2("cpu_us") * 64)).otherwise(-1))
+
+    exact = lambda c: F.col(c).cast("decimal(38,0)")
+    larger = Window.orderBy(F.desc("_size")).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (shapes.groupBy("_size").agg(F.sum(exact("cpu_us")).alias("_cpu"), F.count(F.lit(1)).alias("_shapes"))
+             .select("_size", F.coalesce(F.sum("_cpu").over(larger), F.lit(0)).alias("_cpu_before"),
+                     F.coalesce(F.sum("_shapes").over(larger), F.lit(0)).alias("_shapes_before"),
+                     F.sum("_cpu").over(Window.partitionBy()).alias("_total")))
+    within = lambda c: c * 100 < F.col("_total") * pct
+    order = Window.partitionBy("_size").orderBy(F.desc("cpu_us"), "query_hash")
+    so_far = F.coalesce(F.sum(exact("cpu_us")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    kept = (shapes.join(sizes.where(within(F.col("_cpu_before"))), "_size")
+            .withColumn("cost_rank", (F.row_number().over(order) + F.col("_shapes_before")).cast("int"))
+            .withColumn("_before", F.col("_cpu_before") + so_far).where(within(F.col("_before"))))
+
+    statement = statement_text_expr(F.col("batch_text"), F.col("statement_start_offset"), F.col("statement_end_offset"))
+    texts = (qs.where(F.col("batch_text").isNotNull()).join(kept.select("query_hash"), "query_hash", "left_semi")
+             .groupBy("query_hash").agg(F.min(statement).alias("statement")))
+    return kept.join(texts, "query_hash", "left").select(
+        "query_hash", "cost_rank", "cpu_us", (F.col("cpu_us").cast("double") * 100 / F.col("_total").cast("double")).alias("pct"),
+        "executions", "logical_reads", "plans", "servers", "statement")

@@ -21,6 +21,7 @@ from ..operators import servers as SV
 from ..operators import sessions as SS
 from ..operators import files as FL
 from ..operators import trace as TR
+from ..operators import trends as TD
 from ..operators import waits as W
 from ..operators import workload as Q
 from ..sources import history as HI
@@ -509,6 +510,26 @@ def wait_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.wait_attribution(t.wait_samples, t.active_requests)
 
 
+def unusual_captures(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return TD.unusual_captures(t.wait_samples, t.file_samples, t.cpu_ring_records, t.server_snapshots)
+
+
+def intervention_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return TD.intervention_impact(t.server_snapshots, t.config_values, t.trace_events, t.wait_samples, t.file_samples)
+
+
+def maintenance_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return TD.maintenance_windows(t.cpu_ring_records, t.server_snapshots, t.backup_history)
+
+
+def fleet_query_pareto(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return Q.fleet_query_pareto(t.query_stat_samples)
+
+
 def telemetry_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return TQ.telemetry_quality({name: t[name] for name in TABLES})

@@ -103,8 +103,7 @@ def instant_triage(t: Telemetry) -> DataFrame:
     files = (t.file_samples.dropDuplicates([*CAPTURE, "database_id", "file_id"]).groupBy(*CAPTURE)
              .agg(idiv(F.coalesce(F.sum(F.when(user, F.col("size"))), F.lit(0)), F.lit(131072)).alias("gb"),
                   F.count_distinct(F.when(user, F.col("database_id"))).alias("databases")).join(snaps, CAPTURE))
-    cpu = (CPU.parsed_records(t.cpu_ring_records, t.server_snapshots).groupBy(*CAPTURE)
-           .agg((100 - F.max_by("idle_pct", "record_id")).alias("busy")))
+    cpu = CPU.busy_at_capture(t.cpu_ring_records, t.server_snapshots)
     grants = (t.active_requests.dropDuplicates().groupBy(*CAPTURE)
               .agg(F.count(F.when(F.col("grant_request_time").isNotNull() & F.col("grant_queue_id").isNull(), 1)).alias("grants"))
               .join(snaps, CAPTURE))

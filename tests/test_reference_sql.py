@@ -32,6 +32,7 @@ CASES = [
     ("workload_hourly", jobs.workload_hourly, R.WORKLOAD_HOURLY_SQL, 0),
     ("plan_variety", jobs.plan_variety, R.PLAN_VARIETY_SQL, 0),
     ("database_config_drift", jobs.database_config_drift, R.DATABASE_CONFIG_DRIFT_SQL, 0),
+    ("fleet_query_pareto", jobs.fleet_query_pareto, R.FLEET_QUERY_PARETO_SQL, 1e-9),
 ]
 
 
