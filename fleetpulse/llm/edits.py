@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -79,6 +80,10 @@ class Walk:
 
 #: Four bands of six samples from each run of SAMPLES samples.
 BANDS = np.array([np.random.default_rng(i).choice(SAMPLES, 6, replace=False) + i // 4 * SAMPLES for i in range(4 * 31)])
+#: Short fingerprints have few of these, so they get twelve more for each of the lengths here that is near their own.
+SHORT = [5, 6, 7, 8, 10, 12, 15, 18, 22, 27, 33, 41, 51, 63]
+#: Texts that share a band meet in one task up to this number; more are dealt to several tasks.
+PART = 4096
 HEX = bytes(b"0123456789abcdef"[i % 16] for i in range(256))
 WALK: list[Walk] = []
 
@@ -97,9 +102,19 @@ def edit_fingerprint(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield batch.map(lambda t: walk.fingerprint(t or ""), na_action=None).astype(object)
 
 
-def bands_within(n: int) -> np.ndarray:
-    """The bands whose samples a fingerprint of n digits all has."""
-    return BANDS[BANDS.max(axis=1) < n]
+@cache
+def bands_of(n: int) -> list[tuple[int, np.ndarray]]:
+    """Number and places of each band of a fingerprint of n digits.
+
+    Fingerprints that are alike differ in length by a quarter at most, so two short ones have the bands of a length in common.
+    """
+    bands = [(i, band) for i, band in enumerate(BANDS) if band.max() < n]
+    for length in SHORT:
+        if length <= n <= length * 1.6:
+            width = min(6, (length + 1) // 2)
+            random = np.random.default_rng(length)
+            bands += [(1000 * length + i, np.sort(random.choice(length, width, replace=False))) for i in range(12)]
+    return bands or [(-1, np.arange(n))]
 
 
 def alike(left: str, right: str) -> float:
@@ -126,15 +141,45 @@ def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
 
 @F.pandas_udf(ArrayType(LongType()))
 def band_keys(prints: pd.Series) -> pd.Series:
-    """A number for each band of a fingerprint; one for the whole of a fingerprint too short for a band."""
+    """A number for each band of a fingerprint, with its digits there; one for the whole of a fingerprint too short for a band."""
     def keys(text: str) -> list[int]:
         digits = np.frombuffer(text.encode("ascii"), np.uint8)
-        parts = [(i, digits[band].tobytes()) for i, band in enumerate(bands_within(len(digits)))] or [(-1, digits.tobytes())]
-        return [xxh64_intdigest(part, i + 1) - 2**63 for i, part in parts]
+        return list({xxh64_intdigest(digits[band].tobytes(), i + 1) - 2**63 for i, band in bands_of(len(digits))})
 
     return prints.map(keys)
 
 
+def alike_groups(prints: list[str], least: float) -> np.ndarray:
+    """For each fingerprint, the smallest index of the group that links of likeness `least` or more (see `alike`) connect it with."""
+    lengths = np.array([len(p) for p in prints])
+    digits = np.zeros((len(prints), lengths.max()), np.uint8)
+    for row, text in zip(digits, prints):
+        row[:len(text)] = np.frombuffer(text.encode("ascii"), np.uint8)
+    weights = 2.0 ** np.maximum(np.arange(digits.shape[1]) // SAMPLES - 1, 0)
+    whole = np.concatenate(([0], np.cumsum(weights)))
+    roots = np.arange(len(prints))
+    for i in range(1, len(prints)):
+        n = lengths[i]
+        same = (digits[:i, :n] == digits[i, :n]) @ weights[:n]
+        near = np.flatnonzero(same / np.maximum(whole[np.maximum(lengths[:i], n)], 1) >= (least * 15 + 1) / 16)
+        if len(near):
+            joined(roots, np.full(len(near), i), near)
+    return roots
+
+
+def meeting_places(texts: DataFrame, part: int = PART) -> DataFrame:
+    """node and print of each text at every `place` where it is compared: texts that share a band meet at one place at least.
+
+    A band of more than `part` texts has a place for every two of its parts, so a very common one spreads over many tasks.
+    """
+    cells = texts.select("node", "print", F.explode(band_keys("print")).alias("cell"))
+    common = cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / part).alias("parts")).where("parts > 1")
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = cells.join(common, "cell", "left").select(
+        "node", "print", "cell", F.pmod("node", parts).alias("mine"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    return dealt.select("node", "print", F.xxhash64("cell", F.least("mine", "other"), F.greatest("mine", "other")).alias("place"))
+
+
 def similar_texts(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """doc_id and class_id: the smallest doc_id that links of likeness `least` or more lead to, the row's own included.
 
@@ -143,27 +188,23 @@ def similar_texts(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """
     prints = saved(docs.select("doc_id", edit_fingerprint("text").alias("print")), "edit-prints")
     texts = saved(prints.groupBy("print").agg(F.min("doc_id").alias("first_doc")).withColumn("node", F.xxhash64("print")), "edit-texts")
-    cells = texts.select("node", "print", F.explode(band_keys("print")).alias("cell")).repartition("cell")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = [b for b in batches if b.num_rows]
         if not received:
             return
-        rows = pa.Table.from_batches(received).sort_by("cell")
-        cell, node, text = rows["cell"].to_numpy(), rows["node"].to_numpy(), rows["print"]
-        starts = np.concatenate(([0], np.flatnonzero(cell[1:] != cell[:-1]) + 1, [len(cell)]))
-        roots = np.arange(len(cell))
+        rows = pa.Table.from_batches(received).sort_by("place")
+        place, node, text = rows["place"].to_numpy(), rows["node"].to_numpy(), rows["print"]
+        starts = np.concatenate(([0], np.flatnonzero(place[1:] != place[:-1]) + 1, [len(place)]))
         for start, end in zip(starts[:-1], starts[1:]):
             if end - start > 1:
-                members = text.slice(start, end - start).to_pylist()
-                for i in range(1, len(members)):
-                    for j in range(i):
-                        if roots[start + i] != roots[start + j] and alike(members[i], members[j]) >= least:
-                            joined(roots, np.array([start + i]), np.array([start + j]))
-        linked = np.flatnonzero(roots != np.arange(len(roots)))
-        yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[roots[linked]])], ["node", "to"])
-
-    placed = (texts.join(connected(cells.mapInArrow(search, "node long, to long")), "node", "left")
+                roots = alike_groups(text.slice(start, end - start).to_pylist(), least)
+                linked = np.flatnonzero(roots != np.arange(len(roots)))
+                if len(linked):
+                    yield pa.RecordBatch.from_arrays([pa.array(node[start + linked]), pa.array(node[start + roots[linked]])], ["node", "to"])
+
+    links = meeting_places(texts).repartition("place").mapInArrow(search, "node long, to long")
+    placed = (texts.join(connected(links), "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
     classes = placed.groupBy("root").agg(F.min("first_doc").alias("class_id"))
     return prints.join(placed.select("print", "root").join(classes, "root").drop("root"), "print").select("doc_id", "class_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from itertools import combinations
 import re
 import unicodedata
 from collections import Counter, defaultdict
@@ -158,6 +159,42 @@ def test_texts_a_few_edits_apart_share_a_class(spark, no_docs):
     assert edits.similar_texts(no_docs).count() == 0
 
 
+def test_short_texts_an_edit_apart_share_a_band():
+    walk, rng = edits.shared_walk(), random.Random(8)
+    alike, missed = 0, 0
+    for _ in range(3000):
+        text = "".join(rng.choice("abcdefgh ijkä") for _ in range(rng.randint(3, 120)))
+        at = rng.randrange(len(text))
+        prints = [walk.fingerprint(t) for t in (text, text[:at] + rng.choice(["", "z"]) + text[at + 1:])]
+        if edits.alike(*prints) >= 0.8:
+            left, right = ({(i, "".join(p[k] for k in band)) for i, band in edits.bands_of(len(p))} for p in prints)
+            alike, missed = alike + 1, missed + (not left & right)
+    assert alike > 1000 and missed < alike / 100
+
+
+def test_groups_of_alike_fingerprints_equal_comparing_all_pairs():
+    walk, rng = edits.shared_walk(), random.Random(4)
+    texts = ["".join(rng.choice("ab") for _ in range(rng.choice([1, 4, 9, 60]))) for _ in range(120)]
+    texts += [t[:len(t) // 2] + "b" + t[len(t) // 2:] for t in texts] + [""]
+    prints = sorted({walk.fingerprint(t) for t in texts})
+    group = list(range(len(prints)))
+    for i, j in combinations(range(len(prints)), 2):
+        if edits.alike(prints[i], prints[j]) >= 0.8 and group[i] != group[j]:
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    assert edits.alike_groups(prints, 0.8).tolist() == group and len(set(group)) < len(prints)
+
+
+def test_texts_of_a_common_band_meet_though_split_over_places(spark):
+    prints = [(i, "0123456789abcdef" * 4 + "%04x" % (i * 37)) for i in range(40)]
+    places = edits.meeting_places(spark.createDataFrame(prints, "node long, print string"), part=7).collect()
+    at = {}
+    for r in places:
+        at.setdefault(r["place"], set()).add(r["node"])
+    assert max(map(len, at.values())) < 40
+    assert {pair for nodes in at.values() for pair in combinations(sorted(nodes), 2)} == set(combinations(range(40), 2))
+
+
 def test_url_rules_and_host_reputation(spark):
     rows = [(1, "http://A.example.ORG/es/1?x"), (2, "https://example.org/en/12#t"), (3, "https://example.org/en/2"), (4, "https://b.com/fr/"),
             (5, "ftp://b.com"), (6, None), (7, "no scheme/fr/"), (8, "http://notexample.org/es/"), (9, "http://x.org?a=/es/"), (None, "http://É.com/de/://z")]
