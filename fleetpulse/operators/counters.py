@@ -126,10 +126,33 @@ def _is(obj_suffix: str, counter: str) -> Column:
             & (F.lower(F.col("counter_name")) == counter.lower()))
 
 
-def counter_findings(counters: DataFrame) -> DataFrame:
-    """Threshold rules on counter growth between a capture and the server's previous one."""
-    p = _counter_pairs(counters, null_instances_pair=True)
-    return growth_findings(p.withColumn("delta", F.col("cntr_value") - F.col("prev_cntr_value")))
+#: The counters, in lower case, whose growth any sampled rule reads.
+GROWTH_COUNTERS = ["log growths", "log shrinks", "batch requests/sec", "sql compilations/sec", "sql re-compilations/sec",
+                   "forwarded records/sec", "rows processed/sec", "transactions aborted/sec", "suboptimal plans/sec"]
+
+
+def capture_growth(counters: DataFrame) -> DataFrame:
+    """One row for each capture pair, with the growth of the counters that sampled rules read as an array.
+
+    A capture without any of them has an empty array. The array holds two counters for each database of the server and a few
+    more, so all rules can share one pass over the counters.
+    """
+    series = F.struct(*SERIES, (F.col("cntr_value") - F.col("prev_cntr_value")).alias("delta"))
+    return _counter_pairs(counters, null_instances_pair=True).groupBy("server_name", "check_date", "secs").agg(
+        F.collect_list(F.when(F.lower("counter_name").isin(GROWTH_COUNTERS), series)).alias("series"))
+
+
+def grown_counters(growth: DataFrame) -> DataFrame:
+    """One row per counter of `capture_growth`."""
+    return growth.select("server_name", "check_date", "secs", F.inline("series"))
+
+
+def counter_findings(counters: DataFrame, growth: DataFrame | None = None) -> DataFrame:
+    """Threshold rules on counter growth between a capture and the server's previous one.
+
+    `growth` is the `capture_growth` of the counters, where the caller has it already.
+    """
+    return growth_findings(grown_counters(capture_growth(counters) if growth is None else growth))
 
 
 def growth_findings(deltas: DataFrame) -> DataFrame:

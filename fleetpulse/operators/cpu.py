@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.core import idiv, seconds_crossed
-from ..functions.findings import text, to_findings, union_findings
+from ..functions.findings import rule_findings, text
 
 RECORD_SCHEMA = ("struct<_id:int, SchedulerMonitorEvent: struct<SystemHealth: "
                  "struct<ProcessUtilization:int, SystemIdle:int>>>")
@@ -81,18 +81,17 @@ def cpu_findings(ring: DataFrame, snapshots: DataFrame, waits: DataFrame | None
     newest = newest.select("server_name", "check_date", "_n.process_pct", "_n.idle_pct")
     busy = (F.lit(100) - F.col("idle_pct")).cast("long")
     other = (F.lit(100) - F.col("idle_pct") - F.col("process_pct")).cast("long")
-    f23 = to_findings(newest, 23, 250, "Server Info", "CPU utilization", details_int=busy,
-                      details=text(busy, "% busy, of which ", F.col("process_pct"), "% this engine"))
-    f24 = to_findings(newest.where(busy >= 50), 24, 50, "Server Performance", "High CPU utilization",
-                      details_int=busy, details=text(busy, "% busy"))
-    parts = [f23, f24]
+    rules = [
+        (F.lit(True), 23, 250, "Server Info", "CPU utilization",
+         dict(details_int=busy, details=text(busy, "% busy, of which ", F.col("process_pct"), "% this engine"))),
+        (busy >= 50, 24, 50, "Server Performance", "High CPU utilization", dict(details_int=busy, details=text(busy, "% busy"))),
+    ]
     if waits is not None:
-        prev = _previous_wait_capture(newest.select("server_name", "check_date"), waits)
-        short = newest.join(prev, ["server_name", "check_date"]).where(
-            (seconds_crossed("previous_check_date", "check_date") < 30) & (other >= 25))
-        parts.append(to_findings(short, 28, 50, "Server Performance", "CPU used by other processes",
-                                 details_int=other, details=text(other, "% of CPU used outside this engine")))
-    return union_findings(parts)
+        newest = newest.join(_previous_wait_capture(newest.select("server_name", "check_date"), waits), ["server_name", "check_date"], "left")
+        rules.append(((seconds_crossed("previous_check_date", "check_date") < 30) & (other >= 25),
+                      28, 50, "Server Performance", "CPU used by other processes",
+                      dict(details_int=other, details=text(other, "% of CPU used outside this engine"))))
+    return rule_findings(newest, rules)
 
 
 def _previous_wait_capture(captures: DataFrame, waits: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.core import idiv, seconds_crossed
 from ..functions.findings import rule_findings, text, to_findings, union_findings
-from .counters import _counter_pairs, object_suffix, trim_names
+from .counters import capture_growth, grown_counters, object_suffix, trim_names
 from .pairs import latest_capture
 from .waits import sample_pairs, with_category
 
@@ -17,18 +17,24 @@ def _counter_value(obj: str, counter: str):
                         & (F.lower("counter_name") == counter.lower()), F.col("cntr_value")))
 
 
-def memory_pressure(counters: DataFrame, configs: DataFrame, snapshots: DataFrame, requests: DataFrame,
-                    query_stats: DataFrame | None = None, free_floor_kb: int = 20480000000) -> DataFrame:
-    """Page life (10), large free memory (34), target far below the cap (35), queued memory
-    grants (39) and the memory-grant report (40), per capture; and, per capture of the query statistics, a plan cache
-    whose oldest statement is under 15 minutes old (7)."""
-    c = trim_names(counters).dropDuplicates()
-    per = c.groupBy("server_name", "check_date").agg(
+def memory_counters(counters: DataFrame) -> DataFrame:
+    """The memory counters of each capture that `memory_pressure` reads, in one row."""
+    return trim_names(counters).groupBy("server_name", "check_date").agg(
         _counter_value("Buffer Manager", "Page life expectancy").alias("_ple"),
         _counter_value("Memory Manager", "Free Memory (KB)").alias("_free_kb"),
         _counter_value("Memory Manager", "Total Server Memory (KB)").alias("_total_kb"),
         _counter_value("Memory Manager", "Target Server Memory (KB)").alias("_target_kb"),
         _counter_value("Memory Manager", "Maximum Workspace Memory (KB)").alias("_workspace_kb"))
+
+
+def memory_pressure(counters: DataFrame, configs: DataFrame, snapshots: DataFrame, requests: DataFrame,
+                    query_stats: DataFrame | None = None, free_floor_kb: int = 20480000000,
+                    memory: DataFrame | None = None) -> DataFrame:
+    """Page life (10), large free memory (34), target far below the cap (35), queued memory
+    grants (39) and the memory-grant report (40), per capture; and, per capture of the query statistics, a plan cache
+    whose oldest statement is under 15 minutes old (7). `memory` is the `memory_counters` of the counters, where the caller has
+    it already."""
+    per = memory_counters(counters) if memory is None else memory
     snaps = snapshots.dropDuplicates(["server_name", "check_date"]).select(
         "server_name", "check_date", "edition", "available_physical_memory_kb")
     maxmem = latest_capture(configs, ["configuration_id"]).where(
@@ -81,19 +87,21 @@ def memory_pressure(counters: DataFrame, configs: DataFrame, snapshots: DataFram
 
 
 def server_vitals(counters: DataFrame, waits: DataFrame, snapshots: DataFrame, file_samples: DataFrame,
-                  expert: bool = False) -> DataFrame:
+                  expert: bool = False, growth: DataFrame | None = None) -> DataFrame:
     """Batch (19), compilation (25) and recompilation (26) rates, wait per core (20), and user
-    database size (21) and count (22), per counter capture pair."""
-    p = _counter_pairs(counters, null_instances_pair=True).where(F.col("secs") > 0)
-    stats = p.where(F.lower(object_suffix("object_name")) == "sql statistics").withColumn(
-        "_rate", idiv(F.col("cntr_value") - F.col("prev_cntr_value"), "secs")).withColumn("_c", F.lower("counter_name"))
+    database size (21) and count (22), per counter capture pair. `growth` is the `capture_growth` of the counters, where the
+    caller has it already."""
+    pairs = (capture_growth(counters) if growth is None else growth).where(F.col("secs") > 0)
+    stats = grown_counters(pairs).where(F.lower(object_suffix("object_name")) == "sql statistics").withColumn(
+        "_rate", idiv("delta", "secs")).withColumn("_c", F.lower("counter_name"))
     rates = [(19, "batch requests/sec", "Batch requests per second")]
     if expert:
         rates += [(25, "sql compilations/sec", "Compilations per second"),
                   (26, "sql re-compilations/sec", "Recompilations per second")]
-    parts = [to_findings(stats.where(F.col("_c") == name), cid, 250, "Server Info", title, details_int=F.col("_rate"),
-                         details=text(F.col("_rate"), " per second")) for cid, name, title in rates]
-    caps = p.select("server_name", "check_date").distinct()
+    parts = [rule_findings(stats, [
+        (F.col("_c") == name, cid, 250, "Server Info", title, dict(details_int=F.col("_rate"), details=text(F.col("_rate"), " per second")))
+        for cid, name, title in rates])]
+    caps = pairs.select("server_name", "check_date")
     wp = with_category(sample_pairs(waits), None).where(~F.col("is_ignorable"))
     wtot = wp.groupBy("server_name", "check_date", "secs").agg(F.sum("delta_wait_ms").alias("_ms"))
     cores = snapshots.dropDuplicates(["server_name", "check_date"]).select("server_name", "check_date", "scheduler_count")
@@ -107,8 +115,10 @@ def server_vitals(counters: DataFrame, waits: DataFrame, snapshots: DataFrame, f
     dbs = f.groupBy("server_name", "check_date").agg(
         F.call_function("div", F.sum("size"), F.lit(131072).cast("long")).alias("_gb"),
         F.count_distinct("database_id").alias("_n"))
-    parts.append(to_findings(dbs, 21, 251, "Server Info", "User database size", details_int=F.col("_gb"),
-                             details=text(F.col("_gb"), " GB in user databases")))
-    parts.append(to_findings(dbs, 22, 251, "Server Info", "User database count", details_int=F.col("_n"),
-                             details=text(F.col("_n"), " user databases")))
+    parts.append(rule_findings(dbs, [
+        (F.lit(True), 21, 251, "Server Info", "User database size",
+         dict(details_int=F.col("_gb"), details=text(F.col("_gb"), " GB in user databases"))),
+        (F.lit(True), 22, 251, "Server Info", "User database count",
+         dict(details_int=F.col("_n"), details=text(F.col("_n"), " user databases"))),
+    ]))
     return union_findings(parts)

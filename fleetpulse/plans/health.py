@@ -130,21 +130,22 @@ def audit_health_check(t: Telemetry, plan_cache: bool = True, server_info: bool
 def sampled_findings(t: Telemetry, expert: bool = False, latency_ms: int = 100) -> DataFrame:
     """Every sampled rule family for each capture and the server's previous capture.
 
-    The wait findings, a few rows per capture, also decide which slow files count, so they are computed once.
+    What several families read is computed once: the wait findings, which also decide which slow files count, and the few
+    performance counters of each capture that rules look at.
     """
-    wf = W.wait_findings(t.wait_samples)
+    wf, growth, memory = W.wait_findings(t.wait_samples), C.capture_growth(t.counter_samples), SM.memory_counters(t.counter_samples)
     if can_share(t):
-        wf = wf.checkpoint()
+        wf, growth, memory = wf.checkpoint(), growth.checkpoint(), memory.checkpoint()
     parts = [
         SS.maintenance_activity(t.active_requests, t.file_samples, t.backup_history, t.database_states),
         SS.session_problems(t.active_requests, t.server_snapshots, t.database_states),
         SM.memory_pressure(t.counter_samples, t.config_values, t.server_snapshots, t.active_requests,
-                           t.query_stat_samples),
+                           t.query_stat_samples, memory=memory),
         CPU.cpu_findings(t.cpu_ring_records, t.server_snapshots, t.wait_samples),
         wf,
         FL.slow_file_findings(t.file_samples, wf, latency_ms),
-        C.counter_findings(t.counter_samples),
-        SM.server_vitals(t.counter_samples, t.wait_samples, t.server_snapshots, t.file_samples, expert),
+        C.counter_findings(t.counter_samples, growth),
+        SM.server_vitals(t.counter_samples, t.wait_samples, t.server_snapshots, t.file_samples, expert, growth),
         Q.query_findings(t.query_stat_samples, t.database_states),
     ]
     return with_suite(union_findings(parts), "sampled")
