@@ -92,12 +92,13 @@ def intervention_impact(snapshots: DataFrame, configs: DataFrame, trace: DataFra
     spans = done.select("*", sides).select("*", F.explode(F.sequence(hour("_from"), hour("_to"))).alias("_hour"))
 
     reads = file_deltas(files).groupBy(*PAIR).agg(F.sum("delta_read_stall_ms").alias("stall_ms"), F.sum("delta_reads").alias("reads"))
-    times = F.inline(F.array(F.struct(F.lit("before").alias("_side"), F.col("check_date").alias("_at")),
-                             F.struct(F.lit("after").alias("_side"), F.col("previous_check_date").alias("_at"))))
+    times = F.inline(F.array(F.struct(F.lit("before").alias("_pair_side"), F.col("check_date").alias("_at")),
+                             F.struct(F.lit("after").alias("_pair_side"), F.col("previous_check_date").alias("_at"))))
     pairs = (_waiting(waits).unionByName(reads, allowMissingColumns=True)
-             .select("server_name", "wait_ms", "secs", "stall_ms", "reads", times).withColumn("_hour", hour("_at")))
+             .select(F.col("server_name").alias("_server"), "wait_ms", "secs", "stall_ms", "reads", times).withColumn("_at_hour", hour("_at")))
     # Pairs meet interventions by hour, so those of a large server spread over its hours.
-    met = spans.join(pairs, ["server_name", "_side", "_hour"]).where(F.col("_at").between(F.col("_from"), F.col("_to")))
+    met = spans.join(pairs, (F.col("server_name") == F.col("_server")) & (F.col("_side") == F.col("_pair_side")) & (F.col("_hour") == F.col("_at_hour"))
+                     & F.col("_at").between(F.col("_from"), F.col("_to")), "left")
 
     def total(column: str, side: str) -> Column:
         return F.sum(F.when(F.col("_side") == side, F.col(column)))
@@ -105,10 +106,7 @@ def intervention_impact(snapshots: DataFrame, configs: DataFrame, trace: DataFra
     figures = [f(side).alias(f"{name}_{side}") for name, f in {
         "wait": lambda side: F.try_divide(total("wait_ms", side) / 1000, total("secs", side)),
         "read_ms": lambda side: F.try_divide(total("stall_ms", side), total("reads", side))}.items() for side in ("before", "after")]
-    # Interventions without any pair join the others as rows without figures.
-    alone = done.select("*", *[F.lit(None).cast(pairs.schema[c].dataType).alias(c) for c in ("wait_ms", "secs", "stall_ms", "reads")],
-                        F.lit(None).cast("string").alias("_side"))
-    return met.select(*alone.columns).unionByName(alone).groupBy(*done.columns).agg(*figures).select(
+    return met.groupBy(*done.columns).agg(*figures).select(
         "server_name", "kind", "to_time", "subject", "from_time", "wait_before", "wait_after",
         F.try_divide("wait_after", "wait_before").alias("wait_ratio"), "read_ms_before", "read_ms_after")
 
