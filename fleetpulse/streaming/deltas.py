@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import datetime as dt
 import pickle
+import zlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -62,38 +64,53 @@ def _ints(s: pd.Series) -> np.ndarray:
     return s.to_numpy(dtype="int64", na_value=0)
 
 
-def _pair_frame(cur: pd.DataFrame, base: pd.DataFrame, series: list[str], values: list[str]) -> pd.DataFrame:
-    return cur.merge(base[series + values], on=series, how="inner", suffixes=("", "_prev"))
+def _ns(times: pd.Series) -> np.ndarray:
+    return times.astype("datetime64[ns]").astype("int64").to_numpy()
 
 
-def _boundaries(t_cur: int, t_prev: int) -> tuple[int, int]:
-    secs = t_cur // NS_PER_S - t_prev // NS_PER_S
-    minutes = (t_cur // NS_PER_S) // 60 - (t_prev // NS_PER_S) // 60
-    return secs, minutes
+def _pair_adjacent(rows: pd.DataFrame, captures: np.ndarray, since: int | None, series: list[str], values: list[str],
+                   max_minutes: int) -> pd.DataFrame:
+    """The rows captured after `since`, each next to the same series in the capture before, for all captures at once.
 
-
-def _emit_waits(p: pd.DataFrame, secs: int) -> pd.DataFrame:
+    `captures` holds the sorted times of all captures, also of those without any of the rows. Adds `<value>_prev`,
+    previous_check_date and secs. The cost of a group then follows its rows, however many captures they come from.
+    """
+    at = np.searchsorted(captures, _ns(rows["check_date"]))
+    code = rows.groupby(series, sort=False, dropna=False).ngroup().to_numpy()
+    order = np.lexsort((at, code))
+    prev, cur = order[:-1], order[1:]
+    start, end = captures[at[prev]] // NS_PER_S, captures[at[cur]] // NS_PER_S
+    minutes = end // 60 - start // 60
+    pairs = (code[prev] == code[cur]) & (at[prev] + 1 == at[cur]) & (minutes >= 1) & (minutes <= max_minutes)
+    if since is not None:
+        pairs &= captures[at[cur]] > since
+    prev, cur = prev[pairs], cur[pairs]
+    before = rows[values].iloc[prev].add_suffix("_prev").reset_index(drop=True)
+    return pd.concat([rows.iloc[cur].reset_index(drop=True), before], axis=1).assign(
+        previous_check_date=captures[at[prev]].astype("datetime64[ns]"), secs=(end - start)[pairs])
+
+
+def _emit_waits(p: pd.DataFrame) -> pd.DataFrame:
     d = p["wait_time_ms"] - p["wait_time_ms_prev"]
     p = p.assign(delta_wait_ms=d, delta_signal_ms=p["signal_wait_time_ms"] - p["signal_wait_time_ms_prev"],
-                 delta_tasks=p["waiting_tasks_count"] - p["waiting_tasks_count_prev"], secs=secs)
+                 delta_tasks=p["waiting_tasks_count"] - p["waiting_tasks_count_prev"])
     return p[p["delta_wait_ms"] >= 0]
 
 
-def _emit_files(p: pd.DataFrame, secs: int) -> pd.DataFrame:
+def _emit_files(p: pd.DataFrame) -> pd.DataFrame:
     dr = p["num_of_reads"] - p["num_of_reads_prev"]
     dw = p["num_of_writes"] - p["num_of_writes_prev"]
     drs = p["io_stall_read_ms"] - p["io_stall_read_ms_prev"]
     dws = p["io_stall_write_ms"] - p["io_stall_write_ms_prev"]
-    p = p.assign(delta_reads=dr, delta_writes=dw, delta_read_stall_ms=drs, delta_write_stall_ms=dws, secs=secs,
+    p = p.assign(delta_reads=dr, delta_writes=dw, delta_read_stall_ms=drs, delta_write_stall_ms=dws,
                  avg_read_stall_ms=_trunc_div(_ints(drs), _ints(dr)),
                  avg_write_stall_ms=_trunc_div(_ints(dws), _ints(dw)))
     return p[(p["delta_reads"] >= 0) & (p["delta_writes"] >= 0)]
 
 
-def _emit_counters(p: pd.DataFrame, secs: int) -> pd.DataFrame:
+def _emit_counters(p: pd.DataFrame) -> pd.DataFrame:
     d = p["cntr_value"] - p["cntr_value_prev"]
-    per_second = d.astype("float64") / secs if secs else pd.Series(np.nan, index=p.index)
-    return p.assign(delta=d, per_second=per_second)
+    return p.assign(delta=d, per_second=d.astype("float64") / p["secs"])
 
 
 KINDS = {
@@ -154,44 +171,40 @@ def _make_step(kind: DeltaKind, max_minutes: int):
                 pass
             return
         if state.exists:
-            pending, baseline, base_time = pickle.loads(state.get[0])
+            pending, baseline, base_time = pickle.loads(zlib.decompress(state.get[0]))
         else:
             pending, baseline, base_time = None, None, None
         frames = [b.astype({c: "Int64" for c in whole}) for b in batches if len(b)]
         if frames:
             pending = pd.concat(frames if pending is None else [pending, *frames], ignore_index=True).drop_duplicates()
         watermark_ns = max(state.getCurrentWatermarkMs(), 0) * 1_000_000
-        out = []
+        out = None
         if pending is not None and len(pending):
-            times = pending["check_date"].astype("datetime64[ns]").astype("int64")
+            times = _ns(pending["check_date"])
             complete = times < watermark_ns
-            for t, cur in pending[complete].groupby(times[complete]):
+            if complete.any():
+                captures = np.unique(times[complete] if base_time is None else np.append(times[complete], base_time))
                 # Marks have no series key at all and never pair; nor do rows that lack a part of it, unless nulls pair.
-                keyed = cur.dropna(subset=series, how=unkeyed).drop_duplicates(subset=series)
-                if baseline is not None:
-                    secs, minutes = _boundaries(int(t), int(base_time))
-                    if 1 <= minutes <= max_minutes:
-                        p = _pair_frame(keyed, baseline, series, values)
-                        p = emit(p, secs)
-                        if len(p):
-                            p = p.assign(previous_check_date=pd.Timestamp(int(base_time)))
-                            out.append(p[out_cols])
-                baseline, base_time = keyed, int(t)
-            pending = pending[~complete]
+                rows = pending[complete].dropna(subset=series, how=unkeyed)
+                rows = pd.concat([rows] if baseline is None else [baseline, rows], ignore_index=True) \
+                    .drop_duplicates(subset=["check_date", *series])
+                out = emit(_pair_adjacent(rows, captures, base_time, series, values, max_minutes))
+                base_time = int(captures[-1])
+                baseline = rows[_ns(rows["check_date"]) == base_time]
+                pending = pending[~complete]
         expired = base_time is not None and base_time + max_minutes * 60 * NS_PER_S < watermark_ns
         if (pending is None or not len(pending)) and (base_time is None or expired):
             state.remove()
         else:
-            state.update((pickle.dumps((pending, baseline, base_time)),))
+            # A first run holds its whole backlog here; series names repeat so much that it shrinks to a fraction.
+            state.update((zlib.compress(pickle.dumps((pending, baseline, base_time)), 1),))
             if pending is not None and len(pending):
-                next_ms = int(pending["check_date"].astype("datetime64[ns]").astype("int64").min()) // 1_000_000
+                next_ms = int(_ns(pending["check_date"]).min()) // 1_000_000
             else:
                 next_ms = (base_time + max_minutes * 60 * NS_PER_S) // 1_000_000
             state.setTimeoutTimestamp(max(next_ms, state.getCurrentWatermarkMs() + 1))
-        if out:
-            res = pd.concat(out, ignore_index=True)
-            res["server_name"] = server
-            yield res
+        if out is not None and len(out):
+            yield out.assign(server_name=server)[out_cols]
 
     return step
 
@@ -282,3 +295,12 @@ def run_delta_stream(spark: SparkSession, base_dir: str, kind: str, root: str, d
             write_heartbeat(spark, beats, k.table, last + dt.timedelta(hours=delay_hours, seconds=2))
             run()
     return spark.read.schema(k.output_schema).parquet(out)
+
+
+def run_delta_streams(spark: SparkSession, base_dir: str, roots: dict[str, str], delay_hours: int = 2,
+                      files_per_batch: int | None = None, complete: bool = True) -> dict[str, DataFrame]:
+    """Run the delta streams of several kinds side by side, each with its own root, and return their deltas by kind."""
+    with ThreadPoolExecutor(len(roots)) as pool:
+        runs = {kind: pool.submit(run_delta_stream, spark, base_dir, kind, root, delay_hours, files_per_batch=files_per_batch,
+                                  complete=complete) for kind, root in roots.items()}
+        return {kind: run.result() for kind, run in runs.items()}

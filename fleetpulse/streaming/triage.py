@@ -9,7 +9,6 @@ holds its findings back instead of giving wrong ones.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from ..functions.findings import rule_findings, text, to_findings, union_finding
 from ..operators.files import slow_delta_findings
 from ..sources.history import findings_history_append, read_findings_history
 from ..sources.schemas import FINDING_COLUMNS
-from .deltas import read_mark, run_delta_stream, write_mark
+from .deltas import read_mark, run_delta_streams, write_mark
 from .findings import findings_from_wait_deltas
 
 INPUTS = ("wait", "file", "counter")
@@ -81,10 +80,8 @@ def stream_triage(spark: SparkSession, base_dir: str, root: str, delay_hours: in
     findings, which replace any that a run stopped half way has already written. `complete` says that no more rows of the landed
     captures will come. While tables are still being landed, pass False: a capture then waits for the slowest of the tables.
     """
-    with ThreadPoolExecutor(len(INPUTS)) as pool:
-        runs = [pool.submit(run_delta_stream, spark, base_dir, kind, f"{root}/{kind}", delay_hours,
-                            files_per_batch=files_per_batch, complete=complete) for kind in INPUTS]
-        deltas = [run.result() for run in runs]
+    roots = {kind: f"{root}/{kind}" for kind in INPUTS}
+    deltas = list(run_delta_streams(spark, base_dir, roots, delay_hours, files_per_batch, complete).values())
     history, released = f"{root}/findings", f"{root}/released"
     if complete:
         last = [d.agg(F.max("check_date")).first()[0] for d in deltas]

@@ -6,7 +6,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from dataclasses import replace
 
+import pandas as pd
 import pytest
 from conftest import assert_same_rows, sf_dir
 from pyspark.sql import functions as F
@@ -168,3 +170,46 @@ def test_stream_findings_count_counters_without_an_instance(spark):
     assert sorted((r["server_name"], r["check_id"]) for r in got.collect()) == [
         ("a", 15), ("a", 15), ("a", 16), ("a", 16), ("b", 29)]
     assert_same_rows([tuple(r) for r in got.select(*expected.columns).collect()], [tuple(r) for r in expected.collect()])
+
+
+class HeldState:
+    """Stands in for the state of one group of a stream."""
+
+    def __init__(self):
+        self.exists, self.get, self.watermark = False, None, 0
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, at):
+        pass
+
+
+def test_a_backlog_of_captures_is_paired_at_once():
+    """Captures wait in a small state, and the work of a group doesn't start anew for each of them."""
+    calls = []
+
+    def emit(pairs):
+        calls.append(len(pairs))
+        return SD.KINDS["counter"].emit(pairs)
+
+    captures, series = 500, 20
+    at = pd.date_range(T0, periods=captures, freq="15min").repeat(series)
+    rows = pd.DataFrame({"server_name": "a", "check_date": at, "object_name": "SQLServer:Databases", "counter_name": "Log Growths",
+                         "instance_name": [f"database {i}" for i in range(series)] * captures, "cntr_value": range(captures * series)})
+    # Series 0 lacks a capture, so it has no pair there nor in the next one.
+    rows = rows.drop(index=series * 7)
+    marks = rows[["server_name", "check_date"]].drop_duplicates().reindex(columns=rows.columns)
+    step = SD._make_step(replace(SD.KINDS["counter"], emit=emit), 60)
+    state = HeldState()
+    assert list(step(("a", 0), iter([rows, marks]), state)) == []
+    assert len(state.get[0]) < 10 * len(rows)
+    state.watermark = int(at[-1].timestamp() * 1000)  # all but the last capture are complete
+    [out] = step(("a", 0), iter([]), state)
+    assert len(out) == (captures - 2) * series - 2 and set(out["delta"]) == {series} and len(calls) == 1
+    state.watermark += 1000
+    [out] = step(("a", 0), iter([]), state)
+    assert len(out) == series and set(out["check_date"]) == {at[-1]} and len(calls) == 2
