@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from conftest import compare_with_sql, duck, sf_dir
-from pyspark.sql import Row
+from pyspark.sql import Row, Window
+from pyspark.sql import functions as F
 
 from fleetpulse.functions import lookups
+from fleetpulse.operators import pairs
 from fleetpulse.operators import waits as W
 from fleetpulse.plans import jobs
 from fleetpulse.sources.schemas import SCHEMAS
@@ -97,3 +99,16 @@ def test_fleet_wait_pareto_matches_reference_sql(spark, data_root):
         base = sf_dir(data_root, sf)
         n = compare_with_sql(jobs.fleet_wait_pareto(spark, base), duck(base), W.FLEET_WAIT_PARETO_SQL, tol=0.011)
         assert n > 0
+
+
+def test_pairing_sorts_its_rows_once(spark):
+    """A task holds its rows in one sort, not also in hash aggregates; repeated rows and rows without a time count once."""
+    later, last = [T0 + dt.timedelta(minutes=15 * i) for i in (1, 2)]
+    rows = [("a", T0, "x", 1), ("a", T0, "x", 1), ("a", later, "x", 4), ("a", later, "x", 4), ("a", last, "x", 9), ("a", None, "x", 2),
+            ("a", None, "x", 2), (None, T0, "x", 1), (None, T0, "x", 1), ("a", T0, None, 5), ("a", T0, None, 5)]
+    df = spark.createDataFrame(rows, "server_name string, check_date timestamp, series string, value long")
+    single = pairs.dedup_for_pairing(df, ["series"])
+    assert sorted(map(str, map(tuple, single.collect()))) == sorted(map(str, set(rows)))
+    series = Window.partitionBy("server_name", "series").orderBy("check_date")
+    plan = single.withColumn("before", F.lag("value").over(series))._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Aggregate"), plan.count("Exchange"), plan.count("Sort ")) == (0, 1, 1)
