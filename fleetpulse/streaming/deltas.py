@@ -18,6 +18,7 @@ state are checkpointed, so a restarted query resumes without loss or repeated ou
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import pickle
 import zlib
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +27,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +36,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..sources.history import is_folder, path_exists
 from ..sources.schemas import SCHEMAS
 
-NS_PER_S = 1_000_000_000
+US_PER_S = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -51,66 +53,76 @@ class DeltaKind:
     carried: list[str] = field(default_factory=list)
 
 
-def _trunc_div(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _quotient(a: pa.Array, b: pa.Array) -> pa.Array:
     """Integer division toward zero; 0 where the divisor is 0."""
-    a = a.astype("int64")
-    b = b.astype("int64")
-    safe = np.where(b == 0, 1, b)
-    q = np.abs(a) // np.abs(safe)
-    return np.where(b == 0, 0, np.sign(a) * np.sign(safe) * q)
+    none = pc.equal(b, 0)
+    return pc.if_else(none, 0, pc.divide(a, pc.if_else(none, 1, b)))
 
 
-def _ints(s: pd.Series) -> np.ndarray:
-    return s.to_numpy(dtype="int64", na_value=0)
+def _series_codes(rows: pa.Table, series: list[str]) -> np.ndarray:
+    """A number for each row, equal for rows of the same series; nulls are equal, too."""
+    codes = np.zeros(len(rows), dtype="int64")
+    for name in series:
+        part = rows[name].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        codes = np.unique(codes * (part.max(initial=0) + 1) + part, return_inverse=True)[1]
+    return codes
 
 
-def _ns(times: pd.Series) -> np.ndarray:
-    return times.astype("datetime64[ns]").astype("int64").to_numpy()
-
-
-def _pair_adjacent(rows: pd.DataFrame, captures: np.ndarray, since: int | None, series: list[str], values: list[str],
-                   max_minutes: int) -> pd.DataFrame:
+def _pair_adjacent(rows: pa.Table, captures: np.ndarray, since: int | None, series: list[str], values: list[str],
+                   max_minutes: int) -> pa.Table:
     """The rows captured after `since`, each next to the same series in the capture before, for all captures at once.
 
-    `captures` holds the sorted times of all captures, also of those without any of the rows. Adds `<value>_prev`,
-    previous_check_date and secs. The cost of a group then follows its rows, however many captures they come from.
+    `captures` holds the sorted times of all captures, also of those without any of the rows. Of rows that repeat a series in a
+    capture, the first counts. Adds `<value>_prev`, previous_check_date and secs. The cost of a group then follows its rows,
+    however many captures they come from.
     """
-    at = np.searchsorted(captures, _ns(rows["check_date"]))
-    code = rows.groupby(series, sort=False, dropna=False).ngroup().to_numpy()
+    at, code = np.searchsorted(captures, _us(rows)), _series_codes(rows, series)
     order = np.lexsort((at, code))
+    repeated = (np.diff(code[order], prepend=-1) == 0) & (np.diff(at[order], prepend=-1) == 0)
+    order = order[~repeated]
     prev, cur = order[:-1], order[1:]
-    start, end = captures[at[prev]] // NS_PER_S, captures[at[cur]] // NS_PER_S
+    start, end = captures[at[prev]] // US_PER_S, captures[at[cur]] // US_PER_S
     minutes = end // 60 - start // 60
     pairs = (code[prev] == code[cur]) & (at[prev] + 1 == at[cur]) & (minutes >= 1) & (minutes <= max_minutes)
     if since is not None:
         pairs &= captures[at[cur]] > since
     prev, cur = prev[pairs], cur[pairs]
-    before = rows[values].iloc[prev].add_suffix("_prev").reset_index(drop=True)
-    return pd.concat([rows.iloc[cur].reset_index(drop=True), before], axis=1).assign(
-        previous_check_date=captures[at[prev]].astype("datetime64[ns]"), secs=(end - start)[pairs])
+    paired, before = rows.take(pa.array(cur)), rows.select(values).take(pa.array(prev))
+    return _with(paired, previous_check_date=pa.array(captures[at[prev]]).cast(rows.schema.field("check_date").type),
+                 secs=pa.array((end - start)[pairs]), **{f"{v}_prev": before[v] for v in values})
+
+
+def _us(rows: pa.Table) -> np.ndarray:
+    return rows["check_date"].cast(pa.int64()).to_numpy()
+
 
+def _with(rows: pa.Table, **columns: pa.Array) -> pa.Table:
+    for name, column in columns.items():
+        rows = rows.append_column(name, column)
+    return rows
 
-def _emit_waits(p: pd.DataFrame) -> pd.DataFrame:
-    d = p["wait_time_ms"] - p["wait_time_ms_prev"]
-    p = p.assign(delta_wait_ms=d, delta_signal_ms=p["signal_wait_time_ms"] - p["signal_wait_time_ms_prev"],
-                 delta_tasks=p["waiting_tasks_count"] - p["waiting_tasks_count_prev"])
-    return p[p["delta_wait_ms"] >= 0]
 
+def _growth(p: pa.Table, value: str) -> pa.Array:
+    return pc.subtract(p[value], p[f"{value}_prev"])
 
-def _emit_files(p: pd.DataFrame) -> pd.DataFrame:
-    dr = p["num_of_reads"] - p["num_of_reads_prev"]
-    dw = p["num_of_writes"] - p["num_of_writes_prev"]
-    drs = p["io_stall_read_ms"] - p["io_stall_read_ms_prev"]
-    dws = p["io_stall_write_ms"] - p["io_stall_write_ms_prev"]
-    p = p.assign(delta_reads=dr, delta_writes=dw, delta_read_stall_ms=drs, delta_write_stall_ms=dws,
-                 avg_read_stall_ms=_trunc_div(_ints(drs), _ints(dr)),
-                 avg_write_stall_ms=_trunc_div(_ints(dws), _ints(dw)))
-    return p[(p["delta_reads"] >= 0) & (p["delta_writes"] >= 0)]
 
+def _emit_waits(p: pa.Table) -> pa.Table:
+    p = _with(p, delta_wait_ms=_growth(p, "wait_time_ms"), delta_signal_ms=_growth(p, "signal_wait_time_ms"),
+              delta_tasks=_growth(p, "waiting_tasks_count"))
+    return p.filter(pc.greater_equal(p["delta_wait_ms"], 0))
 
-def _emit_counters(p: pd.DataFrame) -> pd.DataFrame:
-    d = p["cntr_value"] - p["cntr_value_prev"]
-    return p.assign(delta=d, per_second=d.astype("float64") / p["secs"])
+
+def _emit_files(p: pa.Table) -> pa.Table:
+    reads, writes = _growth(p, "num_of_reads"), _growth(p, "num_of_writes")
+    read_stall, write_stall = _growth(p, "io_stall_read_ms"), _growth(p, "io_stall_write_ms")
+    p = _with(p, delta_reads=reads, delta_writes=writes, delta_read_stall_ms=read_stall, delta_write_stall_ms=write_stall,
+              avg_read_stall_ms=_quotient(read_stall, reads), avg_write_stall_ms=_quotient(write_stall, writes))
+    return p.filter(pc.and_(pc.greater_equal(reads, 0), pc.greater_equal(writes, 0)))
+
+
+def _emit_counters(p: pa.Table) -> pa.Table:
+    delta = _growth(p, "cntr_value")
+    return _with(p, delta=delta, per_second=pc.divide(pc.cast(delta, pa.float64(), safe=False), pc.cast(p["secs"], pa.float64())))
 
 
 KINDS = {
@@ -159,12 +171,15 @@ def _mark_captures(buckets: int):
 def _make_step(kind: DeltaKind, max_minutes: int):
     # The closure is shipped to Python workers: capture plain values and functions only.
     series, values, emit = list(kind.series), list(kind.values), kind.emit
-    unkeyed = "all" if kind.null_keys_pair else "any"
-    whole = [f.name for f in SCHEMAS[kind.table] if f.name in series + values + kind.carried
-             and isinstance(f.dataType, (T.LongType, T.IntegerType))]
+    unkeyed = pc.and_ if kind.null_keys_pair else pc.or_
+    types = {f.name: f.dataType for f in SCHEMAS[kind.table]}
+    kept = pa.schema([("check_date", pa.timestamp("us")), *[
+        (c, pa.string() if isinstance(types[c], T.StringType) else pa.int64()) for c in [*series, *values, *kind.carried]]])
     out_cols = ["server_name", "check_date", "previous_check_date", *series, *kind.columns, *kind.carried]
+    limit_us = max_minutes * 60 * US_PER_S
 
     def step(key, batches, state):
+        # A fleet has thousands of groups of a few thousand rows each. Arrow's fixed cost per call is far below that of pandas.
         server = key[0]
         if server is None:
             for _ in batches:
@@ -173,38 +188,36 @@ def _make_step(kind: DeltaKind, max_minutes: int):
         if state.exists:
             pending, baseline, base_time = pickle.loads(zlib.decompress(state.get[0]))
         else:
-            pending, baseline, base_time = None, None, None
-        frames = [b.astype({c: "Int64" for c in whole}) for b in batches if len(b)]
-        if frames:
-            pending = pd.concat(frames if pending is None else [pending, *frames], ignore_index=True).drop_duplicates()
-        watermark_ns = max(state.getCurrentWatermarkMs(), 0) * 1_000_000
+            pending, baseline, base_time = kept.empty_table(), kept.empty_table(), None
+        landed = [pa.Table.from_pydict({c: pa.Array.from_pandas(b[c], type=kept.field(c).type) for c in kept.names}, schema=kept)
+                  for b in batches if len(b)]
+        if landed:
+            pending = pa.concat_tables([pending, *landed]).group_by(kept.names, use_threads=False).aggregate([])
+        watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
         out = None
-        if pending is not None and len(pending):
-            times = _ns(pending["check_date"])
-            complete = times < watermark_ns
-            if complete.any():
-                captures = np.unique(times[complete] if base_time is None else np.append(times[complete], base_time))
-                # Marks have no series key at all and never pair; nor do rows that lack a part of it, unless nulls pair.
-                rows = pending[complete].dropna(subset=series, how=unkeyed)
-                rows = pd.concat([rows] if baseline is None else [baseline, rows], ignore_index=True) \
-                    .drop_duplicates(subset=["check_date", *series])
-                out = emit(_pair_adjacent(rows, captures, base_time, series, values, max_minutes))
-                base_time = int(captures[-1])
-                baseline = rows[_ns(rows["check_date"]) == base_time]
-                pending = pending[~complete]
-        expired = base_time is not None and base_time + max_minutes * 60 * NS_PER_S < watermark_ns
-        if (pending is None or not len(pending)) and (base_time is None or expired):
+        times = _us(pending)
+        complete = times < watermark_us
+        if complete.any():
+            captures = np.unique(times[complete] if base_time is None else np.append(times[complete], base_time))
+            # Marks have no series key at all and never pair; nor do rows that lack a part of it, unless nulls pair.
+            rows = pending.filter(pa.array(complete))
+            rows = rows.filter(pc.invert(functools.reduce(unkeyed, [pc.is_null(rows[c]) for c in series])))
+            rows = pa.concat_tables([baseline, rows]).combine_chunks()
+            out = emit(_pair_adjacent(rows, captures, base_time, series, values, max_minutes))
+            base_time = int(captures[-1])
+            baseline = rows.filter(pa.array(_us(rows) == base_time))
+            pending, times = pending.filter(pa.array(~complete)), times[~complete]
+        expired = base_time is not None and base_time + limit_us < watermark_us
+        if not len(pending) and (base_time is None or expired):
             state.remove()
         else:
             # A first run holds its whole backlog here; series names repeat so much that it shrinks to a fraction.
             state.update((zlib.compress(pickle.dumps((pending, baseline, base_time)), 1),))
-            if pending is not None and len(pending):
-                next_ms = int(_ns(pending["check_date"]).min()) // 1_000_000
-            else:
-                next_ms = (base_time + max_minutes * 60 * NS_PER_S) // 1_000_000
-            state.setTimeoutTimestamp(max(next_ms, state.getCurrentWatermarkMs() + 1))
+            next_us = int(times.min()) if len(pending) else base_time + limit_us
+            state.setTimeoutTimestamp(max(next_us // 1000, state.getCurrentWatermarkMs() + 1))
         if out is not None and len(out):
-            yield out.assign(server_name=server)[out_cols]
+            out = out.append_column("server_name", pa.repeat(server, len(out))).select(out_cols)
+            yield out.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
 
     return step
 
@@ -275,6 +288,18 @@ def run_delta_stream(spark: SparkSession, base_dir: str, kind: str, root: str, d
     """
     k = KINDS[kind]
     out, checkpoint, beats = f"{root}/out", f"{root}/checkpoint", f"{root}/heartbeats"
+
+    def land_heartbeat():
+        last = spark.read.schema(SCHEMAS[k.table]).parquet(f"{base_dir}/{k.table}.parquet").agg(
+            F.max("check_date")).first()[0]
+        if last is not None:
+            write_heartbeat(spark, beats, k.table, last + dt.timedelta(hours=delay_hours, seconds=2))
+
+    # One micro-batch takes all that has landed, so the heartbeat can come with it and every capture is paired in the next.
+    # Of several micro-batches, the heartbeat would make the later ones late.
+    at_once = complete and files_per_batch is None
+    if at_once:
+        land_heartbeat()
     if not path_exists(spark, beats):
         spark.createDataFrame([], SCHEMAS[k.table]).write.mode("errorifexists").parquet(f"{beats}/empty")
     stream = delta_stream(spark, base_dir, kind, beats, delay_hours, max_minutes, files_per_batch=files_per_batch)
@@ -288,12 +313,9 @@ def run_delta_stream(spark: SparkSession, base_dir: str, kind: str, root: str, d
             write_mark(spark, f"{root}/complete", dt.datetime.fromisoformat(max(watermarks)))
 
     run()
-    if complete:
-        last = spark.read.schema(SCHEMAS[k.table]).parquet(f"{base_dir}/{k.table}.parquet").agg(
-            F.max("check_date")).first()[0]
-        if last is not None:
-            write_heartbeat(spark, beats, k.table, last + dt.timedelta(hours=delay_hours, seconds=2))
-            run()
+    if complete and not at_once:
+        land_heartbeat()
+        run()
     return spark.read.schema(k.output_schema).parquet(out)
 
 

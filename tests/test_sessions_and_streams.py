@@ -213,3 +213,18 @@ def test_a_backlog_of_captures_is_paired_at_once():
     state.watermark += 1000
     [out] = step(("a", 0), iter([]), state)
     assert len(out) == series and set(out["check_date"]) == {at[-1]} and len(calls) == 2
+
+
+def test_a_landed_table_is_paired_in_two_micro_batches(spark):
+    """Each micro-batch visits the state of every server, so a whole table takes one to read it and one to pair it."""
+    from fleetpulse.sources.schemas import SCHEMAS
+
+    scratch = tempfile.mkdtemp(prefix="fleetpulse-stream-batches-")
+    rows = [("a", T0 + dt.timedelta(minutes=15 * i), "CXPACKET", 10 + i, 1000 * (i + 1), 5) for i in range(4)]
+    landed = spark.createDataFrame(rows, "server_name string, check_date timestamp, wait_type string, waiting_tasks_count long, "
+                                         "wait_time_ms long, signal_wait_time_ms long")
+    landed.withColumns({"max_wait_time_ms": F.lit(1), "landed_at": F.col("check_date")}).select(
+        *[F.col(f.name).cast(f.dataType) for f in SCHEMAS["wait_samples"]]).write.parquet(f"{scratch}/landed/wait_samples.parquet")
+    got = SD.run_delta_stream(spark, f"{scratch}/landed", "wait", f"{scratch}/deltas")
+    assert [r["delta_wait_ms"] for r in got.collect()] == [1000] * 3
+    assert len([f for f in os.listdir(f"{scratch}/deltas/checkpoint/commits") if f.isdigit()]) == 2
