@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import lookups
 from ..functions.core import idiv, ratio
 from ..functions.findings import rule_findings, text, union_findings
-from .pairs import dedup_for_pairing, pair_captures
+from .pairs import dedup_for_pairing, pair_captures, tasks_for
 
 SERIES = ["object_name", "counter_name", "instance_name"]
 
@@ -63,8 +63,9 @@ def _counter_pairs(counters: DataFrame, null_instances_pair: bool) -> DataFrame:
     captures = rows.select("server_name", "check_date")
     if not null_instances_pair:
         rows = rows.where(F.col("instance_name").isNotNull())
-    rows = dedup_for_pairing(rows, SERIES)
-    return pair_captures(rows, SERIES, ["cntr_value"], captures=captures, carry=["cntr_type"])
+    tasks = tasks_for(counters)
+    rows = dedup_for_pairing(rows, SERIES, tasks)
+    return pair_captures(rows, SERIES, ["cntr_value"], captures=captures, carry=["cntr_type"], tasks=tasks)
 
 
 def counter_deltas(counters: DataFrame, max_minutes: int = 60) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import lookups
-from fleetpulse.operators import pairs
+from fleetpulse.operators import counters, pairs
 from fleetpulse.operators import waits as W
 from fleetpulse.plans import jobs
 from fleetpulse.sources.schemas import SCHEMAS
@@ -112,3 +112,16 @@ def test_pairing_sorts_its_rows_once(spark):
     series = Window.partitionBy("server_name", "series").orderBy("check_date")
     plan = single.withColumn("before", F.lag("value").over(series))._jdf.queryExecution().executedPlan().toString()
     assert (plan.count("Aggregate"), plan.count("Exchange"), plan.count("Sort ")) == (0, 1, 1)
+
+
+def test_large_counter_tables_are_dealt_by_their_rows(spark, monkeypatch):
+    """Names repeat so much that compressed sizes say little about what a task has to sort."""
+    rows = [("a", T0 + dt.timedelta(minutes=15 * i), "SQLServer:Databases", "Log Growths", f"database {d}", 10 * i, 272696576)
+            for i in range(3) for d in range(20)]
+    landed = spark.createDataFrame(rows, "server_name string, check_date timestamp, object_name string, counter_name string, "
+                                         "instance_name string, cntr_value long, cntr_type int")
+    small = counters.counter_deltas(landed)
+    monkeypatch.setattr(pairs, "ROWS_PER_TASK", 5)
+    large = counters.counter_deltas(landed)
+    assert large.rdd.getNumPartitions() >= 12 > small.rdd.getNumPartitions()
+    assert sorted(large.collect()) == sorted(small.collect()) and large.count() == 40
