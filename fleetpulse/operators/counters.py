@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import lookups
 from ..functions.core import idiv, ratio
 from ..functions.findings import rule_findings, text, union_findings
-from .pairs import dedup_for_pairing, pair_captures, tasks_for
+from .pairs import deal, dedup_for_pairing, pair_captures, tasks_for
 
 SERIES = ["object_name", "counter_name", "instance_name"]
 
@@ -92,16 +92,19 @@ def counter_sample_report(counters: DataFrame) -> DataFrame:
         F.when(F.col("secs") != 0, delta.cast("double") / F.col("secs")).alias("per_second"))
 
 
-def counter_actuals(deltas: DataFrame) -> DataFrame:
+def counter_actuals(deltas: DataFrame, tasks: int | None = None) -> DataFrame:
     """Turn counter deltas into what their counter types mean.
 
     Averages divide by the delta of their base counter (matched on the name before '(' plus
     'base'), ratios by their base (the full name plus ' base'), rates by elapsed seconds; raw
     values are read as landed. Zero deltas and zero base deltas give no row, except for raw values.
+    `tasks` is the `pairs.tasks_for` of a large counter table.
     """
     key = ["server_name", "check_date", "object_name", "instance_name"]
     bases = deltas.where(F.col("cntr_type") == BASE).select(
         *key, F.lower(F.rtrim("counter_name")).alias("_bkey"), F.col("delta").alias("base_delta"))
+    if tasks is not None:
+        bases = deal(bases, tasks, *key, "_bkey")
     avg_key = F.lower(F.concat(F.substring_index("counter_name", "(", 1), F.lit("base")))
     ratio_key = F.lower(F.concat(F.col("counter_name"), F.lit(" base")))
     typed = deltas.where(F.col("cntr_type") != BASE).withColumn(
