@@ -9,6 +9,9 @@ capture (the baseline) and are emitted once. Every bucket is told of every captu
 a series that a capture lacks is never paired across it. A baseline expires when the watermark is
 more than the pairing limit past it.
 
+Rows travel packed: a task of the scan turns its rows of a server and bucket into one Arrow buffer, and the pairing hands its
+deltas on in the same way. So the shuffle, the state and the conversions for Python handle a few buffers, not every row.
+
 Event time only moves with arriving rows. Collectors therefore also land heartbeat rows (a null
 server and a capture time) that say "landing is complete up to here"; they advance the watermark
 for servers that fall silent and let a finite replay flush its last captures. The output and
@@ -37,6 +40,8 @@ from ..sources.history import is_folder, path_exists
 from ..sources.schemas import SCHEMAS
 
 US_PER_S = 1_000_000
+ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(),
+               "timestamp": pa.timestamp("us", tz="UTC")}
 
 
 @dataclass(frozen=True)
@@ -151,21 +156,80 @@ KINDS = {
 KINDS["growth"] = replace(KINDS["counter"], null_keys_pair=True)
 
 
-def _mark_captures(buckets: int):
-    """Adds, for every capture seen in a batch of rows, a row without a series to each bucket of its server."""
-    def mark(batches):
+#: Rows that a task packs at once, and the most that one buffer of deltas holds.
+PACKED_ROWS = 250_000
+
+
+def _packed(rows: pa.Table) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(rows)
+    return out.getvalue().to_pybytes()
+
+
+def _unpacked(buffer) -> pa.Table:
+    return pa.ipc.open_stream(buffer).read_all()
+
+
+def _pack_rows(buckets: int):
+    """Packs the rows of each server and bucket, next to the latest of their times.
+
+    Every bucket of a server also gets a row without a series for each of the server's captures.
+    """
+    def pack(rows: pa.Table) -> pa.RecordBatch:
+        at = rows.schema.get_field_index("check_date")
+        rows = rows.set_column(at, "check_date", rows["check_date"].cast(pa.int64()).cast(pa.timestamp("us")))
+        seen = rows.select(["server_name", "check_date"]).group_by(["server_name", "check_date"], use_threads=False).aggregate([])
+        marks = [seen.append_column("bucket", pa.repeat(pa.scalar(b, pa.int32()), len(seen))) for b in range(buckets)]
+        rows = pa.concat_tables([rows, *marks], promote_options="default").combine_chunks()
+        group = _series_codes(rows, ["server_name", "bucket"])
+        order = np.argsort(group, kind="stable")
+        rows, starts = rows.take(pa.array(order)), np.flatnonzero(np.diff(group[order], prepend=-1))
+        packed = [_packed(rows.slice(start, end - start).drop_columns(["server_name", "bucket"]))
+                  for start, end in zip(starts, [*starts[1:], len(rows)])]
+        firsts = rows.select(["server_name", "bucket"]).take(pa.array(starts)).combine_chunks()
+        latest = pa.array(np.maximum.reduceat(_us(rows), starts)).cast(pa.timestamp("us", tz="UTC"))
+        return pa.RecordBatch.from_pydict({"server_name": firsts["server_name"].combine_chunks(), "check_date": latest,
+                                           "bucket": firsts["bucket"].combine_chunks(), "rows": pa.array(packed, pa.binary())})
+
+    def run(batches):
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            count += len(batch)
+            if count >= PACKED_ROWS:
+                yield pack(pa.Table.from_batches(held))
+                held, count = [], 0
+        if count:
+            yield pack(pa.Table.from_batches(held))
+
+    return run
+
+
+def _on_packed(step):
+    """The step of a group over packed rows, with packed deltas."""
+    def run(key, batches, state):
+        for deltas in step(key, (_unpacked(rows) for batch in batches for rows in batch["rows"]), state):
+            deltas = pa.Table.from_pandas(deltas, preserve_index=False)
+            yield pd.DataFrame({"rows": [_packed(deltas.slice(start, PACKED_ROWS)) for start in range(0, len(deltas), PACKED_ROWS)]})
+
+    return run
+
+
+def _unpack_deltas(types: dict[str, pa.DataType]):
+    def run(batches):
+        schema = pa.schema(types)
         for batch in batches:
-            yield batch
-            seen = pa.Table.from_batches([batch.select(["server_name", "check_date"])]) \
-                .group_by(["server_name", "check_date"]).aggregate([]).combine_chunks()
-            marks = {"server_name": pa.array(seen["server_name"].to_pylist() * buckets, pa.string()),
-                     "check_date": pa.array(seen["check_date"].to_pylist() * buckets, batch.schema.field("check_date").type),
-                     "bucket": pa.array(np.repeat(np.arange(buckets, dtype=np.int32), len(seen)))}
-            rows = len(seen) * buckets
-            yield pa.RecordBatch.from_arrays(
-                [marks[f.name] if f.name in marks else pa.nulls(rows, f.type) for f in batch.schema], schema=batch.schema)
+            for rows in batch["rows"]:
+                yield from _unpacked(rows.as_buffer()).select(schema.names).replace_schema_metadata().cast(schema).to_batches()
+
+    return run
+
 
-    return mark
+def _table(rows: pd.DataFrame | pa.Table, schema: pa.Schema) -> pa.Table:
+    if isinstance(rows, pa.Table):
+        return rows.select(schema.names).cast(schema)
+    return pa.Table.from_pydict({f.name: pa.Array.from_pandas(rows[f.name], type=f.type) for f in schema}, schema=schema)
 
 
 def _make_step(kind: DeltaKind, max_minutes: int):
@@ -189,11 +253,10 @@ def _make_step(kind: DeltaKind, max_minutes: int):
             pending, baseline, base_time = pickle.loads(zlib.decompress(state.get[0]))
         else:
             pending, baseline, base_time = kept.empty_table(), kept.empty_table(), None
-        landed = [pa.Table.from_pydict({c: pa.Array.from_pandas(b[c], type=kept.field(c).type) for c in kept.names}, schema=kept)
-                  for b in batches if len(b)]
-        if landed:
-            pending = pa.concat_tables([pending, *landed]).group_by(kept.names, use_threads=False).aggregate([])
         watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
+        landed = [_table(b, kept) for b in batches if len(b)]
+        # Rows of captures that were complete before they came are late.
+        pending = pa.concat_tables([pending, *[rows.filter(pa.array(_us(rows) >= watermark_us)) for rows in landed]])
         out = None
         times = _us(pending)
         complete = times < watermark_us
@@ -217,7 +280,7 @@ def _make_step(kind: DeltaKind, max_minutes: int):
             state.setTimeoutTimestamp(max(next_us // 1000, state.getCurrentWatermarkMs() + 1))
         if out is not None and len(out):
             out = out.append_column("server_name", pa.repeat(server, len(out))).select(out_cols)
-            yield out.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
+            yield out.to_pandas(types_mapper=pd.ArrowDtype)
 
     return step
 
@@ -250,9 +313,11 @@ def delta_stream(spark: SparkSession, base_dir: str, kind: str, heartbeat_dir: s
     series = [F.rtrim(c).alias(c) if k.trimmed else F.col(c) for c in k.series]
     data = data.select("server_name", "check_date", *series, *k.values, *k.carried) \
         .withColumn("bucket", F.pmod(F.hash(*k.series), F.lit(buckets)))
-    marked = data.mapInArrow(_mark_captures(buckets), T.StructType([T.StructField(f.name, f.dataType) for f in data.schema]))
-    return marked.withWatermark("check_date", f"{delay_hours} hours").groupBy("server_name", "bucket").applyInPandasWithState(
-        _make_step(k, max_minutes), k.output_schema, "state binary", "append", GroupStateTimeout.EventTimeTimeout)
+    packed = data.mapInArrow(_pack_rows(buckets), "server_name string, check_date timestamp, bucket int, rows binary")
+    deltas = packed.withWatermark("check_date", f"{delay_hours} hours").groupBy("server_name", "bucket").applyInPandasWithState(
+        _on_packed(_make_step(k, max_minutes)), "rows binary", "state binary", "append", GroupStateTimeout.EventTimeTimeout)
+    types = dict(column.split() for column in k.output_schema.split(", "))
+    return deltas.mapInArrow(_unpack_deltas({name: ARROW_TYPES[of] for name, of in types.items()}), k.output_schema)
 
 
 def write_heartbeat(spark: SparkSession, heartbeat_dir: str, table: str, at: dt.datetime) -> None:

@@ -9,6 +9,7 @@ import tempfile
 from dataclasses import replace
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from conftest import assert_same_rows, sf_dir
 from pyspark.sql import functions as F
@@ -228,3 +229,18 @@ def test_a_landed_table_is_paired_in_two_micro_batches(spark):
     got = SD.run_delta_stream(spark, f"{scratch}/landed", "wait", f"{scratch}/deltas")
     assert [r["delta_wait_ms"] for r in got.collect()] == [1000] * 3
     assert len([f for f in os.listdir(f"{scratch}/deltas/checkpoint/commits") if f.isdigit()]) == 2
+
+
+def test_rows_of_a_server_travel_packed():
+    """However many rows a server lands, its buckets take a buffer each, and every bucket knows all captures."""
+    captures, series = 50, 100
+    at = pd.date_range(T0, periods=captures, freq="15min", tz="UTC").as_unit("us").repeat(series)
+    rows = pa.Table.from_pandas(pd.DataFrame({
+        "server_name": "a", "check_date": at, "wait_type": [f"wait {i}" for i in range(series)] * captures,
+        "wait_time_ms": range(captures * series), "bucket": pd.Series(range(captures * series), dtype="int32") % series % 3}))
+    [packed] = SD._pack_rows(4)(iter(rows.to_batches(max_chunksize=500)))
+    assert packed["bucket"].to_pylist() == [0, 1, 2, 3] and set(packed["check_date"].to_pylist()) == {at[-1]}
+    buckets = [SD._unpacked(buffer).to_pandas() for buffer in packed["rows"].to_pylist()]
+    assert [b["check_date"].nunique() for b in buckets] == [captures] * 4
+    assert [b["wait_type"].nunique() for b in buckets] == [34, 33, 33, 0]
+    assert sorted(pd.concat(buckets)["wait_time_ms"].dropna()) == list(range(captures * series))
