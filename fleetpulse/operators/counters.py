@@ -142,8 +142,12 @@ def capture_growth(counters: DataFrame) -> DataFrame:
     more, so all rules can share one pass over the counters.
     """
     series = F.struct(*SERIES, (F.col("cntr_value") - F.col("prev_cntr_value")).alias("delta"))
-    return _counter_pairs(counters, null_instances_pair=True).groupBy("server_name", "check_date", "secs").agg(
-        F.collect_list(F.when(F.lower("counter_name").isin(GROWTH_COUNTERS), series)).alias("series"))
+    capture, tasks = ["server_name", "check_date", "secs"], tasks_for(counters)
+    grown = _counter_pairs(counters, null_instances_pair=True).select(
+        *capture, F.when(F.lower("counter_name").isin(GROWTH_COUNTERS), series).alias("series"))
+    if tasks is not None:  # else a few tasks would gather the arrays of all captures
+        grown = deal(grown, tasks, *capture)
+    return grown.groupBy(*capture).agg(F.collect_list("series").alias("series"))
 
 
 def grown_counters(growth: DataFrame) -> DataFrame:

@@ -125,3 +125,17 @@ def test_large_counter_tables_are_dealt_by_their_rows(spark, monkeypatch):
     large = counters.counter_deltas(landed)
     assert large.rdd.getNumPartitions() >= 12 > small.rdd.getNumPartitions()
     assert sorted(large.collect()) == sorted(small.collect()) and large.count() == 40
+
+
+def test_growth_of_large_counter_tables_is_dealt_by_their_rows(spark, monkeypatch):
+    """The arrays of all captures would else gather in as few tasks as their compressed size suggests."""
+    rows = [("a", T0 + dt.timedelta(minutes=15 * i), "SQLServer:Databases", name, f"database {d}", 10 * i, 272696576)
+            for i in range(4) for name in ("Log Growths", "Transactions") for d in range(8)]
+    landed = spark.createDataFrame(rows, "server_name string, check_date timestamp, object_name string, counter_name string, "
+                                         "instance_name string, cntr_value long, cntr_type int")
+    small = counters.capture_growth(landed)
+    monkeypatch.setattr(pairs, "ROWS_PER_TASK", 5)
+    large = counters.capture_growth(landed)
+    assert large.rdd.getNumPartitions() >= 13 > small.rdd.getNumPartitions()
+    grown = [sorted(counters.grown_counters(growth).collect()) for growth in (small, large)]
+    assert grown[0] == grown[1] and len(grown[0]) == 24 and large.count() == 3
